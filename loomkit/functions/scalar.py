@@ -44,7 +44,7 @@ def plain_decimal(text: Column | str) -> Column:
 def parse_log_date(text: Column | str) -> Column:
     """Date from log time text ``yyyy/M/d HH:mm``: the part before the first
     space, read as year/month/day."""
-    return F.try_to_date(F.substring_index(_c(text), " ", 1), F.lit("yyyy/M/d"))
+    return F.try_to_date(F.substring_index(_c(text), " ", 1), "yyyy/M/d")
 
 
 def parse_any_date(text: Column | str) -> Column:
@@ -52,9 +52,9 @@ def parse_any_date(text: Column | str) -> Column:
     null when the text fits none of them."""
     t = F.trim(_c(text))
     midnight = F.regexp_extract(t, r"^(\d{4}-\d{2}-\d{2}) 00:00:00$", 1)
-    return (F.when(t.rlike(r"^\d{4}/\d{1,2}/\d{1,2}$"), F.try_to_date(t, F.lit("yyyy/M/d")))
-             .when(t.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(t, F.lit("yyyy-MM-dd")))
-             .when(midnight != "", F.try_to_date(midnight, F.lit("yyyy-MM-dd"))))
+    return (F.when(t.rlike(r"^\d{4}/\d{1,2}/\d{1,2}$"), F.try_to_date(t, "yyyy/M/d"))
+             .when(t.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(t, "yyyy-MM-dd"))
+             .when(midnight != "", F.try_to_date(midnight, "yyyy-MM-dd")))
 
 
 def day_of_week(day: Column | str) -> Column:
