@@ -10,6 +10,7 @@ from loomkit.functions import softplus
 from loomkit.operators.ordering import split_by_position
 from loomkit.plans.basket import features as fx
 from loomkit.plans.output import stored, stored_clean, stored_csv
+from loomkit.session import output_dir
 from loomkit.sources import read_table
 from loomkit.sources.sinks import write_baskets_csv
 
@@ -121,3 +122,42 @@ def split_training_halves(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = training_rows(spark, data_dir).select("order_id", "product_id")
     split = split_by_position(spark, rows, ["order_id", "product_id"])
     return stored(spark, split, "training_halves", partition_by=["half"])
+
+
+def _trained(spark: SparkSession, data_dir: str):
+    from loomkit.plans.basket import model as mdl
+    train = training_rows(spark, data_dir)
+    return mdl, mdl.fit(spark, train), train
+
+
+def reorder_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the reorder classifier (positive weight 9), store its weights and
+    return the per-epoch training report with the final training metrics."""
+    mdl, model, train = _trained(spark, data_dir)
+    path = output_dir(spark, "reorder_model")
+    mdl.weights_frame(spark, model).write.mode("errorifexists").parquet(path)
+    scored = mdl.score(spark, model, train).join(
+        train.select("order_id", "product_id", "label"), ["order_id", "product_id"])
+    final = weighted_log_loss(scored.withColumnRenamed("logit", "z")).collect()[0]
+    log = [(e["epoch"], int(e["rows"]), e["mean_loss"], final["weighted_log_loss"],
+            final["positive_rate"], final["accuracy"], path) for e in model.log]
+    return spark.createDataFrame(log, "epoch int, rows long, mean_train_loss double, "
+                                      "final_weighted_log_loss double, final_positive_rate double, "
+                                      "final_accuracy double, weights_path string")
+
+
+def reorder_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every scoring-set candidate with the trained weights."""
+    mdl, model, _ = _trained(spark, data_dir)
+    return mdl.score(spark, model, scoring_rows(spark, data_dir))
+
+
+def reorder_basket_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole basket job: features, training, scoring, threshold 0.7 and the
+    submission CSV."""
+    mdl, model, _ = _trained(spark, data_dir)
+    scoring = stored(spark, scoring_rows(spark, data_dir), "reorder_scoring_set")
+    scored = mdl.score(spark, model, scoring).withColumn(
+        "chosen", F.col("probability") > F.lit(0.7))
+    return stored_csv(spark, baskets(scored), "basket_predictions", BASKET_SCHEMA,
+                      write_baskets_csv)
