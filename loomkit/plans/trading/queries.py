@@ -121,3 +121,48 @@ def last_window_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     train = _bars(spark, data_dir).where(F.col("dataset") == bx.TRAINING)
     return tail_rows(train, ["symbol"], "seq", bx.WINDOW, rank_col="rank").select(
         "symbol", F.col("rank").cast("int"), "seq", *bx.PRICES)
+
+
+def _fit_sequence(spark: SparkSession, data_dir: str):
+    from loomkit.plans.trading import model as mdl
+    return mdl, *mdl.fit(spark, window_samples(spark, data_dir))
+
+
+def sequence_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the next-open regressor; store its weights and return the
+    per-epoch mean squared error."""
+    mdl, params, log = _fit_sequence(spark, data_dir)
+    path = output_dir(spark, "sequence_model")
+    mdl.params_frame(spark, params).write.mode("errorifexists").parquet(path)
+    rows = [(e["epoch"], int(e["rows"]), e["mean_loss"], path) for e in log]
+    return spark.createDataFrame(rows, "epoch int, rows long, mean_squared_error double, "
+                                       "weights_path string")
+
+
+def sequence_model_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Walk-forward prediction of the next scaled open at every testing bar
+    from the ten newest observed bars (predictions are never fed back)."""
+    mdl, params, _ = _fit_sequence(spark, data_dir)
+    wins = mdl.inference_windows(_bars(spark, data_dir)).where(F.col("dataset") != bx.TRAINING)
+    preds = mdl.predict(spark, params, wins)
+    return preds.join(wins.select("symbol", "seq", "next_open_s"), ["symbol", "seq"]).withColumn(
+        "error", F.col("prediction") - F.col("next_open_s"))
+
+
+def actions_with_model(spark: SparkSession, bars: DataFrame, params: dict) -> DataFrame:
+    """Actions of the trader for distinct bars and given model weights."""
+    from loomkit.plans.trading import model as mdl
+    wins = mdl.inference_windows(bars).join(mdl.decision_rows(bars), ["symbol", "seq"], "left_semi")
+    preds = mdl.predict(spark, params, wins).join(
+        wins.select("symbol", "seq", "base_open_s"), ["symbol", "seq"])
+    return mdl.actions_from_predictions(preds).select("symbol", "seq", "action")
+
+
+def trade_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole trading job: train, then one action from the training tail and
+    one per testing bar; stored and written as one action file per symbol."""
+    _, params, _ = _fit_sequence(spark, data_dir)
+    acts = actions_with_model(spark, _bars(spark, data_dir), params)
+    kept = stored(spark, acts, "trade_actions")
+    write_actions_csv(kept, output_dir(spark, "trade_actions_csv"))
+    return kept

@@ -20,7 +20,7 @@ from loomkit.streaming.upsert_log import batch_writer, latest_rows
 HOURLY_COLUMNS = ["household_id", "reading_time", "consumption", "generation", "net"]
 
 
-def _source(spark: SparkSession, table: str, path: str, files_per_batch: int | None) -> DataFrame:
+def file_stream(spark: SparkSession, table: str, path: str, files_per_batch: int | None) -> DataFrame:
     """File stream of ``path``: a folder of Parquet files, or a single Parquet
     file (streamed through its parent folder with a name filter)."""
     reader = spark.readStream.schema(SCHEMAS[table])
@@ -42,7 +42,7 @@ def start_meter_balance(spark: SparkSession, source: str, sink: str, checkpoint:
     the checkpointed state store, so late readings always land; each trigger
     emits the changed hours (update mode) into an upsert log.  No watermark:
     no reading is ever dropped for lateness."""
-    readings = _source(spark, "meter_readings", source, files_per_batch)
+    readings = file_stream(spark, "meter_readings", source, files_per_batch)
     agg = readings.groupBy("household_id", "reading_time").agg(
         F.collect_set(F.when(F.col("measure") == en.CONSUMPTION, F.col("value"))).alias("_c"),
         F.collect_set(F.when(F.col("measure") == en.GENERATION, F.col("value"))).alias("_g"))
@@ -71,7 +71,7 @@ def start_bar_ingest(spark: SparkSession, source: str, sink: str, checkpoint: st
     Seen (symbol, seq) keys are kept in the state store (no watermark, since
     late bars must still be written); inconsistent bars go to the
     ``status=quarantine`` partition of the same exactly-once file sink."""
-    bars = _source(spark, "price_bars", source, files_per_batch)
+    bars = file_stream(spark, "price_bars", source, files_per_batch)
     first = bars.dropDuplicates(["symbol", "seq"]).select(*bx.BAR_COLUMNS)
     reason = bx.inconsistency(F.col("high"), F.col("low"), F.col("open"), F.col("close"))
     tagged = first.withColumn("reason", reason).withColumn(

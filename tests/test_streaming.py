@@ -77,3 +77,26 @@ def test_reserve_upsert_resumes_and_is_idempotent(spark, sf_small):
                            .distinct().collect())[0].isoformat()
     again = upsert.merge_again(spark, readings, table, first_extract)
     assert rows_of(again) == rows_of(final)
+
+
+def test_trade_actions_stream_equals_batch(spark, sf_small):
+    from loomkit.operators import lstm
+    from loomkit.plans.trading import bars as bx
+    from loomkit.plans.trading import queries as tq
+    from loomkit.streaming import trader
+
+    params = lstm.init_params(seed=7)
+    bars = bx.distinct_bars(read_table(spark, sf_small, "price_bars"))
+    want = rows_of(tq.actions_with_model(spark, bars, params))
+    files = _stage_chunks(sf_small, "price_bars", 5, "received_at, file_row_number")
+    stage = tempfile.mkdtemp(prefix="loomkit-test-stage-")
+    context = trader.symbol_context(bars)
+
+    def start(spark, source, sink, ckpt, files_per_batch=None):
+        stream = jobs.file_stream(spark, "price_bars", source, files_per_batch)
+        return trader.start(spark, stream, context, params, sink, ckpt)
+
+    sink = _run_in_two_parts(spark, files, start, stage)
+    got = rows_of(spark.read.parquet(sink))
+    assert got == want
+    assert sum(want.values()) > 0
