@@ -143,3 +143,16 @@ def forecast_daily_mean(flat: DataFrame) -> DataFrame:
     return flat.where(F.col("temperature").isNotNull()).groupBy(
         "grid_id", "issued_at", "forecast_date").agg(
         F.avg("temperature").alias("mean_temp"), F.count(F.lit(1)).alias("values"))
+
+
+def roc_monthly_table(wide: DataFrame, period: str, city_cols: list[str],
+                      min_roc_year: int = 108) -> DataFrame:
+    """Monthly city temperature table keyed by Minguo month text such as
+    ``109年 1月``: Gregorian year and month, the mean across the city columns
+    (skipping missing values) and only Minguo years from ``min_roc_year``."""
+    from loomkit.functions import parse_roc_month, row_mean
+    year, month = parse_roc_month(F.col(period))
+    out = wide.select(period, year.alias("year"), month.alias("month"), *city_cols,
+                      row_mean(*city_cols).alias("mean_temp"))
+    return out.where(F.col("year") >= F.lit(min_roc_year + 1911)).withColumn(
+        "month_start", F.make_date("year", "month", F.lit(1)))
