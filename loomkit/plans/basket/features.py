@@ -81,7 +81,9 @@ def _history(orders: DataFrame, prior_lines: DataFrame, train_lines: DataFrame |
     lines = (stacked_lines(prior_lines, train_lines) if train_lines is not None else
              prior_lines.select(F.lit("prior").alias("source"), "order_id", "product_id",
                                 "add_to_cart_order", "reordered"))
-    lines = lines.distinct()
+    # Partitioning by order id first lets the exact-repeat removal and the
+    # join to orders share one shuffle when orders are too big to broadcast.
+    lines = lines.repartition("order_id").distinct()
     catalogue = products.select("product_id", "aisle_id", "department_id")
     joined = lines.join(orders, "order_id").join(catalogue, "product_id")
     return joined.where(F.col("source") == F.col("eval_set"))

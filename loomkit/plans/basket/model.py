@@ -56,15 +56,17 @@ def model_frame(rows: DataFrame, model: ReorderModel | None = None,
     return rows.withColumn("idx", F.array(*idx)).withColumn("dense_z", F.array(*dense))
 
 
-def dense_stats(rows: DataFrame) -> tuple[list, list]:
-    aggs = []
+def dense_stats(rows: DataFrame) -> tuple[list, list, int]:
+    """Means and deviations of the dense columns and the row count, in one
+    aggregate."""
+    aggs = [F.count(F.lit(1)).alias("_n")]
     for c in DENSE:
         aggs += [F.avg(F.col(c).cast("double")).alias(f"m_{c}"),
                  F.stddev_pop(F.col(c).cast("double")).alias(f"s_{c}")]
     r = rows.agg(*aggs).collect()[0]
     mean = [float(r[f"m_{c}"] or 0.0) for c in DENSE]
     std = [float(r[f"s_{c}"]) if r[f"s_{c}"] else 1.0 for c in DENSE]
-    return mean, [s if s > 0 else 1.0 for s in std]
+    return mean, [s if s > 0 else 1.0 for s in std], int(r["_n"])
 
 
 def _grad_fn(dropout: float, pos_weight: float):
@@ -92,20 +94,21 @@ def fit(spark: SparkSession, train_rows: DataFrame, epochs: int = 2, batch_rows:
     """Train on labelled feature rows (the training set).  Batches are
     seeded hash groups of (order, product); the data is persisted once for
     all steps."""
-    stats = dense_stats(train_rows)
-    frame = model_frame(train_rows, stats=stats).select(
-        "order_id", "product_id", "idx", "dense_z", F.col("label").cast("double"))
-    n = frame.count()
+    base = train_rows.select("order_id", "product_id", *CATEGORICAL, *DENSE,
+                             F.col("label").cast("double")).persist(StorageLevel.MEMORY_AND_DISK)
+    mean, std, n = dense_stats(base)
+    stats = (mean, std)
+    frame = model_frame(base, stats=stats).select(
+        "order_id", "product_id", "idx", "dense_z", "label")
     steps = max(1, min(max_steps, math.ceil(n / batch_rows)))
-    data = assign_batches(frame, steps, seed, ["order_id", "product_id"]).persist(
-        StorageLevel.MEMORY_AND_DISK)
+    data = assign_batches(frame, steps, seed, ["order_id", "product_id"])
     params = deepfm.init_params(FIELD_BUCKETS, len(DENSE), seed=seed)
     log: list = []
     try:
         fit_data_parallel(spark, data, params, _grad_fn(dropout, pos_weight), epochs, steps,
                           lr=lr, seed=seed, log=log)
     finally:
-        data.unpersist()
+        base.unpersist()
     return ReorderModel(params, stats[0], stats[1], log=log)
 
 

@@ -125,8 +125,10 @@ def split_training_halves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _trained(spark: SparkSession, data_dir: str):
+    """Fit on the training set, stored once so training and any later
+    scoring of it read the same table."""
     from loomkit.plans.basket import model as mdl
-    train = training_rows(spark, data_dir)
+    train = stored(spark, training_rows(spark, data_dir), "reorder_training_set")
     return mdl, mdl.fit(spark, train), train
 
 

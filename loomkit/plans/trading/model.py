@@ -47,11 +47,11 @@ def complete_samples(samples: DataFrame) -> DataFrame:
 
 def fit(spark: SparkSession, samples: DataFrame, epochs: int = EPOCHS, batch_rows: int = 4096,
         max_steps: int = 8, hidden: int = 64, seed: int = 42) -> tuple[dict, list]:
-    data = complete_samples(samples).select("symbol", "label_seq", "window", "label")
-    n = data.count()
-    steps = max(1, min(max_steps, math.ceil(n / batch_rows)))
-    data = assign_batches(data, steps, seed, ["symbol", "label_seq"]).persist(
+    base = complete_samples(samples).select("symbol", "label_seq", "window", "label").persist(
         StorageLevel.MEMORY_AND_DISK)
+    n = base.count()
+    steps = max(1, min(max_steps, math.ceil(n / batch_rows)))
+    data = assign_batches(base, steps, seed, ["symbol", "label_seq"])
     params = lstm.init_params(4, hidden, 2, seed=seed)
     log: list = []
     try:
@@ -59,7 +59,7 @@ def fit(spark: SparkSession, samples: DataFrame, epochs: int = EPOCHS, batch_row
                           seed=seed, lr_schedule=lambda e: LR if e < LR_CUT_EPOCH else LR / 10,
                           log=log)
     finally:
-        data.unpersist()
+        base.unpersist()
     return params, log
 
 
