@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from loomkit.operators.chunked import chunk_window, drop_halo, latest_non_null, with_halo
+
 
 def _w(keys: Sequence[str], order: str) -> Window:
     return Window.partitionBy(*keys).orderBy(order)
@@ -25,14 +27,16 @@ def sliding_samples(df: DataFrame, keys: Sequence[str], order: str, cols: Sequen
                     label: str, length: int = 10) -> DataFrame:
     """Samples of ``length`` consecutive rows (oldest first, each row as an
     array of ``cols``) labelled with the next row's ``label``; only full
-    windows.  Adds ``window``, ``label`` and ``label_<order>``."""
-    w = _w(keys, order)
-    frame = w.rowsBetween(-length, -1)
-    return df.select(
+    windows.  Adds ``window``, ``label`` and ``label_<order>``.  ``order`` is
+    a dense 0-based position; long series are split into chunks with a halo
+    of ``length`` rows."""
+    h = with_halo(df, order, length)
+    frame = chunk_window(keys, order).rowsBetween(-length, -1)
+    out = h.select(
         *keys, F.col(order).alias(f"label_{order}"),
         F.collect_list(F.array(*[F.col(c) for c in cols])).over(frame).alias("window"),
-        F.col(label).alias("label"), F.row_number().over(w).alias("_rn"),
-    ).where(F.col("_rn") > length).drop("_rn")
+        F.col(label).alias("label"), "_halo", "_chunk")
+    return drop_halo(out.where(F.size("window") == length))
 
 
 def transform_samples(samples: DataFrame, bar_fn: Callable[[Column], Column] | None = None,
@@ -51,36 +55,45 @@ def transform_samples(samples: DataFrame, bar_fn: Callable[[Column], Column] | N
 def relative_change(df: DataFrame, keys: Sequence[str], order: str, pred: str, base: str,
                     back: int = 4, out: str = "change") -> DataFrame:
     """``(pred_t - base_{t-back}) / base_{t-back}``; null for the first rows or
-    a zero base."""
-    prev = F.lag(base, back).over(_w(keys, order))
-    return df.withColumn(out, F.try_divide(F.col(pred) - prev, F.when(prev != 0, prev)))
+    a zero base.  ``order`` is a dense position (chunked with a halo)."""
+    h = with_halo(df, order, back)
+    prev = F.lag(base, back).over(chunk_window(keys, order))
+    return drop_halo(h.withColumn(out, F.try_divide(F.col(pred) - prev, F.when(prev != 0, prev))))
 
 
 def position_actions(df: DataFrame, keys: Sequence[str], order: str, signal: str,
                      action: str = "action", position: str = "position") -> DataFrame:
     """Long-only position from a signal (1 buy, 0 sell, null none), starting
     flat: the position is the latest signal, the action its change
-    (1 buy, -1 sell, 0 otherwise)."""
-    w = _w(keys, order)
-    pos = F.coalesce(F.last(signal, ignorenulls=True).over(
-        w.rowsBetween(Window.unboundedPreceding, 0)), F.lit(0))
-    out = df.withColumn(position, pos.cast("int"))
-    return out.withColumn(action, (F.col(position) - F.lag(position, 1, 0).over(w)).cast("int"))
+    (1 buy, -1 sell, 0 otherwise).  A segmented scan, so a long series is
+    never one task."""
+    pos = latest_non_null(df, keys, order, signal, "_pos")
+    pos = pos.withColumn(position, F.coalesce(F.col("_pos"), F.lit(0)).cast("int")).drop("_pos")
+    h = with_halo(pos, order, 1)
+    prev = F.lag(position, 1).over(chunk_window(keys, order))
+    first = F.row_number().over(chunk_window(keys, order)) == 1
+    # the very first row of a series has no predecessor: the position starts flat
+    change = F.col(position) - F.when(first & (F.col("_chunk") == 0), F.lit(0)).otherwise(
+        F.coalesce(prev, F.lit(0)))
+    return drop_halo(h.withColumn(action, change.cast("int")))
 
 
 def moving_average(df: DataFrame, keys: Sequence[str], order: str, value: str, n: int = 10,
                    out: str | None = None) -> DataFrame:
     """Mean of the row and the ``n - 1`` before it; null until ``n`` rows."""
-    frame = _w(keys, order).rowsBetween(-(n - 1), 0)
+    h = with_halo(df, order, n - 1)
+    frame = chunk_window(keys, order).rowsBetween(-(n - 1), 0)
     full = F.count(F.lit(1)).over(frame) == n
-    return df.withColumn(out or f"sma_{n}", F.when(full, F.avg(value).over(frame)))
+    return drop_halo(h.withColumn(out or f"sma_{n}", F.when(full, F.avg(value).over(frame))))
 
 
 def stochastic(df: DataFrame, keys: Sequence[str], order: str, k: int = 9, smooth: int = 3
                ) -> DataFrame:
     """Slow stochastic: raw %K over ``k`` bars, slow %K and %D as ``smooth``-bar
-    means; null where any input in a frame is missing."""
-    w = _w(keys, order)
+    means; null where any input in a frame is missing.  Chunked with a halo
+    covering all three frames."""
+    h = with_halo(df, order, (k - 1) + 2 * (smooth - 1))
+    w = chunk_window(keys, order)
     fk = w.rowsBetween(-(k - 1), 0)
     full = ((F.count(F.lit(1)).over(fk) == k) & (F.count("high").over(fk) == k)
             & (F.count("low").over(fk) == k))
@@ -88,11 +101,12 @@ def stochastic(df: DataFrame, keys: Sequence[str], order: str, k: int = 9, smoot
     raw = F.when(full, F.when(hi == lo, F.lit(0.0)).otherwise(
         F.lit(100.0) * (F.col("close") - lo) / (hi - lo)))
     fs = w.rowsBetween(-(smooth - 1), 0)
-    out = df.withColumn("raw_k", raw)
+    out = h.withColumn("raw_k", raw)
     out = out.withColumn("slow_k", F.when(F.count("raw_k").over(fs) == smooth,
                                           F.avg("raw_k").over(fs)))
-    return out.withColumn("slow_d", F.when(F.count("slow_k").over(fs) == smooth,
-                                           F.avg("slow_k").over(fs))).drop("raw_k")
+    out = out.withColumn("slow_d", F.when(F.count("slow_k").over(fs) == smooth,
+                                          F.avg("slow_k").over(fs))).drop("raw_k")
+    return drop_halo(out)
 
 
 def _key_fields(df: DataFrame, keys: Sequence[str]) -> list[T.StructField]:

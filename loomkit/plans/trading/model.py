@@ -13,11 +13,12 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loomkit.operators import lstm
+from loomkit.operators.chunked import chunk_window, drop_halo, with_halo
 from loomkit.operators.training import assign_batches, fit_data_parallel, grad_rows
 from loomkit.plans.trading import bars as bx
 
@@ -66,17 +67,19 @@ def fit(spark: SparkSession, samples: DataFrame, epochs: int = EPOCHS, batch_row
 def inference_windows(bars: DataFrame, length: int = bx.WINDOW) -> DataFrame:
     """For every bar with ``length`` bars up to and including it: the window
     of those bars scaled by the training open bounds (a missing high or low
-    is taken as the bar's open), plus the scaled open four bars back."""
+    is taken as the bar's open), the scaled open four bars back and the next
+    bar's scaled open.  Long series are chunked with a halo."""
     scaled = bx.scale_by_open_bounds(bars)
     bar = F.array(*[F.coalesce(F.col(f"{p}_s"), F.col("open_s")) for p in bx.PRICES])
-    w = Window.partitionBy("symbol").orderBy("seq")
+    h = with_halo(scaled, "seq", max(length - 1, bx.LOOKBACK))
+    w = chunk_window(["symbol"], "seq")
     frame = w.rowsBetween(-(length - 1), 0)
-    return scaled.select(
-        "symbol", "seq", "dataset", "open_s",
+    wins = drop_halo(h.select(
+        "symbol", "seq", "dataset", "open_s", "_halo", "_chunk",
         F.collect_list(bar).over(frame).alias("window"),
-        F.lag("open_s", bx.LOOKBACK).over(w).alias("base_open_s"),
-        F.lead("open_s", 1).over(w).alias("next_open_s"),
-        F.row_number().over(w).alias("_rn")).where(F.col("_rn") >= length).drop("_rn")
+        F.lag("open_s", bx.LOOKBACK).over(w).alias("base_open_s")))
+    nxt = scaled.select("symbol", (F.col("seq") - 1).alias("seq"), F.col("open_s").alias("next_open_s"))
+    return wins.where(F.size("window") == length).join(nxt, ["symbol", "seq"], "left")
 
 
 PRED_SCHEMA = T.StructType([T.StructField("symbol", T.StringType()),
@@ -101,12 +104,13 @@ def predict(spark: SparkSession, params: dict, windows: DataFrame) -> DataFrame:
 
 def decision_rows(bars: DataFrame) -> DataFrame:
     """Rows the trader acts on: the last training bar and every testing bar
-    of symbols with more than ``WINDOW`` training bars and a testing bar."""
-    w = Window.partitionBy("symbol")
+    of symbols with more than ``WINDOW`` training bars and a testing bar
+    (per-symbol counts are partial aggregates joined back)."""
     is_train = F.col("dataset") == bx.TRAINING
-    marked = bars.select("*", F.count_if(is_train).over(w).alias("_n_train"),
-                         F.count_if(~is_train).over(w).alias("_n_test"),
-                         F.max(F.when(is_train, F.col("seq"))).over(w).alias("_last_train"))
+    per_symbol = bars.groupBy("symbol").agg(
+        F.count_if(is_train).alias("_n_train"), F.count_if(~is_train).alias("_n_test"),
+        F.max(F.when(is_train, F.col("seq"))).alias("_last_train"))
+    marked = bars.join(per_symbol, "symbol")
     keep = (F.col("_n_train") > bx.WINDOW) & (F.col("_n_test") > 0) & (
         ~is_train | (F.col("seq") == F.col("_last_train")))
     return marked.where(keep).select("symbol", "seq")

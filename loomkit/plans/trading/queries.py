@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomkit.operators import windows
+from loomkit.operators.chunked import chunk_window, drop_halo, with_halo
 from loomkit.operators.ordering import tail_rows
 from loomkit.plans.output import stored, stored_clean
 from loomkit.plans.trading import bars as bx
@@ -56,10 +57,14 @@ def momentum_trade_actions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _training_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day-to-day open returns of training bars (seq is a dense position, so
+    long series are chunked with a one-row halo)."""
     train = _bars(spark, data_dir).where(F.col("dataset") == bx.TRAINING)
-    prev = F.lag("open").over(Window.partitionBy("symbol").orderBy("seq"))
-    return train.select("symbol", (F.try_divide(F.col("open"), prev) - 1.0).alias("r")) \
-        .where(F.col("r").isNotNull())
+    h = with_halo(train, "seq", 1)
+    prev = F.lag("open").over(chunk_window(["symbol"], "seq"))
+    r = drop_halo(h.select("symbol", "_halo", "_chunk",
+                           (F.try_divide(F.col("open"), prev) - 1.0).alias("r")))
+    return r.where(F.col("r").isNotNull())
 
 
 def return_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,9 +123,19 @@ def bars_with_index_closes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def last_window_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten newest training bars per symbol.  The newest training seq per
+    symbol is a partial aggregate; with dense positions the ten newest are a
+    filter, so no symbol is ever ranked in one task."""
     train = _bars(spark, data_dir).where(F.col("dataset") == bx.TRAINING)
-    return tail_rows(train, ["symbol"], "seq", bx.WINDOW, rank_col="rank").select(
-        "symbol", F.col("rank").cast("int"), "seq", *bx.PRICES)
+    newest = train.groupBy("symbol").agg(F.max("seq").alias("_top"),
+                                         F.count(F.lit(1)).alias("_n"))
+    joined = train.join(newest, "symbol")
+    dense = F.col("_n") == F.col("_top") + 1
+    recent = joined.where(dense & (F.col("seq") > F.col("_top") - bx.WINDOW))
+    fallback = tail_rows(joined.where(~dense), ["symbol"], "seq", bx.WINDOW, rank_col="_rank")
+    ranked = recent.withColumn("_rank", (F.col("_top") - F.col("seq") + 1).cast("int")) \
+        .unionByName(fallback)
+    return ranked.select("symbol", F.col("_rank").cast("int").alias("rank"), "seq", *bx.PRICES)
 
 
 def _fit_sequence(spark: SparkSession, data_dir: str):

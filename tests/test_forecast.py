@@ -1,6 +1,5 @@
 """Forecast jobs against their reference SQL and brute-force checks."""
 
-import numpy as np
 import pytest
 
 from loomkit.plans.forecast import queries as q

@@ -4,7 +4,6 @@ import os
 import tempfile
 
 import duckdb
-import pytest
 
 from loomkit.plans.bidding import queries as bidding
 from loomkit.plans.forecast import queries as forecast

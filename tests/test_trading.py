@@ -100,3 +100,28 @@ def test_rsi_and_macd_match_pandas(spark):
             alpha=0.2, adjust=False).mean().to_numpy()
         assert np.allclose(m["signal"].to_numpy(dtype=float)[33:], sig)
         assert np.all(np.isnan(m["signal"].to_numpy(dtype=float)[:33]))
+
+
+def test_chunked_helpers_are_exact(spark):
+    from pyspark.sql import Window
+
+    from loomkit.operators import chunked
+    rng = np.random.default_rng(8)
+    rows = []
+    for sym, n in (("A", 53), ("B", 7), ("C", 120)):
+        for i in range(n):
+            sig = None if rng.random() < 0.7 else int(rng.integers(0, 2))
+            rows.append((sym, i, float(rng.normal()), sig))
+    df = spark.createDataFrame(rows, "symbol string, seq long, x double, s int")
+    w = Window.partitionBy("symbol").orderBy("seq")
+    want_avg = df.withColumn("m", F.avg("x").over(w.rowsBetween(-4, 0))).select("symbol", "seq", "m")
+    h = chunked.with_halo(df, "seq", 4, chunk_rows=6)
+    got_avg = chunked.drop_halo(h.withColumn(
+        "m", F.avg("x").over(chunked.chunk_window(["symbol"], "seq").rowsBetween(-4, 0)))).select(
+        "symbol", "seq", "m")
+    assert sorted(map(tuple, got_avg.collect())) == sorted(map(tuple, want_avg.collect()))
+    want_last = df.withColumn("l", F.last("s", ignorenulls=True).over(
+        w.rowsBetween(Window.unboundedPreceding, 0))).select("symbol", "seq", "l")
+    got_last = chunked.latest_non_null(df, ["symbol"], "seq", "s", "l", chunk_rows=5).select(
+        "symbol", "seq", "l")
+    assert sorted(map(tuple, got_last.collect())) == sorted(map(tuple, want_last.collect()))
