@@ -203,3 +203,35 @@ def user_category_shares(orders: DataFrame, prior_lines: DataFrame, products: Da
     total = F.sum("lines").over(_w("user_id", "level"))
     return counts.select("user_id", "level", "category_id", "lines",
                          (F.col("lines") / total).alias("share"))
+
+
+def product_reorder_rates(orders: DataFrame, prior_lines: DataFrame, products: DataFrame
+                          ) -> DataFrame:
+    """Per product over prior lines of prior orders: lines, reordered lines,
+    distinct customers and the reorder rate.  A partial aggregation keyed by
+    product, so the hot product is combined map-side before the shuffle."""
+    hist = _history(orders, prior_lines, None, products)
+    agg = hist.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("reordered").cast("long").alias("reorders"))
+    exact_users = hist.select("product_id", "user_id").distinct().groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("users"))
+    return agg.join(exact_users, "product_id").select(
+        "product_id", "lines", "reorders", "users",
+        (F.col("reorders") / F.col("lines")).alias("reorder_rate"))
+
+
+def orders_since_last_purchase(orders: DataFrame, prior_lines: DataFrame, products: DataFrame
+                               ) -> DataFrame:
+    """Per (customer, product) bought in prior orders: the number of the
+    customer's prior orders after the last one containing the product, and
+    the share of the customer's prior orders that contain it."""
+    hist = _history(orders, prior_lines, None, products)
+    per_pair = hist.groupBy("user_id", "product_id").agg(
+        F.max("order_number").alias("last_number"),
+        F.count_distinct("order_id").alias("orders_with"))
+    per_user = orders.where(F.col("eval_set") == "prior").groupBy("user_id").agg(
+        F.max("order_number").alias("_top"), F.count(F.lit(1)).alias("_orders"))
+    return per_pair.join(per_user, "user_id").select(
+        "user_id", "product_id", "last_number",
+        (F.col("_top") - F.col("last_number")).cast("long").alias("orders_since"),
+        (F.col("orders_with") / F.col("_orders")).alias("order_share"))

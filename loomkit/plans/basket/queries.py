@@ -163,3 +163,16 @@ def reorder_basket_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
         "chosen", F.col("probability") > F.lit(0.7))
     return stored_csv(spark, baskets(scored), "basket_predictions", BASKET_SCHEMA,
                       write_baskets_csv)
+
+
+def product_reorder_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product: prior lines, reorders, distinct customers, reorder rate."""
+    orders, prior, products = _inputs(spark, data_dir, "basket_orders", "prior_lines", "products")
+    return fx.product_reorder_rates(fx.clean_orders(orders), prior, products)
+
+
+def orders_since_last_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer and product: prior orders since the last purchase and
+    the share of prior orders containing it."""
+    orders, prior, products = _inputs(spark, data_dir, "basket_orders", "prior_lines", "products")
+    return fx.orders_since_last_purchase(fx.clean_orders(orders), prior, products)

@@ -178,3 +178,33 @@ SELECT order_id, product_id, CASE WHEN position < floor(n / 2) THEN 'first' ELSE
        position
 FROM ranked
 """
+
+
+PRODUCT_REORDER_RATES_SQL = f"""
+WITH {CLEAN_ORDERS_CTE}, {CLEAN_LINES_CTE},
+hist AS (
+  SELECT o.user_id, l.product_id, l.reordered
+  FROM clean_lines l
+  JOIN clean_orders o ON o.order_id = l.order_id AND o.eval_set = 'prior'
+  JOIN products p ON p.product_id = l.product_id
+  WHERE l.source = 'prior')
+SELECT product_id, count(*) AS lines, sum(reordered)::BIGINT AS reorders,
+       count(DISTINCT user_id) AS users, sum(reordered) / count(*) AS reorder_rate
+FROM hist GROUP BY ALL
+"""
+
+ORDERS_SINCE_LAST_PURCHASE_SQL = f"""
+WITH {CLEAN_ORDERS_CTE}, {CLEAN_LINES_CTE},
+hist AS (
+  SELECT o.user_id, l.product_id, o.order_id, o.order_number
+  FROM clean_lines l
+  JOIN clean_orders o ON o.order_id = l.order_id AND o.eval_set = 'prior'
+  JOIN products p ON p.product_id = l.product_id
+  WHERE l.source = 'prior'),
+u AS (SELECT user_id, max(order_number) AS top, count(*) AS n FROM clean_orders
+      WHERE eval_set = 'prior' GROUP BY ALL)
+SELECT h.user_id, h.product_id, max(h.order_number) AS last_number,
+       (any_value(u.top) - max(h.order_number))::BIGINT AS orders_since,
+       count(DISTINCT h.order_id) / any_value(u.n) AS order_share
+FROM hist h JOIN u USING (user_id) GROUP BY ALL
+"""

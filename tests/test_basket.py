@@ -19,6 +19,8 @@ CASES = [
     ("reorder_weighted_logloss", sql.REORDER_WEIGHTED_LOGLOSS_SQL),
     ("basket_from_scores", sql.BASKET_FROM_SCORES_SQL),
     ("split_training_halves", sql.SPLIT_TRAINING_HALVES_SQL),
+    ("product_reorder_rates", sql.PRODUCT_REORDER_RATES_SQL),
+    ("orders_since_last_purchase", sql.ORDERS_SINCE_LAST_PURCHASE_SQL),
 ]
 
 
