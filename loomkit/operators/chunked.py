@@ -18,18 +18,15 @@ CHUNK_ROWS = 65536   # positions per chunk of a series
 
 
 def with_halo(df: DataFrame, order: str, halo: int, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
-    """Add ``_chunk`` and ``_halo``; rows in the last ``halo`` positions of a
-    chunk also appear (flagged) in the next chunk.  One pass, no union."""
+    """Add ``_chunk`` and ``_halo``; a row also appears (flagged) in every
+    later chunk whose first ``halo`` lookback positions include it.  One
+    pass, no union; with ``halo < chunk_rows`` only the last ``halo`` rows of
+    a chunk are copied, once."""
     pos = F.col(order)
-    chunk = F.floor(pos / chunk_rows)
-    tail = (pos % chunk_rows) >= (chunk_rows - halo)
-    copies = F.when(tail & F.lit(halo > 0), F.array(
-        F.struct(chunk.alias("c"), F.lit(False).alias("h")),
-        F.struct((chunk + 1).alias("c"), F.lit(True).alias("h")))).otherwise(
-        F.array(F.struct(chunk.alias("c"), F.lit(False).alias("h"))))
-    out = df.withColumn("_copy", F.explode(copies))
-    return out.withColumn("_chunk", F.col("_copy.c").cast("long")).withColumn(
-        "_halo", F.col("_copy.h")).drop("_copy")
+    chunk = F.floor(pos / chunk_rows).cast("long")
+    last = F.floor((pos + F.lit(max(halo, 0))) / chunk_rows).cast("long")
+    out = df.withColumn("_chunk", F.explode(F.sequence(chunk, last)))
+    return out.withColumn("_halo", F.col("_chunk") != chunk)
 
 
 def chunk_window(keys: Sequence[str], order: str) -> Window:
@@ -67,3 +64,82 @@ def framed(df: DataFrame, keys: Sequence[str], order: str, halo: int,
     ``columns`` maps names to expressions built over :func:`chunk_window`."""
     h = with_halo(df, order, halo, chunk_rows)
     return drop_halo(h.withColumns(columns))
+
+
+def affine_scan(df: DataFrame, keys: Sequence[str], order: str, a: str, b: str, out: str,
+                chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """``out_t = a_t * out_{t-1} + b_t`` along each series, exactly, without
+    holding a series in one task.
+
+    A row with ``a`` or ``b`` null has a null result and the recursion is
+    null until a row with ``a = 0`` (a seed) restarts it.  Each chunk is
+    scanned in one grouped Arrow batch as a map of the value entering the
+    chunk (``out = P * carry + Q``); the carries are chained over a table of
+    one row per chunk and joined back."""
+    import numpy as np
+    import pandas as pd
+    from pyspark.sql import types as T
+
+    key_fields = [f for f in df.schema.fields if f.name in keys]
+    order_field = [f for f in df.schema.fields if f.name == order][0]
+    local_schema = T.StructType([*key_fields, order_field,
+                                 T.StructField("_chunk", T.LongType()),
+                                 T.StructField("_P", T.DoubleType()),
+                                 T.StructField("_Q", T.DoubleType()),
+                                 T.StructField("_dep", T.BooleanType()),
+                                 T.StructField("_null", T.BooleanType())])
+    names = [f.name for f in local_schema.fields]
+
+    def local(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(order)
+        av = pdf[a].to_numpy(dtype=float, na_value=np.nan)
+        bv = pdf[b].to_numpy(dtype=float, na_value=np.nan)
+        n = len(pdf)
+        P, Q = np.empty(n), np.empty(n)
+        dep, nul = np.empty(n, dtype=bool), np.empty(n, dtype=bool)
+        p, q, d, z = 1.0, 0.0, True, False
+        for i in range(n):
+            ai, bi = av[i], bv[i]
+            if np.isnan(ai) or np.isnan(bi):
+                p, q, d, z = 0.0, 0.0, False, True
+            elif ai == 0.0:
+                p, q, d, z = 0.0, bi, False, False
+            else:
+                p, q = ai * p, ai * q + bi
+            P[i], Q[i], dep[i], nul[i] = p, q, d, z
+        out = pdf[[*keys, order, "_chunk"]].copy()
+        out["_P"], out["_Q"], out["_dep"], out["_null"] = P, Q, dep, nul
+        return out[names]
+
+    chunked = df.withColumn("_chunk", F.floor(F.col(order) / chunk_rows).cast("long"))
+    scanned = chunked.select(*keys, order, "_chunk", a, b).groupBy(*keys, "_chunk") \
+        .applyInPandas(local, local_schema)
+    ends = scanned.groupBy(*keys, "_chunk").agg(F.max_by(
+        F.struct("_P", "_Q", "_dep", "_null"), order).alias("_e")).select(
+        *keys, "_chunk", F.col("_e._P").alias("end_p"), F.col("_e._Q").alias("end_q"),
+        F.col("_e._dep").alias("end_dep"), F.col("_e._null").alias("end_null"))
+    carry_schema = T.StructType([*key_fields, T.StructField("_chunk", T.LongType()),
+                                 T.StructField("_carry", T.DoubleType())])
+
+    def chain(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("_chunk")
+        carry, rows = None, []
+        for p, q, dep, nul in zip(pdf["end_p"], pdf["end_q"], pdf["end_dep"], pdf["end_null"]):
+            rows.append(carry)
+            if nul:
+                carry = None
+            elif not dep:
+                carry = q
+            else:
+                carry = None if carry is None else p * carry + q
+        out = pdf[[*keys, "_chunk"]].copy()
+        out["_carry"] = pd.Series(rows, dtype="float64").to_numpy()
+        return out[[f.name for f in carry_schema.fields]]
+
+    carries = ends.groupBy(*keys).applyInPandas(chain, carry_schema)
+    joined = scanned.join(carries, [*keys, "_chunk"], "left")
+    value = (F.when(F.col("_null"), F.lit(None))
+             .when(~F.col("_dep"), F.col("_Q"))
+             .when(F.col("_carry").isNull(), F.lit(None))
+             .otherwise(F.col("_P") * F.col("_carry") + F.col("_Q")))
+    return joined.select(*keys, order, value.cast("double").alias(out))

@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loomkit.operators.chunked import chunk_window, drop_halo, latest_non_null, with_halo
+from loomkit.operators.chunked import (CHUNK_ROWS, affine_scan, chunk_window, drop_halo,
+                                      latest_non_null, with_halo)
 
 
 def _w(keys: Sequence[str], order: str) -> Window:
@@ -159,30 +160,52 @@ def macd_values(close: np.ndarray, fast: int = 12, slow: int = 26, signal: int =
     return macd, sig, macd - sig
 
 
-def _recursive(df: DataFrame, keys: Sequence[str], order: str, value: str,
-               fields: list[str], fn) -> DataFrame:
-    schema = T.StructType([*_key_fields(df, keys), T.StructField(order, T.LongType()),
-                           *[T.StructField(f, T.DoubleType()) for f in fields]])
-    key_list = list(keys)
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order)
-        vals = fn(pdf[value].to_numpy(dtype=float))
-        out = pdf[[*key_list, order]].copy()
-        for f, v in zip(fields, vals):
-            out[f] = np.where(np.isfinite(v), v, np.nan)
-        out = out.astype({f: "float64" for f in fields})
-        return out.where(pd.notna(out), None)
-
-    return df.select(*keys, order, value).groupBy(*keys).applyInPandas(run, schema)
-
-
-def rsi(df: DataFrame, keys: Sequence[str], order: str, value: str = "close", n: int = 14
-        ) -> DataFrame:
-    return _recursive(df, keys, order, value, [f"rsi_{n}"], lambda c: [rsi_values(c, n)])
+def _smoothed(df: DataFrame, keys: Sequence[str], order: str, value: str, start: int,
+              seed_rows: int, alpha: float, out: str, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """Exponential smoothing ``e_t = e_{t-1} + alpha * (x_t - e_{t-1})`` that
+    starts at position ``start`` from the mean of the ``seed_rows`` values
+    ending there (``order`` is the dense 0-based position)."""
+    h = with_halo(df, order, seed_rows - 1, chunk_rows)
+    seed = F.avg(value).over(chunk_window(keys, order).rowsBetween(-(seed_rows - 1), 0))
+    t = F.col(order)
+    a = F.when(t == start, F.lit(0.0)).when(t > start, F.lit(1.0 - alpha))
+    b = F.when(t == start, seed).when(t > start, F.lit(alpha) * F.col(value))
+    coeffs = drop_halo(h.select(*keys, order, a.alias("_a"), b.alias("_b"), "_halo", "_chunk"))
+    return affine_scan(coeffs, keys, order, "_a", "_b", out, chunk_rows)
+
+
+def rsi(df: DataFrame, keys: Sequence[str], order: str, value: str = "close", n: int = 14,
+        chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """Wilder RSI: average gain and loss seeded by the means of the first
+    ``n`` changes, then ``avg = ((n - 1) * avg + change) / n``; 0 when both
+    averages are 0.  Chunked scans, so a long series is never one task."""
+    h = with_halo(df.select(*keys, order, value), order, 1, chunk_rows)
+    d = F.col(value) - F.lag(value, 1).over(chunk_window(keys, order))
+    moves = drop_halo(h.select(*keys, order, "_halo", "_chunk",
+                               F.greatest(d, F.lit(0.0)).alias("_gain"),
+                               F.greatest(-d, F.lit(0.0)).alias("_loss")))
+    gain = _smoothed(moves, keys, order, "_gain", n, n, 1.0 / n, "_ag", chunk_rows)
+    loss = _smoothed(moves, keys, order, "_loss", n, n, 1.0 / n, "_al", chunk_rows)
+    both = gain.join(loss, [*keys, order])
+    total = F.col("_ag") + F.col("_al")
+    value_col = F.when(total == 0, F.lit(0.0)).otherwise(F.lit(100.0) * F.col("_ag") / total)
+    return df.select(*keys, order).join(both.select(*keys, order, value_col.alias(f"rsi_{n}")),
+                                        [*keys, order], "left")
 
 
 def macd(df: DataFrame, keys: Sequence[str], order: str, value: str = "close",
-         fast: int = 12, slow: int = 26, signal: int = 9) -> DataFrame:
-    return _recursive(df, keys, order, value, ["macd", "signal", "hist"],
-                      lambda c: macd_values(c, fast, slow, signal))
+         fast: int = 12, slow: int = 26, signal: int = 9, chunk_rows: int = CHUNK_ROWS
+         ) -> DataFrame:
+    """MACD line (fast minus slow average, from position ``slow - 1``), its
+    signal (from ``slow + signal - 2``, seeded by the mean MACD) and the
+    histogram.  Chunked scans, so a long series is never one task."""
+    start = slow - 1
+    base = df.select(*keys, order, value)
+    f = _smoothed(base, keys, order, value, start, fast, 2.0 / (fast + 1), "_fast", chunk_rows)
+    s = _smoothed(base, keys, order, value, start, slow, 2.0 / (slow + 1), "_slow", chunk_rows)
+    line = f.join(s, [*keys, order]).select(*keys, order, (F.col("_fast") - F.col("_slow"))
+                                            .alias("macd"))
+    sig = _smoothed(line, keys, order, "macd", start + signal - 1, signal, 2.0 / (signal + 1),
+                    "signal", chunk_rows)
+    out = line.join(sig, [*keys, order]).withColumn("hist", F.col("macd") - F.col("signal"))
+    return df.select(*keys, order).join(out, [*keys, order], "left")

@@ -125,3 +125,22 @@ def test_chunked_helpers_are_exact(spark):
     got_last = chunked.latest_non_null(df, ["symbol"], "seq", "s", "l", chunk_rows=5).select(
         "symbol", "seq", "l")
     assert sorted(map(tuple, got_last.collect())) == sorted(map(tuple, want_last.collect()))
+
+
+def test_chunked_rsi_and_macd_equal_sequential(spark):
+    rng = np.random.default_rng(11)
+    rows = []
+    for sym, n in (("A", 130), ("B", 20), ("C", 61)):
+        close = 50 + np.cumsum(rng.normal(size=n))
+        rows += [(sym, i, float(c)) for i, c in enumerate(close)]
+    df = spark.createDataFrame(rows, "symbol string, seq long, close double")
+    r = windows.rsi(df, ["symbol"], "seq", chunk_rows=7).toPandas()
+    m = windows.macd(df, ["symbol"], "seq", chunk_rows=5).toPandas()
+    for sym in ("A", "B", "C"):
+        close = np.array([x[2] for x in rows if x[0] == sym])
+        got_r = r[r.symbol == sym].sort_values("seq")["rsi_14"].to_numpy(dtype=float)
+        assert np.allclose(got_r, windows.rsi_values(close), equal_nan=True)
+        want_m = windows.macd_values(close)
+        got = m[m.symbol == sym].sort_values("seq")
+        for col, want in zip(("macd", "signal", "hist"), want_m):
+            assert np.allclose(got[col].to_numpy(dtype=float), want, equal_nan=True)
