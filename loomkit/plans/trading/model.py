@@ -64,11 +64,13 @@ def fit(spark: SparkSession, samples: DataFrame, epochs: int = EPOCHS, batch_row
     return params, log
 
 
-def inference_windows(bars: DataFrame, length: int = bx.WINDOW) -> DataFrame:
+def inference_windows(bars: DataFrame, length: int = bx.WINDOW, with_next: bool = False
+                      ) -> DataFrame:
     """For every bar with ``length`` bars up to and including it: the window
     of those bars scaled by the training open bounds (a missing high or low
-    is taken as the bar's open), the scaled open four bars back and the next
-    bar's scaled open.  Long series are chunked with a halo."""
+    is taken as the bar's open), the scaled open four bars back and, with
+    ``with_next``, the next bar's scaled open.  Long series are chunked with
+    a halo."""
     scaled = bx.scale_by_open_bounds(bars)
     bar = F.array(*[F.coalesce(F.col(f"{p}_s"), F.col("open_s")) for p in bx.PRICES])
     h = with_halo(scaled, "seq", max(length - 1, bx.LOOKBACK))
@@ -78,17 +80,20 @@ def inference_windows(bars: DataFrame, length: int = bx.WINDOW) -> DataFrame:
         "symbol", "seq", "dataset", "open_s", "_halo", "_chunk",
         F.collect_list(bar).over(frame).alias("window"),
         F.lag("open_s", bx.LOOKBACK).over(w).alias("base_open_s")))
+    wins = wins.where(F.size("window") == length)
+    if not with_next:
+        return wins
     nxt = scaled.select("symbol", (F.col("seq") - 1).alias("seq"), F.col("open_s").alias("next_open_s"))
-    return wins.where(F.size("window") == length).join(nxt, ["symbol", "seq"], "left")
+    return wins.join(nxt, ["symbol", "seq"], "left")
 
 
-PRED_SCHEMA = T.StructType([T.StructField("symbol", T.StringType()),
-                            T.StructField("seq", T.LongType()),
-                            T.StructField("prediction", T.DoubleType())])
-
-
-def predict(spark: SparkSession, params: dict, windows: DataFrame) -> DataFrame:
+def predict(spark: SparkSession, params: dict, windows: DataFrame,
+            keep: tuple[str, ...] = ()) -> DataFrame:
+    """Prediction per window in Arrow batches; ``keep`` columns pass through."""
     weights = spark.sparkContext.broadcast(params)
+    fields = {f.name: f for f in windows.schema.fields}
+    schema = T.StructType([fields["symbol"], fields["seq"], *[fields[c] for c in keep],
+                           T.StructField("prediction", T.DoubleType())])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         p = weights.value
@@ -97,9 +102,11 @@ def predict(spark: SparkSession, params: dict, windows: DataFrame) -> DataFrame:
                 continue
             X = np.array([np.stack(w) for w in pdf["window"]], dtype=float)
             y, _ = lstm.forward(p, X)
-            yield pd.DataFrame({"symbol": pdf["symbol"], "seq": pdf["seq"], "prediction": y})
+            out = pdf[["symbol", "seq", *keep]].copy()
+            out["prediction"] = y
+            yield out
 
-    return windows.select("symbol", "seq", "window").mapInPandas(run, PRED_SCHEMA)
+    return windows.select("symbol", "seq", *keep, "window").mapInPandas(run, schema)
 
 
 def decision_rows(bars: DataFrame) -> DataFrame:

@@ -158,18 +158,18 @@ def sequence_model_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Walk-forward prediction of the next scaled open at every testing bar
     from the ten newest observed bars (predictions are never fed back)."""
     mdl, params, _ = _fit_sequence(spark, data_dir)
-    wins = mdl.inference_windows(_bars(spark, data_dir)).where(F.col("dataset") != bx.TRAINING)
-    preds = mdl.predict(spark, params, wins)
-    return preds.join(wins.select("symbol", "seq", "next_open_s"), ["symbol", "seq"]).withColumn(
-        "error", F.col("prediction") - F.col("next_open_s"))
+    wins = mdl.inference_windows(_bars(spark, data_dir), with_next=True).where(
+        F.col("dataset") != bx.TRAINING)
+    preds = mdl.predict(spark, params, wins, keep=("next_open_s",))
+    return preds.select("symbol", "seq", "prediction", "next_open_s",
+                        (F.col("prediction") - F.col("next_open_s")).alias("error"))
 
 
 def actions_with_model(spark: SparkSession, bars: DataFrame, params: dict) -> DataFrame:
     """Actions of the trader for distinct bars and given model weights."""
     from loomkit.plans.trading import model as mdl
     wins = mdl.inference_windows(bars).join(mdl.decision_rows(bars), ["symbol", "seq"], "left_semi")
-    preds = mdl.predict(spark, params, wins).join(
-        wins.select("symbol", "seq", "base_open_s"), ["symbol", "seq"])
+    preds = mdl.predict(spark, params, wins, keep=("base_open_s",))
     return mdl.actions_from_predictions(preds).select("symbol", "seq", "action")
 
 
