@@ -15,7 +15,9 @@ OUTPUT_DIR_CONF = "loomkit.output.dir"
 def build_session(master: str = "local[8]", app: str = "loomkit",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
     """A session with the settings the jobs assume: UTC, adaptive execution,
-    skew-join splitting, Arrow transfer and no web UI."""
+    skew-join splitting, Arrow transfer, no web UI, and RocksDB for streaming
+    state (kept off the JVM heap, checkpointed incrementally), since the
+    meter and bar streams keep every key they have seen."""
     builder = (
         SparkSession.builder.master(master).appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -25,6 +27,9 @@ def build_session(master: str = "local[8]", app: str = "loomkit",
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
         .config("spark.driver.memory", "16g")
     )
     for key, value in (extra or {}).items():
