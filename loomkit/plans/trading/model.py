@@ -48,7 +48,9 @@ def complete_samples(samples: DataFrame) -> DataFrame:
 
 def fit(spark: SparkSession, samples: DataFrame, epochs: int = EPOCHS, batch_rows: int = 4096,
         max_steps: int = 8, hidden: int = 64, seed: int = 42) -> tuple[dict, list]:
-    base = complete_samples(samples).select("symbol", "label_seq", "window", "label").persist(
+    # spread samples over every core once (windows often leave few partitions)
+    base = complete_samples(samples).select("symbol", "label_seq", "window", "label").repartition(
+        spark.sparkContext.defaultParallelism, "symbol", "label_seq").persist(
         StorageLevel.MEMORY_AND_DISK)
     n = base.count()
     steps = max(1, min(max_steps, math.ceil(n / batch_rows)))
