@@ -108,7 +108,7 @@ def outcome_daily(bids: DataFrame) -> DataFrame:
     traded = F.col("fill_state").isin("filled", "partial")
     vol = F.when(traded, F.col("trade_volume"))
     value = F.sum(F.when(traded, F.col("trade_price") * F.col("trade_volume")))
-    vol_sum = F.sum(F.when(traded & F.col("trade_price").isNotNull(), F.col("trade_volume")))
+    vol_sum = F.sum(F.when(traded, F.col("trade_volume")))
     return bids.groupBy("household_id", F.to_date("bid_time").alias("day")).agg(
         F.count(F.lit(1)).alias("bids"),
         F.count_if(F.col("fill_state") == "filled").alias("filled"),

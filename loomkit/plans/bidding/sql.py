@@ -69,7 +69,7 @@ SELECT household_id, bid_time::DATE AS day, count(*) AS bids,
        coalesce(sum(trade_volume) FILTER (WHERE fill_state IN ('filled', 'partial') AND action = 'sell'), 0)
          AS sold_volume,
        sum(trade_price * trade_volume) FILTER (WHERE fill_state IN ('filled', 'partial'))
-         / nullif(sum(trade_volume) FILTER (WHERE fill_state IN ('filled', 'partial')
-                                             AND trade_price IS NOT NULL), 0) AS avg_trade_price
+         / nullif(sum(trade_volume) FILTER (WHERE fill_state IN ('filled', 'partial')), 0)
+         AS avg_trade_price
 FROM bids WHERE fill_state IS NOT NULL GROUP BY ALL
 """
