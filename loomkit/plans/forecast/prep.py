@@ -16,19 +16,23 @@ TEN_MW_UNIT = "萬瓩"  # ten-thousand-kW unit of the oldest reserve extract (10
 
 
 def parse_station_blocks(lines: DataFrame, block: int = BLOCK) -> DataFrame:
-    """One reading per complete block of ``block`` lines of a file.
+    """One reading per complete block of ``block`` lines (at most 63) of a file.
 
     A block counts only if all its line numbers are present; its first line
     is split on commas (no quoting) after trimming, giving field 2 as the
     station, field 3 as the time text and the last field as the temperature
     text.  Grouping by (file, block) is a partial aggregation over tiny
     groups, so no file has to fit in one task."""
+    # One bit per line position of the block: a block is complete when all
+    # bits are set.  Duplicated lines set the same bit, and the aggregate
+    # combines map-side (no distinct-count expansion).
+    bit = F.expr(f"shiftleft(CAST(1 AS BIGINT), CAST(line_no % {int(block)} AS INT))")
     grouped = lines.groupBy("file_name", F.floor(F.col("line_no") / block).alias("_blk")).agg(
-        F.count_distinct("line_no").alias("_n"),
+        F.bit_or(bit).alias("_bits"),
         F.min("line_no").alias("line_no"),
         F.min_by("line", "line_no").alias("_line"))
     first_line = F.col("line_no") == F.col("_blk") * block
-    complete = grouped.where((F.col("_n") == block) & first_line)
+    complete = grouped.where((F.col("_bits") == F.lit((1 << block) - 1)) & first_line)
     parts = F.split(F.regexp_replace("_line", r"^\s+|\s+$", ""), ",")
     return complete.select(
         "file_name", F.col("line_no").cast("int"),
@@ -113,13 +117,14 @@ LOCATION_PATH = "cwbdata.resources.resource.data.agrWeatherForecasts.weatherFore
 
 
 def tag_forecasts(docs: DataFrame) -> DataFrame:
-    """Parse forecast documents with the declared nested schema; documents
-    that are not valid JSON are quarantined."""
-    parsed = docs.select("grid_id", "issued_at", "body",
-                         F.from_json("body", FORECAST_SCHEMA).alias("doc"),
-                         F.try_parse_json("body").isNull().alias("_bad"))
-    return tag(parsed, F.when(F.col("_bad") | F.col("doc").isNull(), F.lit("malformed_json"))
-               ).drop("_bad")
+    """Parse forecast documents once with the declared nested schema;
+    documents that are not valid JSON (the parser's corrupt-record column is
+    set) are quarantined."""
+    schema = T.StructType([*FORECAST_SCHEMA.fields, T.StructField("_corrupt", T.StringType())])
+    parsed = docs.select("grid_id", "issued_at", "body", F.from_json(
+        "body", schema, {"columnNameOfCorruptRecord": "_corrupt"}).alias("doc"))
+    bad = F.col("doc").isNull() | F.col("doc._corrupt").isNotNull()
+    return tag(parsed, F.when(bad, F.lit("malformed_json")))
 
 
 def flatten_forecasts(docs: DataFrame) -> DataFrame:
