@@ -152,6 +152,33 @@ def weights_frame(spark: SparkSession, model: ReorderModel) -> DataFrame:
             names.append(name)
             rows.append(-1)
             values.append(a.ravel())
+    for name, vals in (("dense_mean", model.dense_mean), ("dense_std", model.dense_std),
+                       ("buckets", model.buckets)):
+        names.append(f"__{name}")
+        rows.append(-1)
+        values.append(np.asarray(vals, dtype=float))
     pdf = pd.DataFrame({"param": names, "row": np.asarray(rows, dtype=np.int64),
                         "values": values})
     return spark.createDataFrame(pdf, "param string, row long, values array<double>")
+
+
+def load(spark: SparkSession, path: str, hidden: tuple[int, int] = (64, 64)) -> ReorderModel:
+    """Rebuild a model from weights stored by :func:`weights_frame` (the
+    table is bounded by the model's parameter count)."""
+    rows = spark.read.parquet(path).toPandas()
+    meta = {r.param[2:]: np.asarray(r.values, dtype=float)
+            for r in rows.itertuples(index=False) if r.param.startswith("__")}
+    buckets = [int(b) for b in meta["buckets"]]
+    params = deepfm.init_params(buckets, len(DENSE), hidden)
+    for name in params:
+        if name.startswith(("lin_", "emb_")):
+            params[name][...] = 0.0
+    for r in rows.itertuples(index=False):
+        if r.param.startswith("__"):
+            continue
+        vals = np.asarray(r.values, dtype=float)
+        if r.row >= 0:
+            params[r.param][r.row] = vals
+        else:
+            params[r.param] = vals.reshape(params[r.param].shape)
+    return ReorderModel(params, meta["dense_mean"].tolist(), meta["dense_std"].tolist(), buckets)

@@ -176,3 +176,9 @@ def orders_since_last_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     the share of prior orders containing it."""
     orders, prior, products = _inputs(spark, data_dir, "basket_orders", "prior_lines", "products")
     return fx.orders_since_last_purchase(fx.clean_orders(orders), prior, products)
+
+
+def score_with_stored_model(spark: SparkSession, data_dir: str, weights_path: str) -> DataFrame:
+    """Score the scoring set with weights stored by ``reorder_model_fit``."""
+    from loomkit.plans.basket import model as mdl
+    return mdl.score(spark, mdl.load(spark, weights_path), scoring_rows(spark, data_dir))

@@ -129,3 +129,18 @@ def test_pacf_cuts_off_for_ar2(spark):
     c = [float(d @ d) / 3000] + [float(d[k:] @ d[:-k]) / (3000 - k) for k in (1, 2)]
     coef = np.linalg.solve(np.array([[c[0], c[1]], [c[1], c[0]]]), np.array(c[1:3]))
     assert abs(coef[-1] - got[2]) < 1e-9
+
+
+def test_reorder_model_round_trip(spark, sf_tiny):
+    import tempfile
+
+    from loomkit.plans.basket import model as mdl
+    from loomkit.plans.basket import queries as bq
+    train = bq.training_rows(spark, sf_tiny)
+    model = mdl.fit(spark, train, epochs=1, max_steps=2)
+    path = tempfile.mkdtemp(prefix="loomkit-test-weights-") + "/w"
+    mdl.weights_frame(spark, model).write.parquet(path)
+    back = mdl.load(spark, path)
+    a = {(r[0], r[1]): r[3] for r in mdl.score(spark, model, train).collect()}
+    b = {(r[0], r[1]): r[3] for r in mdl.score(spark, back, train).collect()}
+    assert a.keys() == b.keys() and all(abs(a[k] - b[k]) < 1e-12 for k in a)
