@@ -154,3 +154,15 @@ def bid_plan(profile: DataFrame, bids: DataFrame, default_price: float = 2.5,
     w = Window.partitionBy(
         "household_id", F.to_date("time")).orderBy(F.col("target_volume").desc(), "time")
     return rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= cap).drop("_rn")
+
+
+def fill_rates(bids: DataFrame) -> DataFrame:
+    """Per household, hour of day and side: bids, the share filled or partly
+    filled, and the volume-weighted traded price of those."""
+    traded = F.col("fill_state").isin("filled", "partial")
+    pv = F.sum(F.when(traded, F.col("trade_price") * F.col("trade_volume")))
+    vol = F.sum(F.when(traded, F.col("trade_volume")))
+    return bids.groupBy("household_id", F.hour("bid_time").cast("int").alias("hour"), "action").agg(
+        F.count(F.lit(1)).alias("bids"),
+        F.avg(traded.cast("double")).alias("fill_rate"),
+        F.try_divide(pv, F.when(vol != 0, vol)).alias("avg_trade_price"))

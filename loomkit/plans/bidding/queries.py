@@ -59,3 +59,8 @@ def next_day_bids(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = stored(spark, plan, "next_day_bids")
     write_bids_csv(kept, output_dir(spark, "next_day_bids_csv"))
     return kept
+
+
+def bid_fill_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill rate and traded price of past bids by household, hour and side."""
+    return en.fill_rates(en.bid_results_clean(_t(spark, data_dir, "bid_results")))

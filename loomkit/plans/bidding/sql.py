@@ -73,3 +73,13 @@ SELECT household_id, bid_time::DATE AS day, count(*) AS bids,
          AS avg_trade_price
 FROM bids WHERE fill_state IS NOT NULL GROUP BY ALL
 """
+
+BID_FILL_RATES_SQL = f"""
+WITH {BIDS_CTE}
+SELECT household_id, hour(bid_time)::INTEGER AS hour, action, count(*) AS bids,
+       avg(CASE WHEN fill_state IN ('filled', 'partial') THEN 1.0 ELSE 0.0 END) AS fill_rate,
+       sum(trade_price * trade_volume) FILTER (WHERE fill_state IN ('filled', 'partial'))
+         / nullif(sum(trade_volume) FILTER (WHERE fill_state IN ('filled', 'partial')), 0)
+         AS avg_trade_price
+FROM bids WHERE fill_state IS NOT NULL GROUP BY ALL
+"""

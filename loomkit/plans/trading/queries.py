@@ -181,3 +181,23 @@ def trade_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = stored(spark, acts, "trade_actions")
     write_actions_csv(kept, output_dir(spark, "trade_actions_csv"))
     return kept
+
+
+def momentum_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol, the result of following the momentum actions on testing
+    bars: trades, the strategy's compounded open-to-open return while long,
+    and buy-and-hold over the same bars.  Log returns are summed, so the
+    aggregate is partial and no series is ordered in one task."""
+    bars = _bars(spark, data_dir)
+    acts = bx.momentum_actions(bx.scale_by_open_bounds(bars))
+    opens = bars.select("symbol", "seq", "open", "dataset")
+    nxt = bars.select("symbol", (F.col("seq") - 1).alias("seq"), F.col("open").alias("next_open"))
+    steps = acts.join(opens, ["symbol", "seq"]).join(nxt, ["symbol", "seq"]).where(
+        (F.col("dataset") != bx.TRAINING) & (F.col("open") > 0) & (F.col("next_open") > 0))
+    log_r = F.log(F.col("next_open") / F.col("open"))
+    return steps.groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("bars"),
+        F.count_if(F.col("action") != 0).alias("trades"),
+        (F.exp(F.sum(F.when(F.col("position") == 1, log_r).otherwise(F.lit(0.0)))) - 1.0)
+        .alias("strategy_return"),
+        (F.exp(F.sum(log_r)) - 1.0).alias("buy_hold_return"))

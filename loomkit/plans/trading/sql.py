@@ -117,3 +117,16 @@ r AS (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY seq DESC) AS ran
       FROM bars WHERE dataset = 'training')
 SELECT symbol, rank::INTEGER AS rank, seq, open, high, low, close FROM r WHERE rank <= 10
 """
+
+MOMENTUM_BACKTEST_SQL = f"""
+WITH acts AS ({MOMENTUM_TRADE_ACTIONS_SQL}), {BARS_CTE},
+steps AS (
+  SELECT a.symbol, a.action, a.position, b.open, n.open AS next_open
+  FROM acts a JOIN bars b USING (symbol, seq)
+  JOIN bars n ON n.symbol = a.symbol AND n.seq = a.seq + 1
+  WHERE b.dataset <> 'training' AND b.open > 0 AND n.open > 0)
+SELECT symbol, count(*) AS bars, count(*) FILTER (WHERE action <> 0) AS trades,
+       exp(sum(CASE WHEN position = 1 THEN ln(next_open / open) ELSE 0 END)) - 1 AS strategy_return,
+       exp(sum(ln(next_open / open))) - 1 AS buy_hold_return
+FROM steps GROUP BY symbol
+"""

@@ -16,6 +16,7 @@ CASES = [
     ("hourly_energy_balance", sql.HOURLY_ENERGY_BALANCE_SQL),
     ("next_day_load_profile", sql.NEXT_DAY_LOAD_PROFILE_SQL),
     ("bid_outcome_daily", sql.BID_OUTCOME_DAILY_SQL),
+    ("bid_fill_rates", sql.BID_FILL_RATES_SQL),
 ]
 
 

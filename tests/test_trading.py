@@ -21,6 +21,7 @@ CASES = [
     ("stochastic_oscillator", sql.STOCHASTIC_OSCILLATOR_SQL),
     ("bars_with_index_closes", sql.BARS_WITH_INDEX_CLOSES_SQL),
     ("last_window_bars", sql.LAST_WINDOW_BARS_SQL),
+    ("momentum_backtest", sql.MOMENTUM_BACKTEST_SQL),
 ]
 
 
