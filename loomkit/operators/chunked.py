@@ -58,14 +58,6 @@ def latest_non_null(df: DataFrame, keys: Sequence[str], order: str, value: str,
         "_local", "_in", "_chunk")
 
 
-def framed(df: DataFrame, keys: Sequence[str], order: str, halo: int,
-           columns: dict[str, Column], chunk_rows: int = CHUNK_ROWS) -> DataFrame:
-    """Add window columns whose frames look back at most ``halo`` rows;
-    ``columns`` maps names to expressions built over :func:`chunk_window`."""
-    h = with_halo(df, order, halo, chunk_rows)
-    return drop_halo(h.withColumns(columns))
-
-
 def affine_scan(df: DataFrame, keys: Sequence[str], order: str, a: str, b: str, out: str,
                 chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """``out_t = a_t * out_{t-1} + b_t`` along each series, exactly, without

@@ -3,7 +3,6 @@ folder that jobs use for checkpoints and written outputs."""
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -65,12 +64,3 @@ def output_dir(spark: SparkSession, name: str) -> str:
     overwrite or delete anything they did not make."""
     root = spark.conf.get(OUTPUT_DIR_CONF, None) or f"{shared_dir(spark)}/loomkit-out"
     return f"{root.rstrip('/')}/{name}/run-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for helpers that need a plain local path."""
-    if path.startswith("file:"):
-        path = path[5:]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path) if not path.startswith("/") else path

@@ -62,3 +62,31 @@ def test_modes_tie_to_lowest_order_number(spark):
     assert len(habits) == 1
     h = habits[0]
     assert h["prior_orders"] == 5 and h["dow_mode"] == 5 and h["day_part_mode"] == 0
+
+
+def test_quarantine_keeps_rejected_orders(spark):
+    import os
+    import tempfile
+
+    import pandas as pd
+
+    from loomkit.sources.sinks import read_quarantine
+    # Made-up order export: a bad tag, a conflicting order id and a clean copy pair.
+    d = tempfile.mkdtemp(prefix="loomkit-test-orders-")
+    pdf = pd.DataFrame({
+        "order_id": [1, 1, 2, 3, 3], "user_id": [7, 7, 7, 8, 8],
+        "eval_set": [" Prior", "prior", "unknown", "train", "train"],
+        "order_number": [1, 1, 2, 1, 2], "order_dow": [0, 0, 1, 2, 2],
+        "order_hour_of_day": [9, 9, None, 10, 10],
+        "days_since_prior_order": [None, None, 3.0, None, None]})
+    spark.createDataFrame(pdf, "order_id long, user_id long, eval_set string, order_number int, "
+                          "order_dow int, order_hour_of_day int, days_since_prior_order double") \
+        .write.parquet(os.path.join(d, "basket_orders.parquet"))
+    clean = q.ingest_basket_orders(spark, d)
+    assert [(r["order_id"], r["eval_set"]) for r in clean.collect()] == [(1, "prior")]
+    out = spark.conf.get("loomkit.output.dir")
+    runs = sorted(os.listdir(os.path.join(out, "basket_orders")))
+    bad = read_quarantine(spark, os.path.join(out, "basket_orders", runs[-1]))
+    reasons = sorted((r["order_id"], r["reason"]) for r in bad.collect())
+    assert reasons == [(2, "unknown_eval_set"), (3, "conflicting_order_rows"),
+                       (3, "conflicting_order_rows")]

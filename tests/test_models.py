@@ -144,3 +144,13 @@ def test_reorder_model_round_trip(spark, sf_tiny):
     a = {(r[0], r[1]): r[3] for r in mdl.score(spark, model, train).collect()}
     b = {(r[0], r[1]): r[3] for r in mdl.score(spark, back, train).collect()}
     assert a.keys() == b.keys() and all(abs(a[k] - b[k]) < 1e-12 for k in a)
+    scored = bq.score_with_stored_model(spark, sf_tiny, path)
+    assert scored.count() == bq.scoring_rows(spark, sf_tiny).count()
+
+
+def test_sequence_params_round_trip(spark):
+    from loomkit.plans.trading import model as tm
+    params = lstm.init_params(4, 6, 2, seed=3)
+    back = tm.params_from_frame(tm.params_frame(spark, params))
+    assert set(back) == set(params)
+    assert all(np.array_equal(back[k], params[k]) for k in params)
