@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loomkit.session import ship_package
+
 CHUNK_ROWS = 65536   # positions per chunk of a series
 
 
@@ -68,6 +70,7 @@ def affine_scan(df: DataFrame, keys: Sequence[str], order: str, a: str, b: str,
     scanned in one grouped Arrow batch as a map of the value entering the
     chunk (``out = P * carry + Q``); the carries are chained over a table of
     one row per chunk and joined back."""
+    ship_package(df.sparkSession)
     import numpy as np
     import pandas as pd
     from pyspark.sql import types as T

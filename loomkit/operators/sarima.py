@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from loomkit.session import ship_package
+
 
 @dataclass(frozen=True)
 class Order:
@@ -204,6 +206,7 @@ def _series(pdf: pd.DataFrame, day: str, value: str) -> tuple[pd.Series, np.ndar
 def fit_by_key(df: DataFrame, keys: Sequence[str], day: str, value: str,
                order: Order = Order()) -> DataFrame:
     """Parameter table: one row per key."""
+    ship_package(df.sparkSession)
     names = [f"ar_{i + 1}" for i in range(order.p)] + [f"ma_{i + 1}" for i in range(order.q)] + \
         [f"sma_{i + 1}" for i in range(order.seasonal_q)]
     schema = T.StructType([*_key_fields(df, keys), T.StructField("status", T.StringType()),
@@ -232,6 +235,7 @@ def forecast_by_key(df: DataFrame, keys: Sequence[str], day: str, value: str,
     """Fit each series up to its end (or up to ``ends.train_end`` per key
     when given, with ``ends.steps``) and forecast ``steps`` days, dropping the
     first ``skip``.  Output: keys, ``day``, ``step``, ``forecast``, ``status``."""
+    ship_package(df.sparkSession)
     data = df.select(*keys, day, value)
     if ends is not None:
         data = data.join(ends.select(*keys, "train_end", "steps"), list(keys)).where(
@@ -266,6 +270,7 @@ def forecast_by_key(df: DataFrame, keys: Sequence[str], day: str, value: str,
 def fitted_by_key(df: DataFrame, keys: Sequence[str], day: str, value: str,
                   warmup: int = 10, order: Order = Order()) -> DataFrame:
     """One-step fitted values and ``fitted - actual`` after ``warmup`` days."""
+    ship_package(df.sparkSession)
     schema = T.StructType([*_key_fields(df, keys), T.StructField(day, T.DateType()),
                            T.StructField("actual", T.DoubleType()),
                            T.StructField("fitted", T.DoubleType()),

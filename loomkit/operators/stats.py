@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from loomkit.session import ship_package
+
 Z95 = 1.959964  # two-sided 95% normal quantile
 
 
@@ -92,6 +94,7 @@ def pacf(df: DataFrame, keys: Sequence[str], t: str, x: str, max_lag: int = 40)
     autocovariance divided by n - k), for orders 1..max_lag below n - 1.
     Sums come from :func:`centred_lag_sums`; each key's 41 numbers are solved
     in one grouped Arrow batch."""
+    ship_package(df.sparkSession)
     sums = centred_lag_sums(df, keys, t, x, max_lag)
     key_fields = [f for f in sums.schema.fields if f.name in keys]
     schema = T.StructType([*key_fields, T.StructField("lag", T.IntegerType()),
@@ -180,6 +183,7 @@ def adf_test_values(x: np.ndarray, max_lag: int | None = None) -> dict:
 def adf_test(df: DataFrame, keys: Sequence[str], t: str, x: str) -> DataFrame:
     """Augmented Dickey-Fuller test per key (one grouped Arrow batch per
     series; a series is bounded by its calendar length)."""
+    ship_package(df.sparkSession)
     key_fields = [f for f in df.schema.fields if f.name in keys]
     schema = T.StructType([*key_fields, T.StructField("n", T.LongType()),
                            T.StructField("used_lag", T.IntegerType()),

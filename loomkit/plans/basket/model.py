@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from loomkit.operators import deepfm
 from loomkit.operators.training import assign_batches, fit_data_parallel, grad_rows
 from loomkit.plans.basket.features import CATEGORICAL, DENSE
+from loomkit.session import ship_package
 
 # Rows per categorical field: product ids are hashed into 2^16 rows; the
 # other fields hold small code domains (weekday, day part, modes, aisle,
@@ -120,6 +121,7 @@ SCORE_SCHEMA = T.StructType([T.StructField("order_id", T.LongType()),
 
 def score(spark: SparkSession, model: ReorderModel, rows: DataFrame) -> DataFrame:
     """Logit and probability for every candidate row (dropout off)."""
+    ship_package(rows.sparkSession)
     weights = spark.sparkContext.broadcast(model.params)
     frame = model_frame(rows, model).select("order_id", "product_id", "idx", "dense_z")
 

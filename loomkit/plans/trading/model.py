@@ -21,6 +21,7 @@ from loomkit.operators import lstm
 from loomkit.operators.chunked import chunk_window, drop_halo, with_halo
 from loomkit.operators.training import assign_batches, fit_data_parallel, grad_rows
 from loomkit.plans.trading import bars as bx
+from loomkit.session import ship_package
 
 EPOCHS = 15
 LR = 0.01
@@ -92,6 +93,7 @@ def inference_windows(bars: DataFrame, length: int = bx.WINDOW, with_next: bool
 def predict(spark: SparkSession, params: dict, windows: DataFrame,
             keep: tuple[str, ...] = ()) -> DataFrame:
     """Prediction per window in Arrow batches; ``keep`` columns pass through."""
+    ship_package(windows.sparkSession)
     weights = spark.sparkContext.broadcast(params)
     fields = {f.name: f for f in windows.schema.fields}
     schema = T.StructType([fields["symbol"], fields["seq"], *[fields[c] for c in keep],

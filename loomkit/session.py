@@ -64,3 +64,31 @@ def output_dir(spark: SparkSession, name: str) -> str:
     overwrite or delete anything they did not make."""
     root = spark.conf.get(OUTPUT_DIR_CONF, None) or f"{shared_dir(spark)}/loomkit-out"
     return f"{root.rstrip('/')}/{name}/run-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers, once per Spark
+    application, by adding a zip of it with ``addPyFile`` (Spark serves the
+    file to every executor).  Jobs that run Python on executors call this
+    first, so they work from any working directory and on clusters where the
+    package is not installed."""
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    zip_path = os.path.join(tempfile.mkdtemp(prefix="loomkit-py-"), "loomkit.zip")
+    with zipfile.ZipFile(zip_path, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _dirs, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.join("loomkit", os.path.relpath(full, pkg_dir)))
+    sc.addPyFile(zip_path)
+    _SHIPPED.add(app)

@@ -23,6 +23,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from loomkit.functions import minmax_scale
 from loomkit.operators import lstm
 from loomkit.plans.trading import bars as bx
+from loomkit.session import ship_package
 
 ACTION_SCHEMA = "symbol string, seq long, action int"
 STATE_SCHEMA = "state string"
@@ -93,6 +94,7 @@ def make_step(weights):
 def start(spark: SparkSession, bars_stream: DataFrame, context: DataFrame, params: dict,
           sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Run the trader over a bar stream into an exactly-once Parquet sink."""
+    ship_package(bars_stream.sparkSession)
     weights = spark.sparkContext.broadcast(params)
     scaled = bars_stream.join(context, "symbol").select(
         "symbol", "seq", "eligible", "last_train_seq",
