@@ -149,18 +149,17 @@ def weights_frame(spark: SparkSession, model: ReorderModel) -> DataFrame:
             keep = np.nonzero(np.any(a != 0, axis=1))[0]
             names += [name] * len(keep)
             rows += keep.tolist()
-            values += [a[i] for i in keep]
+            values += [a[i].tolist() for i in keep]
         else:
             names.append(name)
             rows.append(-1)
-            values.append(a.ravel())
+            values.append(a.ravel().tolist())
     for name, vals in (("dense_mean", model.dense_mean), ("dense_std", model.dense_std),
                        ("buckets", model.buckets)):
         names.append(f"__{name}")
         rows.append(-1)
-        values.append(np.asarray(vals, dtype=float))
-    pdf = pd.DataFrame({"param": names, "row": np.asarray(rows, dtype=np.int64),
-                        "values": values})
+        values.append(np.asarray(vals, dtype=float).tolist())
+    pdf = pd.DataFrame({"param": names, "row": [int(r) for r in rows], "values": values})
     return spark.createDataFrame(pdf, "param string, row long, values array<double>")
 
 

@@ -142,8 +142,9 @@ def actions_from_predictions(preds: DataFrame) -> DataFrame:
 
 def params_frame(spark: SparkSession, params: dict) -> DataFrame:
     pdf = pd.DataFrame({"param": list(params),
-                        "shape": [list(np.asarray(v).shape) for v in params.values()],
-                        "values": [np.asarray(v, dtype=float).ravel() for v in params.values()]})
+                        "shape": [[int(d) for d in np.asarray(v).shape] for v in params.values()],
+                        "values": [np.asarray(v, dtype=float).ravel().tolist()
+                                   for v in params.values()]})
     return spark.createDataFrame(pdf, "param string, shape array<int>, values array<double>")
 
 
