@@ -235,3 +235,13 @@ def orders_since_last_purchase(orders: DataFrame, prior_lines: DataFrame, produc
         "user_id", "product_id", "last_number",
         (F.col("_top") - F.col("last_number")).cast("long").alias("orders_since"),
         (F.col("orders_with") / F.col("_orders")).alias("order_share"))
+
+
+def training_and_scoring(orders_raw: DataFrame, prior_lines: DataFrame, train_lines: DataFrame,
+                         products: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both feature sets from one candidate-statistics plan (history columns
+    do not depend on the target set), so their shuffles are shared."""
+    orders = clean_orders(orders_raw)
+    stats = candidate_stats(orders, prior_lines, train_lines, products)
+    return (feature_rows(orders, stats, "train", with_label=True),
+            feature_rows(orders, stats, "test", with_label=False))

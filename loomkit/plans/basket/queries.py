@@ -60,7 +60,9 @@ def reorder_scoring_set(spark: SparkSession, data_dir: str) -> DataFrame:
 def reorder_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training and scoring rows packed as categorical codes, dense values and
     label, written as Parquet."""
-    packed = fx.model_inputs(training_rows(spark, data_dir), scoring_rows(spark, data_dir))
+    orders, prior, train, products = _inputs(
+        spark, data_dir, "basket_orders", "prior_lines", "train_lines", "products")
+    packed = fx.model_inputs(*fx.training_and_scoring(orders, prior, train, products))
     return stored(spark, packed, "reorder_model_inputs", partition_by=["split"])
 
 
