@@ -58,3 +58,22 @@ def test_transformed_samples_are_relative_to_last_open(spark, sf_tiny):
         for a, b in zip(r["window"], src["window"]):
             assert all((x is None and y is None) or abs(x - (y - ref)) < 1e-12
                        for x, y in zip(a, b))
+
+
+def test_scoring_covers_every_candidate(spark, sf_tiny):
+    scored = bq.reorder_model_scoring(spark, sf_tiny)
+    cands = bq.scoring_rows(spark, sf_tiny).select("order_id", "product_id")
+    assert scored.count() == cands.count()
+    assert scored.join(cands, ["order_id", "product_id"], "left_anti").count() == 0
+    assert scored.where((F.col("probability") <= 0) | (F.col("probability") >= 1)).count() == 0
+
+
+def test_predictions_cover_testing_bars(spark, sf_tiny):
+    preds = tq.sequence_model_predictions(spark, sf_tiny)
+    bars = tq._bars(spark, sf_tiny)
+    w = Window.partitionBy("symbol").orderBy("seq")
+    testing = bars.withColumn("rn", F.row_number().over(w)).where(
+        (F.col("dataset") != "training") & (F.col("rn") >= 10)).select("symbol", "seq")
+    assert preds.select("symbol", "seq").exceptAll(testing).count() == 0
+    assert testing.exceptAll(preds.select("symbol", "seq")).count() == 0
+    assert preds.where(F.isnan("prediction") | F.col("prediction").isNull()).count() == 0
