@@ -67,11 +67,14 @@ def reorder_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_order_habits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer over prior orders: order count, usual weekday and day part, and the
+    mean and sample variance of days between orders."""
     (orders,) = _inputs(spark, data_dir, "basket_orders")
     return fx.user_order_habits(fx.clean_orders(orders))
 
 
 def user_category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each customer's prior lines in each department and in each aisle."""
     orders, prior, products = _inputs(spark, data_dir, "basket_orders", "prior_lines", "products")
     return fx.user_category_shares(fx.clean_orders(orders), prior, products)
 

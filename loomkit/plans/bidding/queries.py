@@ -29,23 +29,28 @@ def ingest_bid_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def next_day_slots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 24 hourly slots of the day after each household's last meter reading."""
     return en.next_day_slots(_t(spark, data_dir, "meter_readings"))
 
 
 def bid_cap_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bids per household and day, flagged when over the market's limit of 100."""
     return en.bid_cap_violations(_t(spark, data_dir, "bid_results"))
 
 
 def hourly_energy_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Generation minus consumption per household and hour."""
     return en.energy_balance(en.hourly_meter(_t(spark, data_dir, "meter_readings")))
 
 
 def next_day_load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean consumption and generation per next-day hour over the last seven days."""
     readings = _t(spark, data_dir, "meter_readings")
     return en.load_profile(en.hourly_meter(readings), en.next_day_slots(readings))
 
 
 def bid_outcome_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per household and day: counts by fill state, volumes bought and sold, traded price."""
     return en.outcome_daily(en.bid_results_clean(_t(spark, data_dir, "bid_results")))
 
 

@@ -66,6 +66,7 @@ def daily_station_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_reading_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station: block readings that were usable, missing or unreadable."""
     return prep.station_quality(station_readings(spark, data_dir),
                                 _t(spark, data_dir, "weather_stations"))
 
@@ -96,34 +97,42 @@ def flatten_temperature_forecasts(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def forecast_daily_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean forecast temperature per area, issue and day, pooling highs and lows."""
     return forecast_means(spark, data_dir)
 
 
 def reserve_daily_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each area's daily reserve on a full calendar from its first to its last day."""
     return reserve_grid(spark, data_dir)
 
 
 def reserve_forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As-of daily reserve: the latest known value at or before each calendar day."""
     return series.forward_fill(reserve_grid(spark, data_dir), ["grid_id"], "day", "reserve_mw")
 
 
 def reserve_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily and weekly differences of each area's reserve."""
     return series.differences(reserve_grid(spark, data_dir), ["grid_id"], "day", "reserve_mw")
 
 
 def reserve_series_extent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days with a value, first and last day and missing days per area."""
     return series.series_extent(reserve_series(spark, data_dir), ["grid_id"], "day")
 
 
 def reserve_monthly_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar-month mean reserve per area, labelled by the month's last day."""
     return series.monthly_mean(reserve_series(spark, data_dir), ["grid_id"], "day", "reserve_mw")
 
 
 def reserve_weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean reserve per area and weekday (Monday 0)."""
     return series.weekday_profile(reserve_series(spark, data_dir), ["grid_id"], "day", "reserve_mw")
 
 
 def reserve_minmax_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each area's daily reserve min-max scaled to its own range, with the bounds."""
     res = reserve_series(spark, data_dir)
     w = Window.partitionBy("grid_id")
     out = res.withColumn("y_min", F.min("reserve_mw").over(w)).withColumn(
@@ -133,6 +142,7 @@ def reserve_minmax_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def temperature_reserve_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of daily area temperature and reserve per area."""
     temps = area_temperature(spark, data_dir).withColumnRenamed("obs_date", "day")
     pairs = temps.join(reserve_series(spark, data_dir), ["grid_id", "day"])
     return pairs.groupBy("grid_id").agg(F.count(F.lit(1)).alias("shared_days"),
@@ -157,15 +167,18 @@ def top_correlated_stations(spark: SparkSession, data_dir: str, k: int = 10) ->
 
 
 def temperature_regression_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares line of scaled reserve on scaled temperature per area."""
     return models.regression_fit(area_temperature(spark, data_dir), reserve_series(spark, data_dir))
 
 
 def temperature_regression_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reserve predicted from the latest temperature forecast through the fitted line."""
     fit = temperature_regression_fit(spark, data_dir)
     return models.regression_forecast(fit, forecast_means(spark, data_dir))
 
 
 def regression_holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold-out RMSE of the temperature regression on the last eight shared days."""
     pred = models.regression_holdout(area_temperature(spark, data_dir),
                                      reserve_series(spark, data_dir))
     err = F.col("actual") - F.col("predicted")
@@ -175,32 +188,40 @@ def regression_holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reserve_acf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Autocorrelation of each area's daily reserve change at lags 1-40 with Bartlett
+    bands."""
     return stats.acf(reserve_change(spark, data_dir), ["grid_id"], "t", "diff_1")
 
 
 def reserve_pacf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Partial autocorrelation (adjusted Yule-Walker) of the daily change at lags 1-40."""
     return stats.pacf(reserve_change(spark, data_dir), ["grid_id"], "t", "diff_1")
 
 
 def reserve_adf_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Augmented Dickey-Fuller test of the daily change per area, lag by AIC."""
     return stats.adf_test(reserve_change(spark, data_dir), ["grid_id"], "t", "diff_1")
 
 
 def reserve_change_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moments, Jarque-Bera and Ljung-Box statistics of the daily change per area."""
     return stats.change_diagnostics(reserve_change(spark, data_dir), ["grid_id"], "t", "diff_1")
 
 
 def reserve_sarima_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seasonal ARIMA (4,1,2)x(0,1,1,7) per area: coefficients, variance and AIC."""
     filled = models.filled_reserve(reserve_series(spark, data_dir))
     return sarima.fit_by_key(filled, ["grid_id"], "day", "reserve_mw")
 
 
 def reserve_sarima_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seasonal ARIMA forecast per area: eight days after the series end, first dropped."""
     filled = models.filled_reserve(reserve_series(spark, data_dir))
     return sarima.forecast_by_key(filled, ["grid_id"], "day", "reserve_mw", steps=8, skip=1)
 
 
 def reserve_sarima_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-step fitted values and fitted-minus-actual residuals after ten days."""
     filled = models.filled_reserve(reserve_series(spark, data_dir))
     return sarima.fitted_by_key(filled, ["grid_id"], "day", "reserve_mw", warmup=10)
 
@@ -216,5 +237,6 @@ def reserve_hybrid_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reserve_holdout_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight-day hold-out RMSE of the seasonal forecast and of the blend per area."""
     return models.holdout_backtest(area_temperature(spark, data_dir),
                                    reserve_series(spark, data_dir))

@@ -16,6 +16,7 @@ from loomkit.streaming import jobs, trader
 
 
 def stream_meter_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly energy balance kept up to date by a stream, late readings included."""
     base = output_dir(spark, "stream_meter_balance")
     q = jobs.start_meter_balance(spark, table_path(data_dir, "meter_readings"),
                                  f"{base}/table", f"{base}/checkpoint")
@@ -24,6 +25,7 @@ def stream_meter_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_bar_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean bars appended by a stream, each (symbol, seq) once at first arrival."""
     base = output_dir(spark, "stream_bar_ingest")
     q = jobs.start_bar_ingest(spark, table_path(data_dir, "price_bars"),
                               f"{base}/table", f"{base}/checkpoint")
@@ -32,6 +34,7 @@ def stream_bar_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reserve_series_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reserve extracts merged one at a time into a kept daily table, newest winning."""
     base = output_dir(spark, "reserve_series_upsert")
     return upsert.merge_extracts(spark, read_table(spark, data_dir, "reserve_readings"), base)
 

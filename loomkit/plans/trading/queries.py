@@ -27,10 +27,12 @@ def ingest_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scaled_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All four prices of every bar scaled by the symbol's training open bounds."""
     return bx.scale_by_open_bounds(_bars(spark, data_dir)).drop("dataset")
 
 
 def window_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten-bar training windows, scaled per column, labelled with the next scaled open."""
     scaled = bx.per_column_scaled_training(_bars(spark, data_dir))
     return windows.sliding_samples(scaled, ["symbol"], "seq", bx.PRICES, "open",
                                    length=bx.WINDOW)
@@ -87,19 +89,23 @@ def return_thresholds_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sma_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten-bar simple moving average of close."""
     return windows.moving_average(_bars(spark, data_dir), ["symbol"], "seq", "close", 10) \
         .select("symbol", "seq", "sma_10")
 
 
 def rsi_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fourteen-bar Wilder RSI of close."""
     return windows.rsi(_bars(spark, data_dir), ["symbol"], "seq", "close", 14)
 
 
 def macd_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """MACD (12, 26) minus its 9-bar signal."""
     return windows.macd(_bars(spark, data_dir), ["symbol"], "seq", "close", 12, 26, 9)
 
 
 def stochastic_oscillator(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Slow stochastic %K and %D (9-bar range, two 3-bar means)."""
     return windows.stochastic(_bars(spark, data_dir), ["symbol"], "seq", 9, 3) \
         .select("symbol", "seq", "slow_k", "slow_d")
 
