@@ -82,11 +82,17 @@ def test_quarantine_keeps_rejected_orders(spark):
     spark.createDataFrame(pdf, "order_id long, user_id long, eval_set string, order_number int, "
                           "order_dow int, order_hour_of_day int, days_since_prior_order double") \
         .write.parquet(os.path.join(d, "basket_orders.parquet"))
-    clean = q.ingest_basket_orders(spark, d)
-    assert [(r["order_id"], r["eval_set"]) for r in clean.collect()] == [(1, "prior")]
-    out = spark.conf.get("loomkit.output.dir")
-    runs = sorted(os.listdir(os.path.join(out, "basket_orders")))
-    bad = read_quarantine(spark, os.path.join(out, "basket_orders", runs[-1]))
+    previous = spark.conf.get("loomkit.output.dir")
+    out = tempfile.mkdtemp(prefix="loomkit-test-quarantine-")
+    spark.conf.set("loomkit.output.dir", out)
+    try:
+        clean = q.ingest_basket_orders(spark, d)
+        assert [(r["order_id"], r["eval_set"]) for r in clean.collect()] == [(1, "prior")]
+    finally:
+        spark.conf.set("loomkit.output.dir", previous)
+    runs = os.listdir(os.path.join(out, "basket_orders"))
+    assert len(runs) == 1
+    bad = read_quarantine(spark, os.path.join(out, "basket_orders", runs[0]))
     reasons = sorted((r["order_id"], r["reason"]) for r in bad.collect())
     assert reasons == [(2, "unknown_eval_set"), (3, "conflicting_order_rows"),
                        (3, "conflicting_order_rows")]
