@@ -77,3 +77,28 @@ def test_predictions_cover_testing_bars(spark, sf_tiny):
     assert preds.select("symbol", "seq").exceptAll(testing).count() == 0
     assert testing.exceptAll(preds.select("symbol", "seq")).count() == 0
     assert preds.where(F.isnan("prediction") | F.col("prediction").isNull()).count() == 0
+
+
+def test_one_key_does_not_depend_on_others(spark, sf_small):
+    import os
+    import tempfile
+
+    import duckdb
+
+    from loomkit.plans.bidding import queries as dq
+    # Copy of the tables with one symbol and one household only.
+    d = tempfile.mkdtemp(prefix="loomkit-test-onekey-")
+    con = duckdb.connect()
+    sym = con.execute(f"SELECT min(symbol) FROM '{sf_small}/price_bars.parquet'").fetchone()[0]
+    hh = con.execute(f"SELECT min(household_id) FROM '{sf_small}/meter_readings.parquet'").fetchone()[0]
+    con.execute(f"COPY (SELECT * FROM '{sf_small}/price_bars.parquet' WHERE symbol = '{sym}') "
+                f"TO '{os.path.join(d, 'price_bars.parquet')}' (FORMAT parquet)")
+    con.execute(f"COPY (SELECT * FROM '{sf_small}/meter_readings.parquet' WHERE household_id = {hh}) "
+                f"TO '{os.path.join(d, 'meter_readings.parquet')}' (FORMAT parquet)")
+    for job, key, val in ((tq.rsi_close, "symbol", sym), (tq.macd_histogram, "symbol", sym),
+                          (tq.momentum_trade_actions, "symbol", sym),
+                          (tq.stochastic_oscillator, "symbol", sym),
+                          (dq.next_day_load_profile, "household_id", hh)):
+        alone = sorted(map(tuple, job(spark, d).collect()))
+        full = sorted(map(tuple, job(spark, sf_small).where(F.col(key) == val).collect()))
+        assert alone == full, job.__name__
