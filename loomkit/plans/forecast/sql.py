@@ -283,3 +283,8 @@ SELECT grid_id, n, m AS mean, skew, kurtosis,
          AS lb_pvalue
 FROM st
 """
+
+RESERVE_SERIES_UPSERT_SQL = RESERVE_CTE.replace(
+    "reserve AS (\n  SELECT grid_id, day, reserve_mw FROM (",
+    "reserve AS (\n  SELECT grid_id, day, reserve_mw, loaded_at FROM (").join(
+    ["WITH ", " SELECT * FROM reserve"])

@@ -76,6 +76,9 @@ def test_reserve_upsert_resumes_and_is_idempotent(spark, sf_small):
                            .distinct().collect())[0].isoformat()
     again = upsert.merge_again(spark, readings, table, first_extract)
     assert rows_of(again) == rows_of(final)
+    from loomkit.plans.forecast import sql
+    from tests.conftest import assert_same
+    assert_same(final, sf_small, sql.RESERVE_SERIES_UPSERT_SQL)
 
 
 def test_trade_actions_stream_equals_batch(spark, sf_small):
