@@ -3,6 +3,8 @@
 The first pass hashes every text and keeps the filter bits that at least two
 rows set.  The second pass looks each row up: rows whose hash surely occurs
 once pass straight through, and only the others are shuffled and grouped.
+The groups are kept as a table of their own, so that the join which brings them
+back to their rows can split a text that a large part of all rows share.
 Built-in functions only."""
 
 from __future__ import annotations
@@ -30,8 +32,8 @@ def tag_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     rows = saved(docs.select(F.col(id_col).alias("doc_id"),
                              text_digest(F.col(text_col)).alias("text_sha256")))
     suspects, singles = _divide(rows, F.col("text_sha256"))
-    groups = suspects.groupBy("text_sha256").agg(F.max("doc_id").alias("keep_id"),
-                                                 F.count("*").alias("group_size"))
+    groups = saved(suspects.groupBy("text_sha256").agg(F.max("doc_id").alias("keep_id"),
+                                                       F.count("*").alias("group_size")))
     grouped = suspects.join(groups, "text_sha256")
     alone = singles.withColumns({"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("long")})
     return (grouped.unionByName(alone)
@@ -45,7 +47,7 @@ def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     digest, rank = fresh(docs, "text_digest"), fresh(docs, "best_id")
     suspects, singles = _divide(docs.withColumn(digest, text_digest(F.col(text_col))),
                                 F.col(digest))
-    best = suspects.groupBy(digest).agg(F.max(id_col).alias(rank))
+    best = saved(suspects.groupBy(digest).agg(F.max(f"`{id_col}`").alias(rank)))
     winners = (suspects.join(best, digest)
                .where(F.col(f"`{id_col}`").eqNullSafe(F.col(rank)))
                .dropDuplicates([digest]))
