@@ -12,30 +12,36 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     """For each id in ``links`` (``a``, ``b``; direction is ignored) the
     smallest id it can reach: columns ``id`` and ``root``.
 
-    Each round hooks every id's root to the smallest root among its
-    neighbours, then halves the paths by following roots once more, so the
-    number of rounds grows with the logarithm of the longest chain.  Links and
-    roots stay in Spark tables; only the count of changed roots is collected."""
-    both = saved(links.select("a", "b").union(links.select("b", "a"))
-                 .where("a != b").distinct())
-    roots = both.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("low")).select(
-        "id", F.least("id", "low").alias("root"))
-    while True:
-        roots = saved(_followed(roots))
-        near = (both.join(roots.select(F.col("id").alias("b"), F.col("root").alias("near")), "b")
-                .groupBy(F.col("a").alias("id")).agg(F.min("near").alias("near")))
-        seen = roots.join(near, "id")
-        # A root learns the smallest neighbouring root of any id below it.
-        hooks = (seen.where("near < root").groupBy(F.col("root").alias("id"))
-                 .agg(F.min("near").alias("hook")))
-        hooks = saved(hooks)
-        if hooks.isEmpty():
-            return roots
-        roots = (seen.join(hooks, "id", "left")
-                 .select("id", F.least("root", "near", "hook").alias("root")))
-
-
-def _followed(roots: DataFrame) -> DataFrame:
-    above = roots.select(F.col("id").alias("root"), F.col("root").alias("above"))
-    return roots.join(above, "root", "left").select(
-        "id", F.least("root", F.coalesce("above", "root")).alias("root"))
+    Each round hooks every id to its smallest neighbour and follows the hooks to
+    their end, then replaces the links' ends by those roots and drops links that
+    have become loops.  At most half of the ids are left for the next round.
+    Links and roots stay in Spark tables; only whether any are left is asked."""
+    links = saved(_proper(links.select("a", "b")))
+    rounds: list[DataFrame] = []
+    while not links.isEmpty():
+        both = links.union(links.select("b", "a"))
+        roots = saved(both.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("low")).select(
+            "id", F.least("id", "low").alias("root")))
+        while True:
+            above = roots.select(F.col("id").alias("root"), F.col("root").alias("above"))
+            stepped = saved(roots.join(above, "root").select(
+                "id", F.col("above").alias("root"), (F.col("above") < F.col("root")).alias("moved")))
+            roots = stepped.drop("moved")
+            if stepped.where("moved").isEmpty():
+                break
+        rounds.append(roots)
+        ends = [roots.select(F.col("id").alias(x), F.col("root").alias(f"{x}_root")) for x in "ab"]
+        links = saved(_proper(links.join(ends[0], "a").join(ends[1], "b").select(
+            F.col("a_root").alias("a"), F.col("b_root").alias("b"))))
+    if not rounds:
+        return links.select(F.col("a").alias("id"), F.col("b").alias("root"))
+    found = rounds.pop()
+    for roots in reversed(rounds):
+        later = found.select(F.col("id").alias("root"), F.col("root").alias("last"))
+        found = saved(roots.join(later, "root", "left").select("id", F.coalesce("last", "root").alias("root")))
+    return found
+
+
+def _proper(links: DataFrame) -> DataFrame:
+    """Each link once, larger id first, without loops."""
+    return links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()

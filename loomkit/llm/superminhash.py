@@ -14,7 +14,7 @@ from loomkit.llm.hashing import mix
 
 #: Elements whose visiting orders are held in memory at once.
 ELEMENTS = 65_536
-_STEP = np.uint64(0x9E3779B97F4A7C15)
+_STEP = 0x9E3779B97F4A7C15
 
 
 def signatures(sets: list[np.ndarray], slots: int) -> np.ndarray:
@@ -47,7 +47,7 @@ def _offer(group: list[tuple[int, np.ndarray]], out: np.ndarray) -> None:
     order = np.tile(np.arange(slots, dtype=np.uint8), (len(items), 1))
     rows = np.arange(len(items))
     for visit in range(slots):
-        draw = mix(items + np.uint64(visit + 1) * _STEP)
+        draw = mix(items + np.uint64((visit + 1) * _STEP % 2**64))
         pick = visit + ((draw & np.uint64(0xFFFF)) * np.uint64(slots - visit)
                         >> np.uint64(16)).astype(np.int64)
         slot = order[rows, pick]
