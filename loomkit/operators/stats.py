@@ -110,7 +110,7 @@ ADF_TAU_MAX = 2.74
 ADF_TAU_MIN = -18.83
 ADF_TAU_STAR = -1.61
 ADF_SMALL_P = (2.1659, 1.4412, 0.038269)
-ADF_LARGE_P = (1.7339, 0.093202, -0.012745, -0.00010368)
+ADF_LARGE_P = (1.7339, 0.93202, -0.12745, -0.010368)
 
 
 def _norm_cdf(z: float) -> float:

@@ -62,7 +62,8 @@ def tag_bid_results(results: DataFrame) -> DataFrame:
     rows = results.distinct().select(
         "household_id", "bid_time", "action", "target_price", "target_volume",
         F.when(F.col("trade_price") == NO_PRICE, None).otherwise(F.col("trade_price"))
-        .alias("trade_price"), "trade_volume", mapping[status].alias("fill_state"), "status")
+        .alias("trade_price"), "trade_volume", mapping[status].alias("fill_state"),
+        F.col("status").alias("status_text"))
     return tag(rows, F.when(F.col("fill_state").isNull(), F.lit("unknown_status")))
 
 

@@ -81,10 +81,10 @@ def station_quality(readings: DataFrame, stations: DataFrame) -> DataFrame:
 
 def tag_reserve(readings: DataFrame) -> DataFrame:
     """Reserve rows with ``day`` and ``reserve_mw``; unparseable dates are
-    quarantined, null values dropped."""
+    quarantined, whatever their value; other rows with a null value are dropped."""
     day = parse_any_date("day_text")
     mw = F.when(F.col("unit") == TEN_MW_UNIT, F.col("reserve") * 10.0).otherwise(F.col("reserve"))
-    rows = readings.where(F.col("reserve").isNotNull()).select(
+    rows = readings.where(F.col("reserve").isNotNull() | day.isNull()).select(
         "grid_id", day.alias("day"), mw.alias("reserve_mw"), "loaded_at", "day_text")
     return tag(rows, F.when(F.col("day").isNull(), F.lit("unparseable_day")))
 
@@ -118,13 +118,14 @@ LOCATION_PATH = "cwbdata.resources.resource.data.agrWeatherForecasts.weatherFore
 
 def tag_forecasts(docs: DataFrame) -> DataFrame:
     """Parse forecast documents once with the declared nested schema;
-    documents that are not valid JSON (the parser's corrupt-record column is
-    set) are quarantined."""
-    schema = T.StructType([*FORECAST_SCHEMA.fields, T.StructField("_corrupt", T.StringType())])
-    parsed = docs.select("grid_id", "issued_at", "body", F.from_json(
-        "body", schema, {"columnNameOfCorruptRecord": "_corrupt"}).alias("doc"))
-    bad = F.col("doc").isNull() | F.col("doc._corrupt").isNotNull()
-    return tag(parsed, F.when(bad, F.lit("malformed_json")))
+    bodies that are not exactly one JSON document are quarantined.  Each body is
+    read as the only element of a list, so text after the document is an error."""
+    listed = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), T.ArrayType(FORECAST_SCHEMA),
+                         {"mode": "PERMISSIVE"})
+    parsed = docs.select("grid_id", "issued_at", "body", listed.alias("listed"))
+    doc = F.when(F.size("listed") == 1, F.col("listed")[0])
+    parsed = parsed.withColumn("doc", doc).drop("listed")
+    return tag(parsed, F.when(F.col("doc").isNull(), F.lit("malformed_json")))
 
 
 def flatten_forecasts(docs: DataFrame) -> DataFrame:

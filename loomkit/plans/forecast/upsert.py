@@ -1,14 +1,17 @@
 """Per-extract merge of reserve readings into a kept daily table.
 
-Extracts (rows grouped by the date they were loaded) are merged one at a
-time in load order.  Each merge writes a new version of the table and then a
-commit row naming the extract; a restart resumes after the last committed
-extract, and merging an extract again changes nothing because a key is only
+Extracts (rows grouped by the date they were loaded) are merged one at a time in
+load order.  Each merge reads its own extract only, writes the next numbered
+version of the table and then a commit row that names both.  A restart goes on
+from the highest version with the extracts not merged yet, older ones that came
+late included.  Merging an extract again changes nothing, because a key is only
 replaced by a strictly newer row."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
@@ -16,11 +19,14 @@ from loomkit.plans.forecast import prep
 from loomkit.sources.sinks import CLEAN
 
 KEPT_COLUMNS = ["grid_id", "day", "reserve_mw", "loaded_at"]
+KEPT = "grid_id long, day date, reserve_mw double, loaded_at timestamp_ntz"
+COMMIT = "version int, extract string, folder string"
 
 
-def extract_rows(readings: DataFrame) -> DataFrame:
-    tagged = prep.tag_reserve(readings).where(F.col("status") == CLEAN)
-    return prep.latest_per_day(tagged).withColumn("extract", F.to_date("loaded_at"))
+def extract_rows(readings: DataFrame, extract: str) -> DataFrame:
+    """The latest value per area and day within one extract."""
+    own = readings.where(F.to_date("loaded_at") == F.lit(extract).cast("date"))
+    return prep.latest_per_day(prep.tag_reserve(own).where(F.col("status") == CLEAN)).select(*KEPT_COLUMNS)
 
 
 def merge(kept: DataFrame | None, incoming: DataFrame) -> DataFrame:
@@ -35,56 +41,42 @@ def merge(kept: DataFrame | None, incoming: DataFrame) -> DataFrame:
                            for c in KEPT_COLUMNS])
 
 
-def _committed(spark: SparkSession, table_dir: str) -> list[str]:
-    """Names of committed extracts, from the commit log table (a few rows)."""
+def _commits(spark: SparkSession, table_dir: str) -> list[Row]:
+    """The commit log (a row per merged extract) by version."""
     try:
-        log = spark.read.parquet(f"{table_dir}/_commits")
+        log = spark.read.schema(COMMIT).parquet(f"{table_dir}/_commits")
     except AnalysisException:
         return []
-    return sorted(r["extract"] for r in log.select("extract").distinct().collect())
-
-
-def _commit(spark: SparkSession, table_dir: str, name: str) -> None:
-    spark.createDataFrame([(name,)], "extract string").write.mode("append").parquet(
-        f"{table_dir}/_commits")
+    return sorted(log.collect(), key=lambda r: r["version"])
 
 
 def merge_extracts(spark: SparkSession, readings: DataFrame, table_dir: str,
                    stop_after: int | None = None) -> DataFrame:
-    """Merge every not-yet-committed extract in load order; returns the
-    current kept table.  ``stop_after`` merges at most that many extracts
-    (to exercise stop and restart).
+    """Merge every extract not merged yet in load order; returns the current kept
+    table.  ``stop_after`` merges at most that many extracts.
 
     The loop runs over extracts (a short list of load dates), never over
     rows; each merge is one distributed join.  Commit markers are rows of a small
     Parquet log beside the versions, so any Spark file system works."""
-    rows = extract_rows(readings)
-    extracts = [r["extract"].isoformat() for r in
-                rows.select("extract").distinct().orderBy("extract").collect()]
-    done = _committed(spark, table_dir)
-    current = f"{table_dir}/v-{done[-1]}" if done else None
-    merged = 0
-    for ex in extracts:
-        if ex in done:
-            continue
-        if stop_after is not None and merged >= stop_after:
-            break
-        kept = spark.read.parquet(current) if current else None
-        incoming = rows.where(F.col("extract") == F.lit(ex).cast("date")).select(*KEPT_COLUMNS)
-        target = f"{table_dir}/v-{ex}"
-        merge(kept, incoming).write.mode("overwrite").parquet(target)
-        _commit(spark, table_dir, ex)
-        current, merged = target, merged + 1
-    if current is None:
-        return spark.createDataFrame(
-            [], "grid_id long, day date, reserve_mw double, loaded_at timestamp_ntz")
-    return spark.read.parquet(current).select(*KEPT_COLUMNS)
+    extracts = [r["extract"].isoformat() for r in readings.select(
+        F.to_date("loaded_at").alias("extract")).distinct().orderBy("extract").collect()]
+    done = _commits(spark, table_dir)
+    merged = {r["extract"] for r in done}
+    version, folder = (done[-1]["version"], done[-1]["folder"]) if done else (0, None)
+    for extract in [e for e in extracts if e not in merged][:stop_after]:
+        kept = _version(spark, table_dir, folder) if folder else None
+        version, folder = version + 1, f"v-{version + 1}-{uuid.uuid4().hex[:8]}"
+        merge(kept, extract_rows(readings, extract)).write.parquet(f"{table_dir}/{folder}")
+        spark.createDataFrame([(version, extract, folder)], COMMIT).write.mode("append").parquet(
+            f"{table_dir}/_commits")
+    return _version(spark, table_dir, folder) if folder else spark.createDataFrame([], KEPT)
+
+
+def _version(spark: SparkSession, table_dir: str, folder: str) -> DataFrame:
+    return spark.read.schema(KEPT).parquet(f"{table_dir}/{folder}")
 
 
 def merge_again(spark: SparkSession, readings: DataFrame, table_dir: str, extract: str) -> DataFrame:
-    """Merge one extract again into the current table (idempotence check)."""
-    done = _committed(spark, table_dir)
-    kept = spark.read.parquet(f"{table_dir}/v-{done[-1]}")
-    incoming = extract_rows(readings).where(
-        F.col("extract") == F.lit(extract).cast("date")).select(*KEPT_COLUMNS)
-    return merge(kept, incoming)
+    """The current table with one of its extracts merged a second time."""
+    kept = _version(spark, table_dir, _commits(spark, table_dir)[-1]["folder"])
+    return merge(kept, extract_rows(readings, extract))

@@ -14,8 +14,7 @@ def stored(spark: SparkSession, df: DataFrame, name: str,
     """Write ``df`` as Parquet under the job's output folder and read it back."""
     path = output_dir(spark, name)
     write_checked(df, path, partition_by=partition_by)
-    back = spark.read.parquet(path)
-    return back.select(*df.columns)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def stored_clean(spark: SparkSession, tagged: DataFrame, name: str,

@@ -41,15 +41,17 @@ def build_session(master: str = "local[8]", app: str = "loomkit",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    On a cluster the setting names a folder every executor can reach.  Only
-    when it is unset (local runs and tests) a fresh private folder is made and
-    registered, so ``DataFrame.checkpoint()`` works everywhere."""
+    On a cluster the setting names a folder every executor can reach, and a
+    session without it is an error.  Only a local session gets a fresh private
+    folder, so ``DataFrame.checkpoint()`` works in tests too."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if not conf:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
         conf = tempfile.mkdtemp(prefix="loomkit-ckpt-")
         spark.conf.set("spark.checkpoint.dir", conf)
     sc.setCheckpointDir(conf)

@@ -25,7 +25,7 @@ def write_with_quarantine(spark: SparkSession, tagged: DataFrame, path: str,
     """Write rows tagged with ``status``/``reason`` in one pass and return the
     clean rows, read back with exactly ``columns``."""
     write_checked(tagged, path, partition_by=["status"])
-    back = spark.read.parquet(path)
+    back = spark.read.schema(tagged.schema).parquet(path)  # an empty table has no files to tell it
     return back.where(F.col("status") == CLEAN).select(*columns)
 
 

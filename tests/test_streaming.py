@@ -4,6 +4,7 @@ import os
 import tempfile
 
 import duckdb
+from pyspark.sql import functions as F
 
 from loomkit.plans.bidding import queries as bidding
 from loomkit.plans.forecast import queries as forecast
@@ -72,8 +73,7 @@ def test_reserve_upsert_resumes_and_is_idempotent(spark, sf_small):
     final = upsert.merge_extracts(spark, readings, table)
     want = rows_of(forecast.ingest_reserve_series(spark, sf_small))
     assert rows_of(final.drop("loaded_at")) == want
-    first_extract = sorted(r["e"] for r in readings.selectExpr("to_date(loaded_at) AS e")
-                           .distinct().collect())[0].isoformat()
+    first_extract = readings.selectExpr("CAST(min(to_date(loaded_at)) AS string)").first()[0]
     again = upsert.merge_again(spark, readings, table, first_extract)
     assert rows_of(again) == rows_of(final)
     from loomkit.plans.forecast import sql
@@ -102,3 +102,20 @@ def test_trade_actions_stream_equals_batch(spark, sf_small):
     got = rows_of(spark.read.parquet(sink))
     assert got == want
     assert sum(want.values()) > 0
+
+
+def test_reserve_upsert_keeps_each_extract_and_late_older_ones(spark):
+    rows = spark.createDataFrame(
+        [(1, "2020-01-01", 1.0, "MW", "2022-01-05 00:00:00"), (1, "2020-01-02", 2.0, "MW", "2022-01-05 00:00:00"),
+         (1, "2020-01-02", 3.0, "MW", "2022-02-05 00:00:00"), (1, "2020-01-03", 9.0, "MW", "2021-12-05 00:00:00")],
+        "grid_id long, day_text string, reserve double, unit string, loaded_at string").withColumn(
+        "loaded_at", F.col("loaded_at").cast("timestamp_ntz"))
+    table = tempfile.mkdtemp(prefix="loomkit-test-upsert-")
+    values = lambda df: {r["day"].isoformat(): r["reserve_mw"] for r in df.collect()}
+    on_time = rows.where("loaded_at > '2022-01-01'")
+    assert values(upsert.merge_extracts(spark, on_time, table, stop_after=1)) == {
+        "2020-01-01": 1.0, "2020-01-02": 2.0}
+    assert values(upsert.merge_extracts(spark, on_time, table)) == {"2020-01-01": 1.0, "2020-01-02": 3.0}
+    for _ in range(2):  # the older extract arrives late and stays after another restart
+        assert values(upsert.merge_extracts(spark, rows, table)) == {
+            "2020-01-01": 1.0, "2020-01-02": 3.0, "2020-01-03": 9.0}
