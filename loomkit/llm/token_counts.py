@@ -7,6 +7,7 @@ count is read off its last node."""
 
 from __future__ import annotations
 
+import gc
 import math
 import os
 from collections.abc import Iterator
@@ -20,7 +21,7 @@ from loomkit.session import ship_package
 #: Mark of a word's start in the vocabulary.
 START = "▁"
 #: Trie nodes and words kept per worker before they are built anew.
-MOST_NODES, MOST_WORDS = 250_000, 300_000
+MOST_NODES, MOST_WORDS = 600_000, 300_000
 
 
 def piece_scores(model_file: str) -> dict[str, float]:
@@ -101,13 +102,17 @@ def count_tokens(docs: DataFrame, model_file: str, id_col: str = "doc_id",
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counter = TrieCounter(shared.value)
-        for frame in frames:
-            words, tokens = [], []
-            for text in frame["text"]:
-                found = text.split()
-                words.append(len(found))
-                tokens.append(sum(map(counter.count, found)))
-            yield pd.DataFrame({"doc_id": frame["doc_id"].array, "n_words": words, "n_tokens": tokens})
+        gc.disable()  # the trie has no cycles, and searching it for some takes half of the time
+        try:
+            for frame in frames:
+                words, tokens = [], []
+                for text in frame["text"]:
+                    found = text.split()
+                    words.append(len(found))
+                    tokens.append(sum(map(counter.count, found)))
+                yield pd.DataFrame({"doc_id": frame["doc_id"].array, "n_words": words, "n_tokens": tokens})
+        finally:
+            gc.enable()
 
     texts = docs.select(F.col(id_col).alias("doc_id"),
                         F.coalesce(F.col(text_col), F.lit("")).alias("text"))

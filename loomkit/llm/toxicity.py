@@ -8,6 +8,7 @@ learns how far it can trust them."""
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -74,10 +75,10 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, decay: float = 1.0, steps: int =
     return w
 
 
-def fit_chain(texts: list[str], labels: dict[str, np.ndarray]) -> Chain:
-    """Fit one model per category in the order given; the last one decides."""
-    sets = [word_set(t) for t in texts]
-    categories, n = list(labels), len(texts)
+def fit_chain(sets: list[set[str]], labels: dict[str, np.ndarray]) -> Chain:
+    """Fit one model per category in the order given; the last one decides.
+    ``sets`` holds each document's words."""
+    categories, n = list(labels), len(sets)
     totals: dict[str, int] = {}
     for words in sets:
         for w in words:
@@ -150,10 +151,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     rows = texts.join(F.broadcast(some), F.col("doc_id") == F.col("labelled_id")).select(
         "labelled_id", words.alias("words"), "toxic").toPandas().sort_values("labelled_id", ignore_index=True)
     toxic = rows["toxic"].to_numpy() == 1
-    held = [set(t.split()) for t in rows["words"]]
+    held = [set(map(sys.intern, t.split())) for t in rows["words"]]  # documents share their words
     marks = {name: toxic & np.array([not w.isdisjoint(own) for w in held], bool)
              for name, own in CATEGORY_WORDS.items()}
-    shared = spark.sparkContext.broadcast(fit_chain(rows["words"].tolist(), marks | {"toxic": toxic}))
+    shared = spark.sparkContext.broadcast(fit_chain(held, marks | {"toxic": toxic}))
 
     def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         chain = shared.value
