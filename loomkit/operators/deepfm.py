@@ -5,9 +5,9 @@ Logit = first-order term (one weight per category value plus an affine
 function of the dense values) + pairwise term over the categorical
 embeddings, ``0.5 * sum_k((sum_f v_fk)^2 - sum_f v_fk^2)``, + a network on the
 flattened embeddings and dense values (two hidden layers with ReLU and
-dropout, then a linear output).  Category codes are mapped to a fixed number
-of rows per field (``buckets``), so weight tables are bounded whatever the
-catalogue size."""
+dropout, then a linear output).  Every category code known from training has
+its own row in its field's weight tables; row 0 stands for all others and
+stays zero."""
 
 from __future__ import annotations
 
@@ -23,6 +23,7 @@ def init_params(buckets: list[int], n_dense: int, hidden: tuple[int, int] = (64,
     for f, nb in enumerate(buckets):
         p[f"lin_{f}"] = np.zeros((nb, 1))
         p[f"emb_{f}"] = rng.normal(0, 0.01, size=(nb, k))
+        p[f"emb_{f}"][0] = 0.0
     p["lin_dense"] = np.zeros(n_dense)
     p["bias"] = np.zeros(1)
     d_in = len(buckets) * k + n_dense
@@ -34,6 +35,17 @@ def init_params(buckets: list[int], n_dense: int, hidden: tuple[int, int] = (64,
     return p
 
 
+def table_rows(codes: np.ndarray, known: list[np.ndarray]) -> np.ndarray:
+    """Weight-table rows of category codes (rows x fields): 1 upward in the
+    order of each field's sorted ``known`` codes, 0 for a code not among them."""
+    out = np.zeros(codes.shape, np.int64)
+    for f, own in enumerate(known):
+        if len(own):
+            at = np.minimum(np.searchsorted(own, codes[:, f]), len(own) - 1)
+            out[:, f] = np.where(own[at] == codes[:, f], at + 1, 0)
+    return out
+
+
 def _layers(p: dict) -> int:
     n = 0
     while f"W{n}" in p:

@@ -1,10 +1,10 @@
 """Training and scoring of the reorder classifier on Spark.
 
-Categorical codes are mapped to bounded rows per field in the JVM (the
-product code by a seeded hash, small code domains by value), dense values are
-standardised with training means and deviations (one aggregate), and the
-model is trained data-parallel (:mod:`loomkit.operators.training`).  Scoring
-is one ``mapInPandas`` pass with broadcast weights."""
+Every product, aisle and other category code has weights of its own.  The
+model learns from at most about ``max_rows`` labelled rows, which also bounds
+its weight tables; a code that the sample lacks counts as unknown.  Dense
+values are standardised with means and deviations over all training rows.
+Scoring is one ``mapInPandas`` pass with broadcast weights."""
 
 from __future__ import annotations
 
@@ -20,15 +20,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loomkit.operators import deepfm
-from loomkit.operators.training import assign_batches, fit_data_parallel, grad_rows
+from loomkit.operators.training import assign_batches, fit_data_parallel, grad_rows, training_sample
 from loomkit.plans.basket.features import CATEGORICAL, DENSE
 from loomkit.session import ship_package
 
-# Rows per categorical field: product ids are hashed into 2^16 rows; the
-# other fields hold small code domains (weekday, day part, modes, aisle,
-# department) and use their value directly.
-FIELD_BUCKETS = [65536, 8, 4, 8, 4, 256, 64]
-HASHED_FIELDS = {0}
+NO_CODE = -2**63  # stands for a missing category, which has its own weights
 POS_WEIGHT = 9.0
 
 
@@ -37,24 +33,16 @@ class ReorderModel:
     params: dict
     dense_mean: list
     dense_std: list
-    buckets: list = field(default_factory=lambda: list(FIELD_BUCKETS))
+    codes: list  # per categorical column, the sorted codes that have weights
     log: list = field(default_factory=list)
 
 
-def model_frame(rows: DataFrame, model: ReorderModel | None = None,
-                stats: tuple[list, list] | None = None) -> DataFrame:
-    """``idx`` (bucket rows) and standardised ``dense`` arrays per row."""
-    buckets = model.buckets if model else FIELD_BUCKETS
-    mean, std = (model.dense_mean, model.dense_std) if model else stats
-    idx = []
-    for f, (c, nb) in enumerate(zip(CATEGORICAL, buckets)):
-        code = F.col(c).cast("long")
-        e = F.pmod(F.xxhash64(F.lit(f), code), F.lit(nb)) if f in HASHED_FIELDS else \
-            F.pmod(F.coalesce(code, F.lit(0)), F.lit(nb))
-        idx.append(e.cast("long"))
+def model_frame(rows: DataFrame, mean: list, std: list) -> DataFrame:
+    """Category ``codes`` and standardised ``dense_z`` arrays per row."""
+    codes = [F.coalesce(F.col(c).cast("long"), F.lit(NO_CODE)) for c in CATEGORICAL]
     dense = [((F.coalesce(F.col(c).cast("double"), F.lit(0.0)) - F.lit(m)) / F.lit(s))
              for c, m, s in zip(DENSE, mean, std)]
-    return rows.withColumn("idx", F.array(*idx)).withColumn("dense_z", F.array(*dense))
+    return rows.withColumn("codes", F.array(*codes)).withColumn("dense_z", F.array(*dense))
 
 
 def dense_stats(rows: DataFrame) -> tuple[list, list, int]:
@@ -70,9 +58,9 @@ def dense_stats(rows: DataFrame) -> tuple[list, list, int]:
     return mean, [s if s > 0 else 1.0 for s in std], int(r["_n"])
 
 
-def _grad_fn(dropout: float, pos_weight: float):
+def _grad_fn(dropout: float, pos_weight: float, known: list):
     def grad(pdf: pd.DataFrame, p: dict, rng: np.random.Generator):
-        idx = np.stack(pdf["idx"].to_numpy()).astype(np.int64)
+        idx = deepfm.table_rows(np.stack(pdf["codes"].to_numpy()), known)
         dense = np.stack(pdf["dense_z"].to_numpy()).astype(float)
         y = pdf["label"].to_numpy(dtype=float)
         z, cache = deepfm.forward(p, idx, dense, dropout=dropout, rng=rng)
@@ -90,27 +78,29 @@ def _grad_fn(dropout: float, pos_weight: float):
 
 
 def fit(spark: SparkSession, train_rows: DataFrame, epochs: int = 2, batch_rows: int = 4096,
-        max_steps: int = 16, lr: float = 0.01, dropout: float = 0.2,
+        max_rows: int = 65_536, lr: float = 0.01, dropout: float = 0.2,
         pos_weight: float = POS_WEIGHT, seed: int = 42) -> ReorderModel:
-    """Train on labelled feature rows (the training set).  Batches are
-    seeded hash groups of (order, product); the data is persisted once for
-    all steps."""
-    base = train_rows.select("order_id", "product_id", *CATEGORICAL, *DENSE,
-                             F.col("label").cast("double")).persist(StorageLevel.MEMORY_AND_DISK)
-    mean, std, n = dense_stats(base)
-    stats = (mean, std)
-    frame = model_frame(base, stats=stats).select(
-        "order_id", "product_id", "idx", "dense_z", "label")
-    steps = max(1, min(max_steps, math.ceil(n / batch_rows)))
-    data = assign_batches(frame, steps, seed, ["order_id", "product_id"])
-    params = deepfm.init_params(FIELD_BUCKETS, len(DENSE), seed=seed)
+    """Train on labelled feature rows (the training set), on a sample of about
+    ``max_rows`` of them when there are more.  Batches of about ``batch_rows``
+    are seeded hash groups of (order, product)."""
+    keys = ["order_id", "product_id"]
+    mean, std, n = dense_stats(train_rows)
+    sample = training_sample(train_rows, n, max_rows, seed, keys)
+    frame = model_frame(sample, mean, std).select(*keys, "codes", "dense_z",
+                                                  F.col("label").cast("double").alias("label"))
+    steps = max(1, math.ceil(min(n, max_rows) / batch_rows))
+    data = assign_batches(frame, steps, seed, keys).persist(StorageLevel.MEMORY_AND_DISK)
     log: list = []
     try:
-        fit_data_parallel(spark, data, params, _grad_fn(dropout, pos_weight), epochs, steps,
+        sets = data.agg(*[F.sort_array(F.collect_set(F.col("codes")[f])).alias(f"c{f}")
+                          for f in range(len(CATEGORICAL))]).first()
+        known = [np.array(x, np.int64) for x in sets]
+        params = deepfm.init_params([len(x) + 1 for x in known], len(DENSE), seed=seed)
+        fit_data_parallel(spark, data, params, _grad_fn(dropout, pos_weight, known), epochs, steps,
                           lr=lr, seed=seed, log=log)
     finally:
-        base.unpersist()
-    return ReorderModel(params, stats[0], stats[1], log=log)
+        data.unpersist()
+    return ReorderModel(params, mean, std, known, log)
 
 
 SCORE_SCHEMA = T.StructType([T.StructField("order_id", T.LongType()),
@@ -122,15 +112,16 @@ SCORE_SCHEMA = T.StructType([T.StructField("order_id", T.LongType()),
 def score(spark: SparkSession, model: ReorderModel, rows: DataFrame) -> DataFrame:
     """Logit and probability for every candidate row (dropout off)."""
     ship_package(rows.sparkSession)
-    weights = spark.sparkContext.broadcast(model.params)
-    frame = model_frame(rows, model).select("order_id", "product_id", "idx", "dense_z")
+    weights = spark.sparkContext.broadcast((model.params, model.codes))
+    frame = model_frame(rows, model.dense_mean, model.dense_std).select(
+        "order_id", "product_id", "codes", "dense_z")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        p = weights.value
+        p, known = weights.value
         for pdf in batches:
             if len(pdf) == 0:
                 continue
-            idx = np.stack(pdf["idx"].to_numpy()).astype(np.int64)
+            idx = deepfm.table_rows(np.stack(pdf["codes"].to_numpy()), known)
             dense = np.stack(pdf["dense_z"].to_numpy()).astype(float)
             z, _ = deepfm.forward(p, idx, dense)
             yield pd.DataFrame({"order_id": pdf["order_id"], "product_id": pdf["product_id"],
@@ -140,46 +131,30 @@ def score(spark: SparkSession, model: ReorderModel, rows: DataFrame) -> DataFram
 
 
 def weights_frame(spark: SparkSession, model: ReorderModel) -> DataFrame:
-    """Weights as rows ``(param, row, values)`` for storage (Arrow transfer;
-    the size is fixed by the model's parameters)."""
-    names, rows, values = [], [], []
-    for name, arr in model.params.items():
-        a = np.asarray(arr, dtype=float)
-        if a.ndim == 2 and name.startswith(("lin_", "emb_")):
-            keep = np.nonzero(np.any(a != 0, axis=1))[0]
-            names += [name] * len(keep)
-            rows += keep.tolist()
-            values += [a[i].tolist() for i in keep]
-        else:
-            names.append(name)
-            rows.append(-1)
-            values.append(a.ravel().tolist())
-    for name, vals in (("dense_mean", model.dense_mean), ("dense_std", model.dense_std),
-                       ("buckets", model.buckets)):
-        names.append(f"__{name}")
-        rows.append(-1)
-        values.append(np.asarray(vals, dtype=float).tolist())
-    pdf = pd.DataFrame({"param": names, "row": [int(r) for r in rows], "values": values})
-    return spark.createDataFrame(pdf, "param string, row long, values array<double>")
+    """Weights as rows ``(param, code, values)`` for storage: one row per
+    category code in the tables of each field, one row (null code) for every
+    other parameter.  The size is bounded by the training sample."""
+    rows = [(name, None, np.asarray(values, float).ravel().tolist()) for name, values in (
+        ("dense_mean", model.dense_mean), ("dense_std", model.dense_std), *model.params.items())
+        if not name.startswith(("lin_", "emb_")) or name == "lin_dense"]
+    for f, codes in enumerate(model.codes):
+        for name in (f"lin_{f}", f"emb_{f}"):
+            rows += zip([name] * len(codes), codes.tolist(), model.params[name][1:].tolist())
+    return spark.createDataFrame(rows, "param string, code long, values array<double>")
 
 
 def load(spark: SparkSession, path: str, hidden: tuple[int, int] = (64, 64)) -> ReorderModel:
-    """Rebuild a model from weights stored by :func:`weights_frame` (the
-    table is bounded by the model's parameter count)."""
-    rows = spark.read.parquet(path).toPandas()
-    meta = {r.param[2:]: np.asarray(r.values, dtype=float)
-            for r in rows.itertuples(index=False) if r.param.startswith("__")}
-    buckets = [int(b) for b in meta["buckets"]]
-    params = deepfm.init_params(buckets, len(DENSE), hidden)
-    for name in params:
-        if name.startswith(("lin_", "emb_")):
-            params[name][...] = 0.0
-    for r in rows.itertuples(index=False):
-        if r.param.startswith("__"):
-            continue
-        vals = np.asarray(r.values, dtype=float)
-        if r.row >= 0:
-            params[r.param][r.row] = vals
+    """Rebuild a model from weights stored by :func:`weights_frame`."""
+    stored: dict[str, list] = {}
+    for name, code, values in spark.read.parquet(path).orderBy("param", "code").collect():
+        stored.setdefault(name, []).append((code, values))
+    known = [np.array([code for code, _ in stored.get(f"emb_{f}", [])], np.int64)
+             for f in range(len(CATEGORICAL))]
+    params = deepfm.init_params([len(x) + 1 for x in known], len(DENSE), hidden)
+    for name, own in params.items():
+        values = np.array([v for _, v in stored.get(name, [])], float)
+        if name.startswith(("lin_", "emb_")) and name != "lin_dense":
+            own[1:] = values.reshape(own[1:].shape)
         else:
-            params[r.param] = vals.reshape(params[r.param].shape)
-    return ReorderModel(params, meta["dense_mean"].tolist(), meta["dense_std"].tolist(), buckets)
+            own[...] = values.reshape(own.shape)
+    return ReorderModel(params, stored["dense_mean"][0][1], stored["dense_std"][0][1], known)

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from loomkit.operators import lstm
 from loomkit.operators.chunked import chunk_window, drop_halo, with_halo
-from loomkit.operators.training import assign_batches, fit_data_parallel, grad_rows
+from loomkit.operators.training import assign_batches, fit_data_parallel, grad_rows, training_sample
 from loomkit.plans.trading import bars as bx
 from loomkit.session import ship_package
 
@@ -48,14 +48,19 @@ def complete_samples(samples: DataFrame) -> DataFrame:
 
 
 def fit(spark: SparkSession, samples: DataFrame, epochs: int = EPOCHS, batch_rows: int = 4096,
-        max_steps: int = 8, hidden: int = 64, seed: int = 42) -> tuple[dict, list]:
+        max_rows: int = 32_768, hidden: int = 64, seed: int = 42) -> tuple[dict, list]:
+    """Train on the complete samples, on about ``max_rows`` of them when there
+    are more.  Returns the weights and the log of epochs."""
+    keys = ["symbol", "label_seq"]
+    complete = complete_samples(samples).select(*keys, "window", "label")
+    chosen = training_sample(complete, complete.count(), max_rows, seed, keys)
     # spread samples over every core once (windows often leave few partitions)
-    base = complete_samples(samples).select("symbol", "label_seq", "window", "label").repartition(
+    base = chosen.repartition(
         spark.sparkContext.defaultParallelism, "symbol", "label_seq").persist(
         StorageLevel.MEMORY_AND_DISK)
     n = base.count()
-    steps = max(1, min(max_steps, math.ceil(n / batch_rows)))
-    data = assign_batches(base, steps, seed, ["symbol", "label_seq"])
+    steps = max(1, math.ceil(n / batch_rows))
+    data = assign_batches(base, steps, seed, keys)
     params = lstm.init_params(4, hidden, 2, seed=seed)
     log: list = []
     try:

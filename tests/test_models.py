@@ -77,7 +77,7 @@ def test_reorder_model_learns_planted_signal(spark):
         "prior_dspo_mean": rng.random(n), "prior_dspo_var": rng.random(n),
         "user_dep_ratio": rng.random(n), "user_aisle_ratio": rng.random(n), "label": label})
     rows = spark.createDataFrame(pdf)
-    model = mdl.fit(spark, rows, epochs=3, batch_rows=500, max_steps=6, lr=0.02)
+    model = mdl.fit(spark, rows, epochs=3, batch_rows=500, lr=0.02)
     assert model.log[-1]["mean_loss"] < model.log[0]["mean_loss"]
     scored = mdl.score(spark, model, rows).join(rows.select("order_id", "product_id", "label"),
                                                 ["order_id", "product_id"])
@@ -137,7 +137,7 @@ def test_reorder_model_round_trip(spark, sf_tiny):
     from loomkit.plans.basket import model as mdl
     from loomkit.plans.basket import queries as bq
     train = bq.training_rows(spark, sf_tiny)
-    model = mdl.fit(spark, train, epochs=1, max_steps=2)
+    model = mdl.fit(spark, train, epochs=1)
     path = tempfile.mkdtemp(prefix="loomkit-test-weights-") + "/w"
     mdl.weights_frame(spark, model).write.parquet(path)
     back = mdl.load(spark, path)
@@ -154,3 +154,34 @@ def test_sequence_params_round_trip(spark):
     back = tm.params_from_frame(tm.params_frame(spark, params))
     assert set(back) == set(params)
     assert all(np.array_equal(back[k], params[k]) for k in params)
+
+
+def test_every_known_code_has_its_own_weights():
+    products = np.arange(1, 200_001) * 7
+    rows = deepfm.table_rows(products[:, None], [products])
+    assert len(np.unique(rows)) == len(products) and rows.min() == 1
+    assert deepfm.table_rows(np.array([[8], [0], [10**12]]), [products]).tolist() == [[0], [0], [0]]
+    assert deepfm.table_rows(np.array([[8]]), [np.array([], np.int64)]).tolist() == [[0]]
+
+
+def test_gradient_rows_do_not_grow_with_batches():
+    from loomkit.operators.training import grad_rows, partition_gradients
+
+    def grad(pdf, weights, rng):
+        total = np.array([pdf["x"].sum(), 1.0 * len(pdf)])
+        return grad_rows("w", total) + grad_rows("t", total[None, :], np.array([3])), len(pdf), 0.5
+
+    pdf = pd.DataFrame({"x": np.arange(60.0)})
+    one = partition_gradients(iter([pdf]), grad, {}, None)
+    many = partition_gradients((pdf[i:i + 5] for i in range(0, 60, 5)), grad, {}, None)
+    assert len(one) == len(many) == 3
+    assert [g.tolist() for g in one["g"][1:]] == [g.tolist() for g in many["g"][1:]] == [[1770.0, 60.0]] * 2
+    assert many["g"][0].tolist() == [60.0, 6.0]
+
+
+def test_training_sample_is_bounded_and_repeatable(spark):
+    from loomkit.operators.training import training_sample
+    rows = spark.range(20_000).withColumnRenamed("id", "k")
+    some = lambda: {r[0] for r in training_sample(rows, 20_000, 2_000, 1, ["k"]).collect()}
+    assert 1_700 < len(some()) < 2_300 and some() == some()
+    assert training_sample(rows, 20_000, 20_000, 1, ["k"]).count() == 20_000
