@@ -123,10 +123,10 @@ def basket_from_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_training_halves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training rows split at floor(n/2) in (order_id, product_id) order; each
-    half is its own Parquet folder."""
-    rows = training_rows(spark, data_dir).select("order_id", "product_id")
-    split = split_by_position(spark, rows, ["order_id", "product_id"])
-    return stored(spark, split, "training_halves", partition_by=["half"])
+    half is its own Parquet folder and holds all features."""
+    split = split_by_position(spark, training_rows(spark, data_dir), ["order_id", "product_id"])
+    return stored(spark, split, "training_halves", partition_by=["half"]).select(
+        "order_id", "product_id", "half", "position")
 
 
 def _trained(spark: SparkSession, data_dir: str):

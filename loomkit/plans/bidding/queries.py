@@ -56,8 +56,8 @@ def bid_outcome_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def next_day_bids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next-day hourly buy and sell bids per household from the last seven
-    days of readings and past traded prices, stored and written as one bid
-    CSV per household."""
+    days of readings and past traded prices, stored and written as bid
+    CSV files sorted by household."""
     readings = _t(spark, data_dir, "meter_readings")
     profile = en.load_profile(en.hourly_meter(readings), en.next_day_slots(readings))
     plan = en.bid_plan(profile, en.bid_results_clean(_t(spark, data_dir, "bid_results")))

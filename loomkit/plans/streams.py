@@ -42,12 +42,10 @@ def reserve_series_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_trade_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the sequence model on the training bars, then run the streaming
     trader over the bar table; returns the actions written by the stream."""
-    from loomkit.plans.trading import bars as bx
     from loomkit.plans.trading import model as mdl
     from loomkit.plans.trading import queries as trading
     params, _ = mdl.fit(spark, trading.window_samples(spark, data_dir))
-    context = trader.symbol_context(bx.distinct_bars(read_table(spark, data_dir, "price_bars")))
     base = output_dir(spark, "stream_trade_actions")
     bars = jobs.file_stream(spark, "price_bars", table_path(data_dir, "price_bars"), None)
-    trader.start(spark, bars, context, params, f"{base}/table", f"{base}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{base}/table")
+    trader.start(spark, bars, params, f"{base}/table", f"{base}/checkpoint").awaitTermination()
+    return spark.read.schema(trader.ACTION_SCHEMA).parquet(f"{base}/table")

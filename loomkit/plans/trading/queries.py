@@ -22,7 +22,8 @@ def _bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean bar table per symbol in series order; inconsistent bars are
     quarantined in the same pass."""
-    tagged = bx.tag_bars(read_table(spark, data_dir, "price_bars"))
+    tagged = bx.tag_bars(read_table(spark, data_dir, "price_bars")).repartitionByRange(
+        "symbol", "seq").sortWithinPartitions("status", "symbol", "seq")
     return stored_clean(spark, tagged, "price_bars", bx.BAR_COLUMNS)
 
 

@@ -63,12 +63,12 @@ def write_actions_csv(df: DataFrame, path: str, key_col: str = "symbol",
 
 
 def write_bids_csv(df: DataFrame, path: str, key_col: str = "household_id") -> None:
-    """Bid files with header ``time,action,target_price,target_volume``; one
-    folder per household."""
+    """Bid files with header ``household_id,time,action,target_price,target_volume``,
+    sorted by household and time; their number does not grow with the households."""
     (df.select(key_col, F.date_format("time", "yyyy-MM-dd HH:mm:ss").alias("time"),
                "action", "target_price", "target_volume")
-       .repartition(F.col(key_col)).sortWithinPartitions(key_col, "time", "action")
-       .write.mode("errorifexists").option("header", True).partitionBy(key_col).csv(path))
+       .orderBy(key_col, "time", "action")
+       .write.mode("errorifexists").option("header", True).csv(path))
 
 
 def write_baskets_csv(df: DataFrame, path: str) -> None:

@@ -1,12 +1,13 @@
 """Streaming trader: per-symbol window and position in checkpointed state.
 
 Bars arrive in any order.  Each symbol's state keeps the next expected seq,
-bars that arrived early (waiting for a gap to fill), the ten newest scaled
-bars, the recent scaled opens and the position.  A bar is acted on only once
-every lower seq of its symbol has arrived, so late bars never change the
-result; repeated deliveries are ignored.  The model's weights are broadcast
-(their size is fixed), the per-symbol context (training open bounds and the
-last training seq) is joined to the stream."""
+bars that arrived early (waiting for a gap to fill), the open bounds and count
+of its training bars, its ten newest bars and the position.  A bar is acted on
+only once every lower seq of its symbol has arrived, so late bars never change
+the result; repeated deliveries are ignored.  The first testing bar closes the
+training part: it brings the action of the last training bar and its own.
+Nothing about a symbol has to be known before its bars arrive.  The model's
+weights are broadcast (their size is fixed)."""
 
 from __future__ import annotations
 
@@ -16,11 +17,9 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from loomkit.functions import minmax_scale
 from loomkit.operators import lstm
 from loomkit.plans.trading import bars as bx
 from loomkit.session import ship_package
@@ -29,17 +28,8 @@ ACTION_SCHEMA = "symbol string, seq long, action int"
 STATE_SCHEMA = "state string"
 
 
-def symbol_context(bars: DataFrame) -> DataFrame:
-    """Per symbol: training open bounds, last training seq, and whether the
-    trader acts on it (more than ten training bars and a testing bar)."""
-    is_train = F.col("dataset") == bx.TRAINING
-    ctx = bars.groupBy("symbol").agg(
-        F.min(F.when(is_train, F.col("open"))).alias("o_min"),
-        F.max(F.when(is_train, F.col("open"))).alias("o_max"),
-        F.max(F.when(is_train, F.col("seq"))).alias("last_train_seq"),
-        F.count_if(is_train).alias("n_train"), F.count_if(~is_train).alias("n_test"))
-    return ctx.select("symbol", "o_min", "o_max", "last_train_seq",
-                      ((F.col("n_train") > bx.WINDOW) & (F.col("n_test") > 0)).alias("eligible"))
+#: Windows that go through the model at once.
+WINDOWS = 4096
 
 
 def _decide(change, pos: int) -> tuple[int, int]:
@@ -54,52 +44,64 @@ def _decide(change, pos: int) -> tuple[int, int]:
     return new - pos, new
 
 
+def _advance(st: dict) -> tuple[list[int], list[list]]:
+    """Take every bar that is next in line into the state; returns the seqs to
+    act on and the ten newest bars at each."""
+    seqs, windows = [], []
+    while str(st["next"]) in st["early"]:
+        training, *bar = st["early"].pop(str(st["next"]))
+        acting = not training and st["trained"] > bx.WINDOW
+        if acting and not st["testing"]:
+            seqs.append(st["next"] - 1)
+            windows.append(st["newest"])
+        st["newest"] = (st["newest"] + [bar])[-bx.WINDOW:]
+        if acting:
+            seqs.append(st["next"])
+            windows.append(st["newest"])
+        if training:
+            st["trained"] += 1
+            st["low"] = min(bar[0], st["low"] if st["trained"] > 1 else bar[0])
+            st["high"] = max(bar[0], st["high"] if st["trained"] > 1 else bar[0])
+        else:
+            st["testing"] = True
+        st["next"] += 1
+    return seqs, windows
+
+
 def make_step(weights):
     def step(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         st = json.loads(state.get[0]) if state.exists else {
-            "next": 0, "pending": {}, "buf": [], "opens": [], "pos": 0}
-        ctx = None
+            "next": 0, "early": {}, "newest": [], "trained": 0, "low": None, "high": None,
+            "testing": False, "position": 0}
         for pdf in pdfs:
             for r in pdf.itertuples(index=False):
-                ctx = r
-                if r.seq >= st["next"] and str(r.seq) not in st["pending"]:
-                    o = r.open_s
-                    st["pending"][str(r.seq)] = [o, r.high_s if pd.notna(r.high_s) else o,
-                                                 r.low_s if pd.notna(r.low_s) else o,
-                                                 r.close_s if pd.notna(r.close_s) else o]
-        out = []
-        p = weights.value
-        while ctx is not None and str(st["next"]) in st["pending"]:
-            seq = st["next"]
-            bar = st["pending"].pop(str(seq))
-            st["buf"] = (st["buf"] + [bar])[-bx.WINDOW:]
-            st["opens"] = (st["opens"] + [bar[0]])[-(bx.LOOKBACK + 1):]
-            st["next"] = seq + 1
-            if not (ctx.eligible and seq >= ctx.last_train_seq and len(st["buf"]) == bx.WINDOW):
-                continue
-            pred, _ = lstm.forward(p, np.array([st["buf"]], dtype=float))
-            change = None
-            if len(st["opens"]) == bx.LOOKBACK + 1:
-                base = st["opens"][0]
-                if base is not None and base != 0:
-                    change = (float(pred[0]) - base) / base
-            action, st["pos"] = _decide(change, st["pos"])
-            out.append((key[0], seq, action))
+                if r.seq >= st["next"] and str(r.seq) not in st["early"]:
+                    prices = [r.open if pd.isna(x) else x for x in (r.open, r.high, r.low, r.close)]
+                    st["early"][str(r.seq)] = [r.dataset == bx.TRAINING, *prices]
+        seqs, windows = _advance(st)
+        actions = []
+        for start in range(0, len(windows), WINDOWS):
+            x = np.array(windows[start:start + WINDOWS], dtype=float)
+            span = st["high"] - st["low"]
+            x = (x - st["low"]) / span if span else np.zeros_like(x)
+            predicted, _ = lstm.forward(weights.value, x)
+            for value, base in zip(predicted, x[:, -1 - bx.LOOKBACK, 0]):
+                change = (value - base) / base if base else None
+                action, st["position"] = _decide(change, st["position"])
+                actions.append(action)
         state.update((json.dumps(st),))
-        yield pd.DataFrame(out, columns=["symbol", "seq", "action"]).astype(
-            {"seq": "int64", "action": "int32"})
+        yield pd.DataFrame({"symbol": [key[0]] * len(seqs), "seq": np.array(seqs, "int64"),
+                            "action": np.array(actions, "int32")})
     return step
 
 
-def start(spark: SparkSession, bars_stream: DataFrame, context: DataFrame, params: dict,
+def start(spark: SparkSession, bars_stream: DataFrame, params: dict,
           sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Run the trader over a bar stream into an exactly-once Parquet sink."""
     ship_package(bars_stream.sparkSession)
     weights = spark.sparkContext.broadcast(params)
-    scaled = bars_stream.join(context, "symbol").select(
-        "symbol", "seq", "eligible", "last_train_seq",
-        *[minmax_scale(c, "o_min", "o_max").alias(f"{c}_s") for c in bx.PRICES])
-    acts = scaled.groupBy("symbol").applyInPandasWithState(
+    bars = bars_stream.select("symbol", "seq", "dataset", *bx.PRICES)
+    acts = bars.groupBy("symbol").applyInPandasWithState(
         make_step(weights), ACTION_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
     writer = (acts.writeStream.outputMode("append").format("parquet").option("path", sink)
               .option("checkpointLocation", checkpoint))

@@ -4,6 +4,7 @@ import os
 import tempfile
 
 import duckdb
+import pytest
 from pyspark.sql import functions as F
 
 from loomkit.plans.bidding import queries as bidding
@@ -81,7 +82,9 @@ def test_reserve_upsert_resumes_and_is_idempotent(spark, sf_small):
     assert_same(final, sf_small, sql.RESERVE_SERIES_UPSERT_SQL)
 
 
-def test_trade_actions_stream_equals_batch(spark, sf_small):
+@pytest.mark.parametrize("arrival", ["received_at, file_row_number", "dataset DESC, received_at, file_row_number"])
+def test_trade_actions_stream_equals_batch(spark, sf_small, arrival):
+    """In order of arrival, and with no testing bar until after the restart."""
     from loomkit.operators import lstm
     from loomkit.plans.trading import bars as bx
     from loomkit.plans.trading import queries as tq
@@ -90,13 +93,12 @@ def test_trade_actions_stream_equals_batch(spark, sf_small):
     params = lstm.init_params(seed=7)
     bars = bx.distinct_bars(read_table(spark, sf_small, "price_bars"))
     want = rows_of(tq.actions_with_model(spark, bars, params))
-    files = _stage_chunks(sf_small, "price_bars", 5, "received_at, file_row_number")
+    files = _stage_chunks(sf_small, "price_bars", 5, arrival)
     stage = tempfile.mkdtemp(prefix="loomkit-test-stage-")
-    context = trader.symbol_context(bars)
 
     def start(spark, source, sink, ckpt, files_per_batch=None):
         stream = jobs.file_stream(spark, "price_bars", source, files_per_batch)
-        return trader.start(spark, stream, context, params, sink, ckpt)
+        return trader.start(spark, stream, params, sink, ckpt)
 
     sink = _run_in_two_parts(spark, files, start, stage)
     got = rows_of(spark.read.parquet(sink))
