@@ -74,6 +74,32 @@ def tag_lines(prior_lines: DataFrame, train_lines: DataFrame, products: DataFram
     return tag(distinct, F.when(~F.col("_known"), F.lit("unknown_product"))).drop("_known")
 
 
+def bought_together(lines: DataFrame, partners: int = 10) -> DataFrame:
+    """For each product, the ``partners`` products that share the most orders
+    with it (ties: lower id), with confidence and lift.
+
+    Each order names each pair once, smaller id first; pairs are counted before
+    the shuffle and mirrored after it."""
+    orders = lines.groupBy("order_id").agg(F.collect_set("product_id").alias("items"))
+    holding = lines.select("order_id", "product_id").distinct().groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("n"))
+    n_orders = lines.agg(F.count_distinct("order_id")).first()[0]
+    pairs = orders.select("items", F.explode("items").alias("a")).select(
+        "a", F.explode(F.filter("items", lambda x: x > F.col("a"))).alias("b")).groupBy("a", "b").agg(
+        F.count(F.lit(1)).alias("orders_together"))
+    ways = F.explode(F.array(*[F.struct(F.col(x).alias("product_id"), F.col(y).alias("partner_id"))
+                               for x, y in ("ab", "ba")]))
+    both = pairs.select("orders_together", ways.alias("w")).select("w.*", "orders_together")
+    order = Window.partitionBy("product_id").orderBy(F.col("orders_together").desc(), "partner_id")
+    top = both.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= partners)
+    own = holding.withColumnRenamed("n", "n_own")
+    other = holding.select(F.col("product_id").alias("partner_id"), F.col("n").alias("n_other"))
+    return top.join(own, "product_id").join(other, "partner_id").select(
+        "product_id", "partner_id", "rank", "orders_together",
+        (F.col("orders_together") / F.col("n_own")).alias("confidence"),
+        (F.col("orders_together") * F.lit(float(n_orders)) / (F.col("n_own") * F.col("n_other"))).alias("lift"))
+
+
 def _history(orders: DataFrame, prior_lines: DataFrame, train_lines: DataFrame | None,
              products: DataFrame) -> DataFrame:
     """Distinct known-product lines joined to their (clean) orders, keeping

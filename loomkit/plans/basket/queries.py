@@ -187,3 +187,8 @@ def score_with_stored_model(spark: SparkSession, data_dir: str, weights_path: st
     """Score the scoring set with weights stored by ``reorder_model_fit``."""
     from loomkit.plans.basket import model as mdl
     return mdl.score(spark, mdl.load(spark, weights_path), scoring_rows(spark, data_dir))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each product, the ten products most often in the same orders."""
+    return fx.bought_together(ingest_order_lines(spark, data_dir))

@@ -208,3 +208,17 @@ SELECT h.user_id, h.product_id, max(h.order_number) AS last_number,
        count(DISTINCT h.order_id) / any_value(u.n) AS order_share
 FROM hist h JOIN u USING (user_id) GROUP BY ALL
 """
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = f"""
+WITH {CLEAN_LINES_CTE},
+held AS (SELECT DISTINCT order_id, product_id FROM clean_lines),
+holding AS (SELECT product_id, count(*) AS n FROM held GROUP BY ALL),
+pairs AS (SELECT a.product_id, b.product_id AS partner_id, count(*) AS together
+          FROM held a JOIN held b ON a.order_id = b.order_id AND a.product_id <> b.product_id GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY together DESC, partner_id) AS rank FROM pairs)
+SELECT r.product_id, r.partner_id, r.rank::INTEGER AS rank, r.together AS orders_together,
+       r.together / a.n AS confidence,
+       (r.together / a.n) / (b.n / (SELECT count(DISTINCT order_id) FROM held)) AS lift
+FROM ranked r JOIN holding a ON a.product_id = r.product_id JOIN holding b ON b.product_id = r.partner_id
+WHERE r.rank <= 10
+"""

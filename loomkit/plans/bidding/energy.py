@@ -167,3 +167,24 @@ def fill_rates(bids: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("bids"),
         F.avg(traded.cast("double")).alias("fill_rate"),
         F.try_divide(pv, F.when(vol != 0, vol)).alias("avg_trade_price"))
+
+
+def market_value(hourly: DataFrame, bids: DataFrame) -> DataFrame:
+    """Per household and day: its surplus and shortfall at the market's hourly
+    prices (volume-weighted over all households' trades), beside what its own
+    trades earned and cost.  Only hours with a balance and a price count."""
+    trades = bids.where(F.col("fill_state").isin("filled", "partial") & F.col("trade_price").isNotNull()
+                        ).withColumn("value", F.col("trade_price") * F.col("trade_volume"))
+    volume = F.sum("trade_volume")
+    prices = trades.groupBy(F.col("bid_time").alias("reading_time")).agg(
+        F.try_divide(F.sum("value"), F.when(volume != 0, volume)).alias("price")).where("price IS NOT NULL")
+    own = trades.groupBy("household_id", F.to_date("bid_time").alias("day")).agg(
+        F.sum(F.when(F.col("action") == "sell", F.col("value"))).alias("sold_value"),
+        F.sum(F.when(F.col("action") == "buy", F.col("value"))).alias("bought_cost"))
+    worth = F.col("net") * F.col("price")
+    days = energy_balance(hourly).where("net IS NOT NULL").join(prices, "reading_time").groupBy(
+        "household_id", F.to_date("reading_time").alias("day")).agg(
+        F.count(F.lit(1)).alias("hours"),
+        F.sum(F.when(F.col("net") > 0, worth).otherwise(0.0)).alias("surplus_value"),
+        F.sum(F.when(F.col("net") < 0, -worth).otherwise(0.0)).alias("shortfall_cost"))
+    return days.join(own, ["household_id", "day"], "left").fillna(0.0, ["sold_value", "bought_cost"])

@@ -69,3 +69,9 @@ def next_day_bids(spark: SparkSession, data_dir: str) -> DataFrame:
 def bid_fill_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill rate and traded price of past bids by household, hour and side."""
     return en.fill_rates(en.bid_results_clean(_t(spark, data_dir, "bid_results")))
+
+
+def energy_market_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each household's daily surplus and shortfall at market prices, beside its own trades."""
+    return en.market_value(en.hourly_meter(_t(spark, data_dir, "meter_readings")),
+                           en.bid_results_clean(_t(spark, data_dir, "bid_results")))

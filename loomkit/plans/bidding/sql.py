@@ -83,3 +83,20 @@ SELECT household_id, hour(bid_time)::INTEGER AS hour, action, count(*) AS bids,
          AS avg_trade_price
 FROM bids WHERE fill_state IS NOT NULL GROUP BY ALL
 """
+
+ENERGY_MARKET_VALUE_SQL = f"""
+WITH {HOURLY_CTE}, {BIDS_CTE},
+trades AS (SELECT *, trade_price * trade_volume AS value FROM bids
+           WHERE fill_state IN ('filled', 'partial') AND trade_price IS NOT NULL),
+prices AS (SELECT bid_time, sum(value) / sum(trade_volume) AS price FROM trades
+           GROUP BY bid_time HAVING sum(trade_volume) <> 0),
+own AS (SELECT household_id, bid_time::DATE AS day, sum(value) FILTER (WHERE action = 'sell') AS sold,
+               sum(value) FILTER (WHERE action = 'buy') AS bought FROM trades GROUP BY ALL),
+valued AS (SELECT household_id, reading_time::DATE AS day, generation - consumption AS net, price
+           FROM hourly JOIN prices ON bid_time = reading_time WHERE generation - consumption IS NOT NULL)
+SELECT v.household_id, v.day, count(*) AS hours, sum(greatest(net, 0) * price) AS surplus_value,
+       sum(greatest(-net, 0) * price) AS shortfall_cost,
+       coalesce(any_value(sold), 0) AS sold_value, coalesce(any_value(bought), 0) AS bought_cost
+FROM valued v LEFT JOIN own o ON o.household_id = v.household_id AND o.day = v.day
+GROUP BY v.household_id, v.day
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loomkit.functions import minmax_scale
-from loomkit.operators import sarima, series, stats
+from loomkit.operators import sarima, series, stats, stored_sarima
 from loomkit.operators.aggregates import pearson
 from loomkit.plans.forecast import models, prep
 from loomkit.plans.output import stored, stored_clean
@@ -226,6 +226,19 @@ def reserve_sarima_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     return sarima.fitted_by_key(filled, ["grid_id"], "day", "reserve_mw", warmup=10)
 
 
+def reserve_stored_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seven days of reserve per area from stored seasonal ARIMA parameters."""
+    filled = models.filled_reserve(reserve_series(spark, data_dir))
+    return stored_sarima.stored_forecast(filled, _t(spark, data_dir, "sarima_parameters"))
+
+
+def reserve_residual_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Diagnostics of the seasonal model's residuals under stored parameters."""
+    filled = models.filled_reserve(reserve_series(spark, data_dir))
+    return stored_sarima.residual_diagnostics(stored(spark, stored_sarima.stored_residuals(
+        filled, _t(spark, data_dir, "sarima_parameters")), "reserve_residuals"))
+
+
 def reserve_hybrid_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven-day blended forecast per area, stored and written as CSV
     (``date,operating_reserve(MW)`` per area folder)."""

@@ -21,6 +21,7 @@ CASES = [
     ("split_training_halves", sql.SPLIT_TRAINING_HALVES_SQL),
     ("product_reorder_rates", sql.PRODUCT_REORDER_RATES_SQL),
     ("orders_since_last_purchase", sql.ORDERS_SINCE_LAST_PURCHASE_SQL),
+    ("products_bought_together", sql.PRODUCTS_BOUGHT_TOGETHER_SQL),
 ]
 
 

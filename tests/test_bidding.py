@@ -17,6 +17,7 @@ CASES = [
     ("next_day_load_profile", sql.NEXT_DAY_LOAD_PROFILE_SQL),
     ("bid_outcome_daily", sql.BID_OUTCOME_DAILY_SQL),
     ("bid_fill_rates", sql.BID_FILL_RATES_SQL),
+    ("energy_market_value", sql.ENERGY_MARKET_VALUE_SQL),
 ]
 
 

@@ -185,3 +185,37 @@ def test_training_sample_is_bounded_and_repeatable(spark):
     some = lambda: {r[0] for r in training_sample(rows, 20_000, 2_000, 1, ["k"]).collect()}
     assert 1_700 < len(some()) < 2_300 and some() == some()
     assert training_sample(rows, 20_000, 20_000, 1, ["k"]).count() == 20_000
+
+
+def test_stored_sarima_recovers_innovations_and_continues_the_series(spark):
+    from datetime import date, timedelta
+
+    from loomkit.operators import stored_sarima as ss
+    rng = np.random.default_rng(3)
+    p = {"ar_1": 0.3, "ar_2": -0.1, "ar_3": 0.05, "ar_4": 0.1, "ma_1": 0.2, "ma_2": 0.1, "seasonal_ma": -0.6}
+    n = 60
+    e, w, y = np.zeros(n), np.zeros(n), rng.normal(100, 5, n)
+    e[8:50] = rng.normal(size=42)  # the last ten days follow the model without innovations
+    at = lambda x, t: x[t] if t >= 8 else 0.0
+    for t in range(8, n):
+        w[t] = sum(p[f"ar_{i}"] * at(w, t - i) for i in range(1, 5)) + e[t] + p["ma_1"] * at(e, t - 1) + \
+            p["ma_2"] * at(e, t - 2) + p["seasonal_ma"] * (
+                at(e, t - 7) + p["ma_1"] * at(e, t - 8) + p["ma_2"] * at(e, t - 9))
+        y[t] = w[t] + y[t - 1] + y[t - 7] - y[t - 8]
+    known, further = ss.replay(y[:50], np.array(list(p.values())), 10)
+    assert np.allclose(known, e[:50]) and np.allclose(further, y[50:])
+
+    day = lambda t: date(2021, 1, 1) + timedelta(days=t)
+    rows = [(1, day(t), float(y[t])) for t in range(50)] + [(2, day(t), 1.0) for t in range(7)] + [(3, day(0), 1.0)]
+    filled = spark.createDataFrame(rows, "grid_id long, day date, reserve_mw double")
+    stored = spark.createDataFrame([(g, *p.values()) for g in (1, 2)],
+                                   "grid_id long, " + ", ".join(f"{c} double" for c in ss.PARAMETERS))
+    got = ss.stored_forecast(filled, stored).orderBy("day").collect()
+    assert [(r.grid_id, r.day, r.step) for r in got] == [(1, day(48 + k + 1), k) for k in range(2, 9)]
+    assert np.allclose([r.forecast_mw for r in got], y[51:58])
+
+    r = -e[10:50]
+    (d,) = ss.residual_diagnostics(ss.stored_residuals(filled, stored)).collect()
+    assert d.n == 40 and abs(d["mean"] - r.mean()) < 1e-9
+    assert abs(d.variance_ratio - (r[-13:] ** 2).sum() / (r[:13] ** 2).sum()) < 1e-9
+    assert abs(d.durbin_watson - (np.diff(r) ** 2).sum() / (r ** 2).sum()) < 1e-9
