@@ -83,3 +83,24 @@ def test_writers_round_trip(spark):
     sinks.write_baskets_csv(baskets, f"{d}/baskets")
     back = spark.read.option("header", True).csv(f"{d}/baskets").orderBy("order_id").collect()
     assert [(r["order_id"], r["products"]) for r in back] == [("1", "3 5"), ("2", "None")]
+
+
+def test_bid_files_hold_all_households_in_order(spark):
+    # Made-up bids of 40 households.
+    rows = [(h, f"2024-05-30 {t:02d}:00:00", "buy", 2.5, 1.0) for h in range(40) for t in (3, 1)]
+    bids = spark.createDataFrame(rows, "household_id long, time string, action string, target_price double, "
+                                       "target_volume double").withColumn("time", F.col("time").cast("timestamp_ntz"))
+    path = _tmp() + "/bids"
+    sinks.write_bids_csv(bids, path)
+    found = []
+    for name in sorted(x for x in os.listdir(path) if x.endswith(".csv")):
+        with open(os.path.join(path, name)) as f:
+            found += [(int(r["household_id"]), r["time"]) for r in csv.DictReader(f)]
+    assert found == sorted((h, t) for h, t, *_ in rows)
+
+
+def test_written_halves_hold_the_features(spark, sf_tiny):
+    from loomkit.plans.basket import queries
+    (file, *_) = queries.split_training_halves(spark, sf_tiny).inputFiles()
+    written = spark.read.parquet(file.split("/half=")[0])
+    assert set(queries.training_rows(spark, sf_tiny).columns) | {"half", "position"} == set(written.columns)
