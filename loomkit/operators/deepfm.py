@@ -14,6 +14,7 @@ from __future__ import annotations
 import numpy as np
 
 EMB = 8
+NORM_EPS = 1e-5  # added to a running variance
 
 
 def init_params(buckets: list[int], n_dense: int, hidden: tuple[int, int] = (64, 64),
@@ -84,6 +85,23 @@ def forward(p: dict, idx: np.ndarray, dense: np.ndarray, dropout: float = 0.0,
     return z, (idx, dense, V, S, acts, masks)
 
 
+def normed_logits(tensors: dict, weights: np.ndarray, dense: np.ndarray) -> np.ndarray:
+    """Logits of a stored network with batch norm after both hidden layers.
+    ``weights`` holds, per row and field, the first-order weight and then the
+    embedding.  In a layer's matrix each row is a unit and the last column the
+    bias; its norm has scale, shift, running mean and running variance."""
+    vectors = weights[:, :, 1:]
+    pairwise = 0.5 * (vectors.sum(axis=1) ** 2 - (vectors ** 2).sum(axis=1)).sum(axis=1)
+    h = np.concatenate([vectors.reshape(len(vectors), -1), dense], axis=1)
+    for name in ("hidden1", "hidden2"):
+        layer, (scale, shift, mean, var) = tensors[name], tensors[f"{name}_norm"].T
+        h = h @ layer[:, :-1].T + layer[:, -1]
+        h = np.maximum((h - mean) / np.sqrt(var + NORM_EPS) * scale + shift, 0.0)
+    linear, out = tensors["dense"][0], tensors["output"][0]
+    return (weights[:, :, 0].sum(axis=1) + dense @ linear[:-1] + linear[-1]
+            + pairwise + h @ out[:-1] + out[-1])
+
+
 def softplus(x: np.ndarray) -> np.ndarray:
     return np.maximum(x, 0) + np.log1p(np.exp(-np.abs(x)))
 

@@ -153,10 +153,22 @@ def reorder_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
                                       "final_accuracy double, weights_path string")
 
 
+def _scored(spark: SparkSession, data_dir: str, rows: DataFrame) -> DataFrame:
+    from loomkit.plans.basket import stored_model
+    return stored_model.score(rows, *_inputs(spark, data_dir, "category_weights", "model_weights"))
+
+
 def reorder_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every scoring-set candidate with the trained weights."""
-    mdl, model, _ = _trained(spark, data_dir)
-    return mdl.score(spark, model, scoring_rows(spark, data_dir))
+    """Score every scoring-set candidate with the stored model."""
+    return _scored(spark, data_dir, scoring_rows(spark, data_dir)).select(
+        "order_id", "product_id", "logit", "probability")
+
+
+def basket_threshold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well baskets of the stored model match what customers reordered, at
+    each probability threshold, to choose the threshold by."""
+    from loomkit.plans.basket import stored_model
+    return stored_model.threshold_scores(_scored(spark, data_dir, training_rows(spark, data_dir)))
 
 
 def reorder_basket_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

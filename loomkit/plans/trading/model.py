@@ -22,6 +22,7 @@ from loomkit.operators.chunked import chunk_window, drop_halo, with_halo
 from loomkit.operators.training import assign_batches, fit_data_parallel, grad_rows, training_sample
 from loomkit.plans.trading import bars as bx
 from loomkit.session import ship_package
+from loomkit.sources.tensors import read_tensors
 
 EPOCHS = 15
 LR = 0.01
@@ -145,6 +146,17 @@ def actions_from_predictions(preds: DataFrame) -> DataFrame:
         "symbol", "seq", "prediction", "change", "action", "position")
 
 
+def stored_params(model_weights: DataFrame) -> dict:
+    """The stored next-open model.  A layer's matrix has one row per gate and
+    unit; its columns are the inputs, the unit outputs and the bias."""
+    tensors = read_tensors(model_weights, ["layer1", "layer2", "head"])
+    params = {"w_out": tensors["head"][0, :-1], "b_out": tensors["head"][0, -1:]}
+    for i, layer in enumerate([tensors["layer1"], tensors["layer2"]]):
+        inputs = layer.shape[1] - 1 - layer.shape[0] // 4
+        params |= {f"Wx{i}": layer[:, :inputs].T, f"Wh{i}": layer[:, inputs:-1].T, f"b{i}": layer[:, -1]}
+    return params
+
+
 def params_frame(spark: SparkSession, params: dict) -> DataFrame:
     pdf = pd.DataFrame({"param": list(params),
                         "shape": [[int(d) for d in np.asarray(v).shape] for v in params.values()],

@@ -163,8 +163,10 @@ def sequence_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sequence_model_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Walk-forward prediction of the next scaled open at every testing bar
-    from the ten newest observed bars (predictions are never fed back)."""
-    mdl, params, _ = _fit_sequence(spark, data_dir)
+    from the ten newest observed bars (predictions are never fed back), with
+    the stored model."""
+    from loomkit.plans.trading import model as mdl
+    params = mdl.stored_params(read_table(spark, data_dir, "model_weights"))
     wins = mdl.inference_windows(_bars(spark, data_dir), with_next=True).where(
         F.col("dataset") != bx.TRAINING)
     preds = mdl.predict(spark, params, wins, keep=("next_open_s",))

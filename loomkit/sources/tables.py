@@ -47,6 +47,10 @@ SCHEMAS: dict[str, T.StructType] = {
     "bid_results": _schema(
         ("household_id", _L), ("bid_time", _TS), ("action", _S), ("target_price", _D),
         ("target_volume", _D), ("trade_price", _D), ("trade_volume", _D), ("status", _S)),
+    "category_weights": _schema(
+        ("field", _S), ("product_id", _L), ("aisle_id", _L), ("department_id", _L),
+        ("col_no", _I), ("weight", _D)),
+    "model_weights": _schema(("tensor", _S), ("row_no", _I), ("col_no", _I), ("weight", _D)),
     "sarima_parameters": _schema(
         ("grid_id", _L), ("ar_1", _D), ("ar_2", _D), ("ar_3", _D), ("ar_4", _D),
         ("ma_1", _D), ("ma_2", _D), ("seasonal_ma", _D)),
