@@ -69,6 +69,21 @@ def test_extraction_keeps_the_article(spark):
     assert html_text.extract_text(frame.limit(0)).count() == 0
 
 
+def test_extraction_removes_only_what_pages_share_at_length(spark, monkeypatch):
+    phrase = "at the end of the day"
+    shared = " ".join(f"s{i}" for i in range(html_text.RUN_WORDS))
+    menu = "<div>Home</div><div>All our products</div><div>Contact us</div>"
+    pages = [(1, "http://a/1", f"{menu}<p>We left {phrase} for home</p><p>one {shared} two</p>"),
+             (2, "http://a/2", f"{menu}<p>She won {phrase} after all</p><p>three {shared} four</p>"),
+             (3, "http://b/1", f"{menu}<p>Home</p>")]
+    frame = spark.createDataFrame(pages, "page_id long, url string, html string")
+    for chunk in (html_text.CHUNK_WORDS, 40):  # a host in one chunk, and dealt out in several
+        monkeypatch.setattr(html_text, "CHUNK_WORDS", chunk)
+        got = {r["page_id"]: r["text"] for r in html_text.extract_text(frame).collect()}
+        assert got == {1: f"We left {phrase} for home one two", 2: f"She won {phrase} after all three four",
+                       3: "Home All our products Contact us Home"}
+
+
 def test_suffix_array_sorts_suffixes():
     codes = np.random.default_rng(1).integers(0, 3, 200)
     order = html_text.suffix_array(codes)
