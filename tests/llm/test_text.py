@@ -84,6 +84,25 @@ def test_extraction_removes_only_what_pages_share_at_length(spark, monkeypatch):
                        3: "Home All our products Contact us Home"}
 
 
+@pytest.mark.parametrize("page, text", [
+    ('<body class="home no-sidebar"><article>fox</article></body>', "fox"),
+    ('<html id=menu><body class="header"><p>fox</p></body></html>', "fox"),
+    ("<form><nav>home</nav><article>fox</article><div class=ad>buy</div></form>", "fox"),
+    ("<body><form action=/><div class=menu>home</div><p>fox</p></form></body>", "fox"),
+    ("<p>fox</p><form>name</form>", "fox"),
+    ('<div class="page sidebar"><main id=header>fox<p>den</p></main>links</div>', "fox den"),
+    ("<main><h1>fox</h1><form><article>den</article>name</form></main>", "fox den"),
+    ("<article>fox<div id=comments><article>me too</article></div></article>", "fox"),
+    ("<aside><article>teaser</article></aside><article class=related>fox</article>", "fox"),
+    ('<div class="has-menu" data-id="menu" title="class=ad">fox</div><div class="x Menu">home</div>', "fox"),
+    ("<head><title>den</title><body><p>fox</p>", "fox"),
+    ("<nav>home</nav>", ""),
+])
+def test_wrappers_do_not_hide_the_text(page, text):
+    main, doubtful = html_text.text_blocks(page)
+    assert " ".join(main or doubtful) == text
+
+
 def test_suffix_array_sorts_suffixes():
     codes = np.random.default_rng(1).integers(0, 3, 200)
     order = html_text.suffix_array(codes)
