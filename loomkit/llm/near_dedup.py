@@ -9,8 +9,9 @@
    in blocks, every two blocks meeting in one task.
 4. Union-find over the confirmed links gives the groups.
 
-With the default bands a pair at the threshold 0.85 shares none with
-probability 2e-5, and more similar pairs with less."""
+The bands follow from the threshold.  A pair right at it shares none with
+probability 2e-5 at 0.85 (28 bands of 7) and 4e-5 at 0.80 (33 bands of 6), and
+more similar pairs with less."""
 
 from __future__ import annotations
 
@@ -28,11 +29,23 @@ from loomkit.llm.hashing import WordHashes, shingle_set
 from loomkit.llm.superminhash import band_keys, signatures
 from loomkit.session import ship_package
 
-BANDS, BAND_WIDTH = 28, 7
+#: Most values in a signature.
+SIGNATURE = 200
+#: Highest probability that a pair at the threshold shares no band.
+MISSED = 5e-5
 #: Shingles of a family that one block holds; a task compares two blocks.
 BLOCK_SHINGLES = 2_000_000
 
 
+def bands_for(percent: int) -> tuple[int, int]:
+    """Number and width of the widest bands that miss at most ``MISSED`` of the pairs
+    with a similarity of ``percent``; wider bands bring fewer chance meetings."""
+    for width in range(SIGNATURE, 1, -1):
+        if (1 - (percent / 100) ** width) ** (SIGNATURE // width) <= MISSED:
+            return SIGNATURE // width, width
+    return SIGNATURE, 1
+
+
 def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 width: int = 3, percent: int = 85) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``n_shingles``,
@@ -50,7 +63,7 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"),
                         F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     sketches = saved(texts.mapInPandas(
-        _sketcher(width), "doc_id long, n_shingles long, set_key string, bands array<long>"))
+        _sketcher(width, percent), "doc_id long, n_shingles long, set_key string, bands array<long>"))
     same = saved(sketches.where("n_shingles > 0 and doc_id is not null").groupBy("set_key").agg(
         F.min("doc_id").alias("rep"), F.first("bands").alias("bands"),
         F.first("n_shingles").alias("n_shingles")))
@@ -76,7 +89,9 @@ def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     return docs.join(gone, F.col(f"`{id_col}`").cast("long") == F.col(key), "left_anti")
 
 
-def _sketcher(width: int):
+def _sketcher(width: int, percent: int):
+    bands, band_width = bands_for(percent)
+
     def sketch(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import hashlib
 
@@ -86,7 +101,7 @@ def _sketcher(width: int):
             for start, end in slices(texts):
                 sets = [shingle_set(t.encode().lower().split(), width, hashes)
                         for t in texts[start:end]]
-                keys = band_keys(signatures(sets, BANDS * BAND_WIDTH), BANDS, BAND_WIDTH)
+                keys = band_keys(signatures(sets, bands * band_width), bands, band_width)
                 yield pd.DataFrame({
                     "doc_id": frame["doc_id"].iloc[start:end].array,
                     "n_shingles": [len(s) for s in sets],

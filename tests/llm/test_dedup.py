@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from loomkit.llm import bloom, exact_dedup, near_dedup, sql
@@ -86,6 +87,14 @@ def test_near_dedup_without_rows_and_ids(spark):
     assert near_dedup.drop_near_copies(nameless).count() == docs.count()
 
 
+@pytest.mark.parametrize("percent", [50, 80, 85, 95])
+def test_bands_suit_the_threshold(percent):
+    frame = pd.DataFrame({"doc_id": [1], "text": ["one two three four five six"]})
+    bands = len(next(near_dedup._sketcher(5, percent)(iter([frame])))["bands"][0])
+    count, width = near_dedup.bands_for(percent)
+    assert bands == count and (1 - (percent / 100) ** width) ** count < 5e-5
+
+
 def test_signatures_estimate_similarity():
     a, b = np.arange(1, 1001, dtype=np.uint64), np.arange(251, 1251, dtype=np.uint64)
     low, high, none = signatures([a, b, a[:0]], 250)
