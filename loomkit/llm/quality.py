@@ -15,15 +15,16 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loomkit.llm.frames import fresh, slices
+from loomkit.llm import bloom
+from loomkit.llm.frames import fresh, saved, slices
 from loomkit.llm.hashing import WordHashes, windows
 from loomkit.session import ship_package
 
 BUCKETS = 100_000
 #: N-grams added to both sides of a bucket's ratio, so that rare ones say little.
 PRIOR = 5
-#: Trusted documents that the target distribution is counted from, chosen by hash.
-MOST_TRUSTED = 50_000
+#: Ids that are sent to every worker at most; more are joined by a shuffle.
+MOST_SHARED = 500_000
 #: Mean log ratio from which a document is kept.
 THRESHOLD = -0.17
 SPACES = " \t\n\v\f\r"
@@ -56,13 +57,23 @@ def surface(text: str, words: list[bytes], hashes: WordHashes) -> tuple[int, int
             len(lines) - len(set(lines)), repeated_words(words, hashes))
 
 
+def marked_texts(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """``text`` of every document and whether it is ``trusted``.
+
+    A filter of fixed size finds the trusted documents and a few others.  Only ids
+    are compared to name those others, so that texts need not be shuffled."""
+    ids = trusted.select(F.col("doc_id").cast("long").alias("id")).where("id is not null")
+    blocks = bloom.blocks_for(ids.count())
+    probed = bloom.probe(docs, F.col("doc_id"), bloom.build(ids, F.col("id"), blocks), blocks, "maybe")
+    others = saved(probed.where("maybe").select(F.col("doc_id").alias("id")).join(ids, "id", "left_anti").distinct())
+    small = others.count() <= MOST_SHARED
+    return probed.join(F.broadcast(others) if small else others, F.col("doc_id") == F.col("id"), "left").select(
+        "text", (F.col("maybe") & F.col("id").isNull()).alias("trusted"))
+
+
 def log_ratios(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
     """Log ratio of trusted to raw probability per bucket.  ``docs`` has
-    ``doc_id`` and ``text``; ``trusted`` lists the ids of trusted documents."""
-    sample = trusted.select(F.col("doc_id").alias("trusted_id")).where("trusted_id is not null").distinct()
-    sample = sample.orderBy(F.xxhash64("trusted_id"), "trusted_id").limit(MOST_TRUSTED)
-    marked = docs.join(F.broadcast(sample), F.col("doc_id") == F.col("trusted_id"), "left").select(
-        "text", F.col("trusted_id").isNotNull().alias("trusted"))
+    ``doc_id`` (long) and ``text``; ``trusted`` lists the ids of trusted documents."""
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes, sums = WordHashes(), np.zeros((2, BUCKETS), np.int64)
@@ -76,7 +87,7 @@ def log_ratios(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
         used = np.flatnonzero(sums[0])
         yield pd.DataFrame({"bucket": used, "raw": sums[0, used], "target": sums[1, used]})
 
-    counts = marked.mapInPandas(count, "bucket long, raw long, target long").groupBy("bucket").agg(
+    counts = marked_texts(docs, trusted).mapInPandas(count, "bucket long, raw long, target long").groupBy("bucket").agg(
         F.sum("raw").alias("raw"), F.sum("target").alias("target")).toPandas()
     raw, target = np.zeros(BUCKETS), np.zeros(BUCKETS)
     raw[counts["bucket"]], target[counts["bucket"]] = counts["raw"], counts["target"]

@@ -131,6 +131,15 @@ def test_quality_tells_junk_from_text(spark):
     assert quality.good_documents(docs_of(spark, texts), trusted).count() == 150
 
 
+def test_quality_counts_every_trusted_document(spark, monkeypatch):
+    docs = spark.range(60_000).selectExpr("id AS doc_id", "concat('w', id % 7, ' x') AS text")
+    assert not quality.log_ratios(docs, docs.select("doc_id")).any()
+    for most in (quality.MOST_SHARED, 0):  # ids sent to every worker, and joined by a shuffle
+        monkeypatch.setattr(quality, "MOST_SHARED", most)
+        some = quality.log_ratios(docs, docs.where("doc_id % 7 < 3").select("doc_id"))
+        assert ((some > 0.8).sum(), (some < -6).sum()) == (6, 8)  # words, and their pairs with x
+
+
 def test_toxicity_on_held_out_documents(spark, sf_small):
     docs, labels = (spark.read.parquet(f"{sf_small}/{t}.parquet") for t in ("documents", "labels"))
     seen = labels.where("doc_id % 3 != 0")
