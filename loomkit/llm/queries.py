@@ -3,11 +3,14 @@ and returns the whole result of one operator."""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomkit.llm import (bpe, exact_dedup, html_text, mixing, near_dedup, quality, secret_scan,
-                         token_counts, toxicity)
+from loomkit.llm import (bpe, exact_dedup, html_text, mixing, near_dedup, periodic_runs, quality, secret_scan,
+                         token_counts, toxicity, vector_codes)
+from loomkit.llm.frames import saved
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -80,3 +83,31 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     base = listed(of(*kinds))
     return found.select("doc_id", *counts, F.sha2(base.cast("binary"), 256).alias("base_sha256"),
                         listed(F.col("spans")).alias("spans"))
+
+
+def vector_code_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vector its code, its error, the error of all vectors with its label, and a
+    digest of the codebooks that the codes refer to."""
+    found = vector_codes.compress(_table(spark, data_dir, "embeddings"))
+    values = ",".join(str(x) for book in found.codebooks for entry in book for x in entry.tolist())
+    codes = saved(found.codes.select(F.col("id").alias("vec_id"), "label", F.lower(F.hex("code")).alias("code"), "error"))
+    errors = codes.groupBy("label").agg(F.sum("error").alias("label_error")).withColumnRenamed("label", "of_label")
+    return codes.join(errors, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", "code", "error", "label_error",
+        F.lit(hashlib.sha256(values.encode()).hexdigest()).alias("codebooks_sha256"))
+
+
+def repeated_runs(docs: DataFrame) -> DataFrame:
+    """Per document the number of its periodic runs, the longest of them, and digests of
+    all runs and of the text without repetitions."""
+    found = periodic_runs.find_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    lines = F.array_join(F.transform("runs", lambda r: F.concat(
+        F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    return (found.withColumn("longest", longest)
+            .select("doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.start")).alias("start"),
+                    F.col("longest.length").alias("length"), (-F.col("longest.period")).alias("period"),
+                    F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"),
+                    F.sha2(lines.cast("binary"), 256).alias("runs_sha256"),
+                    F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256")))
