@@ -8,7 +8,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomkit.llm import (bpe, exact_dedup, html_text, mixing, near_dedup, periodic_runs, quality, secret_scan,
+from loomkit.llm import (backoff_lm, bpe, exact_dedup, html_text, mixing, near_dedup, periodic_runs, quality, secret_scan,
                          token_counts, toxicity, vector_codes)
 from loomkit.llm.frames import saved
 
@@ -111,3 +111,11 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
                     F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"),
                     F.sha2(lines.cast("binary"), 256).alias("runs_sha256"),
                     F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256")))
+
+
+def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document its log10 probability under a model of nine tenths of the documents."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0, F.lit(False))
+    return backoff_lm.score_texts(docs, ~held_out).select(
+        "doc_id", (~F.col("trains")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
