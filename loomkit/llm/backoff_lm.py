@@ -32,7 +32,7 @@ ADDED = 0.1
 #: Observations that a context's shorter ending counts for.
 PULL = 4.0
 #: Bytes of text on a shelf.
-SHELF_BYTES = 8_000_000
+SHELF_BYTES = 6_000_000
 #: Walks that a shelf's texts are cut into, so that a step handles many at once.
 LANES = 8192
 #: Stands for the end of a text.
@@ -188,7 +188,7 @@ class Automaton:
         chance[words] = (self.counts + ADDED) / (model.tokens + ADDED * (model.distinct + 1))
         self.fail = np.full(len(keys) + 1, self.root)
         self.cost = np.append(np.log10(PULL / (counts + PULL)), 0.0)
-        onward = np.where((counts > 0) & ~ends_text, np.arange(len(keys)), self.root)
+        onward = np.where((counts > 0) & ~ends_text & (model.order > 1), np.arange(len(keys)), self.root)
         arcs = []
         for k in range(1, model.order):
             some = np.flatnonzero((length == k) & (counts > 0))

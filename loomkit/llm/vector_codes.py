@@ -54,8 +54,8 @@ def compress(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embe
     come last, equal ids in the order of their vectors).  A round assigns every part
     to the nearest entry, the lower one of equals, and moves each entry to the floor
     of its parts' mean; an entry without parts stays.  Vectors that are null, hold
-    null, NaN or infinite components, or differ in length from the first one are left
-    out.  Repeated rows each get a code.  ``parts`` that don't divide the length differ
+    null, NaN or infinite components, have no components, or differ in length from the
+    first one are left out.  Repeated rows each get a code.  ``parts`` that don't divide the length differ
     by one component.  At most 256 ``entries``, so that a code is a byte a part.
     An empty table gives no codes and no codebooks."""
     if not 1 <= entries <= 256:
@@ -63,9 +63,12 @@ def compress(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embe
     ship_package(vectors.sparkSession)
     rows = vectors.select(F.col(id_col).alias("id"), F.col(label_col).alias("label"),
                           F.col(vector_col).cast("array<double>").alias("vector")).where(_finite(F.col("vector")))
-    first = rows.orderBy(F.col("id").asc_nulls_last(), "vector").limit(entries).select("vector").collect()
+    ordered = rows.orderBy(F.col("id").asc_nulls_last(), "vector").select("vector")
+    first = ordered.limit(entries).collect()
     length = len(first[0][0]) if first else 0
-    seeds = _integers(np.array([v for (v,) in first if len(v) == length]).reshape(-1, length))
+    if any(len(v) != length for (v,) in first):
+        first = ordered.where(F.size("vector") == length).limit(entries).collect()
+    seeds = _integers(np.array([v for (v,) in first]).reshape(len(first), length))
     cuts = [i * length // parts for i in range(parts + 1)]
     books = [seeds[:, a:b] for a, b in zip(cuts, cuts[1:])] if first else []
 
@@ -119,7 +122,7 @@ def nearest(points: np.ndarray, book: np.ndarray, home: np.ndarray | None = None
 
 
 def _finite(vector: Column) -> Column:
-    return vector.isNotNull() & F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    return (F.size(vector) > 0) & F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
 
 
 def _integers(values: np.ndarray) -> np.ndarray:
