@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from loomkit.session import shared_dir
@@ -35,6 +35,15 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def saved_counting(df: DataFrame, which: Column | None = None) -> tuple[DataFrame, int]:
+    """``df`` saved, and how many of its rows there are (for which ``which`` holds),
+    counted by the job that writes them."""
+    seen = Observation()
+    marked = F.when(F.lit(True) if which is None else which, F.lit(1))
+    kept = saved(df.observe(seen, F.count(marked).alias("rows")))
+    return kept, seen.get["rows"]
+
+
 def slices(texts: list[str], limit: int = SLICE_CHARS) -> Iterator[tuple[int, int]]:
     """Consecutive (start, end) ranges of ``texts`` of about ``limit``
     characters each; a longer text stands alone."""

@@ -69,8 +69,9 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         F.first("n_shingles").alias("n_shingles")))
 
     families = _families(same)
-    links = _confirmed_links(texts, families, width, percent)
-    roots = smallest_reachable(links).select(F.col("id").alias("rep"), "root")
+    links = saved(_confirmed_links(texts, families, width, percent))
+    roots = links.where("whole").select("a", "b").union(
+        smallest_reachable(links.where("not whole"))).toDF("rep", "root")
     named = same.select("set_key", "rep").join(roots, "rep", "left").select(
         "set_key", F.coalesce("root", "rep").alias("component_id"))
     return (sketches.drop("bands").join(named, "set_key", "left")
@@ -124,8 +125,9 @@ def _families(same: DataFrame) -> DataFrame:
 
 
 def _confirmed_links(texts: DataFrame, families: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links (``a``, ``b``) that connect exactly the texts whose full shingle
-    sets are similar enough."""
+    """Links (``a``, ``b``) that connect exactly the texts whose full shingle sets are
+    similar enough.  A family compared in one task is ``whole``: there ``b`` is already
+    the smallest id that ``a`` can reach."""
     sizes = families.groupBy("family").agg(
         F.ceil(F.sum("n_shingles") / F.lit(BLOCK_SHINGLES)).cast("int").alias("blocks"))
     # Most texts belong to no family: a filter of fixed size keeps them out of the join.
@@ -140,15 +142,17 @@ def _confirmed_links(texts: DataFrame, families: DataFrame, width: int, percent:
                    ).otherwise(F.transform(others, lambda b: F.struct(
                        F.least(b, own).alias("i"), F.greatest(b, own).alias("j"))))
     dealt = (members.mapInPandas(_setter(width), "doc_id long, items binary, family long, blocks int")
-             .select("doc_id", "items", "family", F.explode(pairs).alias("pair"))
-             .select("doc_id", "items", "family", "pair.i", "pair.j"))
+             .select("doc_id", "items", "family", "blocks", F.explode(pairs).alias("pair"))
+             .select("doc_id", "items", "family", "blocks", "pair.i", "pair.j"))
 
     def connect(frame: pd.DataFrame) -> pd.DataFrame:
         ids = frame["doc_id"].to_numpy()
         sets = [np.frombuffer(x, np.uint64) for x in frame["items"]]
-        return pd.DataFrame(linked(ids, sets, percent), columns=["a", "b"], dtype="int64")
+        found = pd.DataFrame(linked(ids, sets, percent), columns=["a", "b"], dtype="int64")
+        found["whole"] = bool((frame["blocks"] == 1).all())
+        return found
 
-    return dealt.groupBy("family", "i", "j").applyInPandas(connect, "a long, b long")
+    return dealt.groupBy("family", "i", "j").applyInPandas(connect, "a long, b long, whole boolean")
 
 
 def _setter(width: int):
@@ -166,9 +170,9 @@ def _setter(width: int):
 
 
 def linked(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links between sets with 100 * intersection >= percent * union, as a
-    spanning forest: walking from each set, only those not reached yet are
-    compared."""
+    """The smallest id that each text can reach, if not its own, over links between sets
+    with 100 * intersection >= percent * union.  Walking from each set, only those not
+    reached yet are compared."""
     sizes = np.array([len(s) for s in sets], np.int64)
     order = np.argsort(sizes, kind="stable")
     left, items = order, np.concatenate([sets[k] for k in order]) if len(sets) else None
@@ -177,11 +181,12 @@ def linked(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[
     starts = np.concatenate([[0], np.cumsum(sizes[order])])
     own = {int(k): codes[starts[p]:starts[p + 1]] for p, k in enumerate(order)}
     mark = np.zeros(width, np.int64)
-    found: list[tuple[int, int]] = []
+    groups: list[list[int]] = []
     frontier: list[int] = []
     while len(left):
         if not frontier:
             frontier = [int(left[0])]
+            groups.append([frontier[0]])
             codes, left = codes[sizes[left[0]]:], left[1:]
             continue
         k = frontier.pop()
@@ -191,8 +196,9 @@ def linked(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[
         mark[own[k]] = 0
         near = 100 * common >= percent * (sizes[k] + sizes[left] - common)
         if near.any():
-            found += [(int(ids[k]), int(ids[x])) for x in left[near]]
-            frontier += [int(x) for x in left[near]]
+            groups[-1] += left[near].tolist()
+            frontier += left[near].tolist()
             codes = codes[np.repeat(~near, sizes[left])]
             left = left[~near]
-    return found
+    return [(int(ids[k]), least) for group in groups for least in [int(ids[group].min())]
+            for k in group if ids[k] != least]

@@ -107,3 +107,14 @@ def test_components_of_chains_stars_and_loops(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, x) for x in range(101, 130)] + [(7, 7), (200, 199), (199, 200)]
     got = {r["id"]: r["root"] for r in smallest_reachable(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {**{i: 0 for i in range(41)}, **{i: 100 for i in range(100, 130)}, 199: 199, 200: 199}
+
+
+def test_components_take_few_jobs(spark):
+    """A job for each step would fill the memory of Spark's driver on large inputs."""
+    tracker, context = spark.sparkContext.statusTracker(), spark.sparkContext
+    context.setJobGroup("components", "")
+    stars = spark.range(3000).selectExpr("id AS a", "id - id % 30 AS b")
+    assert smallest_reachable(stars).where("root % 30 = 0").count() == 3000
+    jobs = len(tracker.getJobIdsForGroup("components"))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs <= 25
