@@ -9,13 +9,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loomkit.llm.frames import fresh
+from loomkit.llm.frames import fresh, saved_counting
 
 BLOCK_BITS = 32_768
 PROBES = 3
 #: Most blocks in a filter: 4,096 bytes each, 64 MB together, which is the
 #: bound on what a lookup broadcasts.
 MOST_BLOCKS = 16_384
+#: Values sent to every worker at most; more are joined by a shuffle.
+MOST_SHARED = 500_000
 
 
 def blocks_for(rows: int) -> int:
@@ -60,3 +62,21 @@ def probe(df: DataFrame, value: Column, bloom: DataFrame, blocks: int, flag: str
               .join(F.broadcast(table), block, "left")
               .select(*[F.col(f"`{c}`") for c in keep],
                       F.coalesce(found, F.lit(False)).alias(flag)))
+
+
+def mark_members(df: DataFrame, value: Column, members: DataFrame, flag: str) -> DataFrame:
+    """``df`` with a boolean column ``flag``: whether ``members`` (one column, of the type
+    of ``value``) holds the row's value.  Null is never a member.
+
+    A filter finds the members and a few others.  Only values are compared to name those
+    others, so that the rows of ``df`` need not be shuffled."""
+    maybe, other = fresh(df, "maybe_member"), fresh(df, "other_value")
+    members = members.toDF(other).where(F.col(other).isNotNull())
+    blocks = blocks_for(members.count())
+    table = build(members, F.col(other), blocks)
+    values = probe(df.select(value.alias(other)), F.col(other), table, blocks, maybe)
+    others, n = saved_counting(values.where(F.col(maybe)).select(other).join(members, other, "left_anti").distinct())
+    found = probe(df, value, table, blocks, maybe).join(
+        F.broadcast(others) if n <= MOST_SHARED else others, value == F.col(other), "left")
+    return found.select(*[F.col(f"`{c}`") for c in df.columns],
+                        (F.col(maybe) & F.col(other).isNull() & value.isNotNull()).alias(flag))

@@ -43,16 +43,25 @@ def tag_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one row for each distinct text: the row with the largest
-    id, any one of them where ids repeat too.  All columns stay as they are."""
-    digest, rank = fresh(docs, "text_digest"), fresh(docs, "best_id")
-    suspects, singles = _divide(docs.withColumn(digest, text_digest(F.col(text_col))),
-                                F.col(digest))
-    best = saved(suspects.groupBy(digest).agg(F.max(f"`{id_col}`").alias(rank)))
-    winners = (suspects.join(best, digest)
-               .where(F.col(f"`{id_col}`").eqNullSafe(F.col(rank)))
-               .dropDuplicates([digest]))
-    columns = [F.col(f"`{c}`") for c in docs.columns]
-    return winners.select(*columns).unionByName(singles.select(*columns))
+    id, any one of them where ids repeat too.  All columns stay as they are.
+
+    Texts are hashed once.  The decisions are made on ids and digests, and rows are
+    dropped where they are read.  Only rows that repeat both id and text are shuffled."""
+    key, gone, again = fresh(docs, "row_key"), fresh(docs, "is_copy"), fresh(docs, "is_repeated")
+    row_key = F.struct(F.col(f"`{id_col}`").alias("id"), F.xxhash64(F.col(f"`{text_col}`")).alias("text"))
+    rows = saved(docs.select(row_key.alias("row_key"),
+                             text_digest(F.col(f"`{text_col}`")).alias("digest")))
+    suspects, _ = _divide(rows, F.col("digest"))
+    best = suspects.groupBy("digest").agg(F.max("row_key").alias("best"), F.count("*").alias("n"))
+    ranked = saved(suspects.join(best.where("n > 1"), "digest").groupBy("row_key").agg(
+        F.first(F.col("row_key") == F.col("best")).alias("stays"), F.count("*").alias("n")))
+    marked = bloom.mark_members(docs.withColumn(key, row_key), F.col(key), ranked.where("not stays").select("row_key"), gone)
+    left = marked.where(~F.col(gone)).drop(gone)
+    repeated = ranked.where("stays and n > 1").select("row_key")
+    if not repeated.isEmpty():
+        parts = bloom.mark_members(left, F.col(key), repeated, again)
+        left = parts.where(~F.col(again)).unionByName(parts.where(F.col(again)).dropDuplicates([key]))
+    return left.select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def _divide(rows: DataFrame, digest: Column) -> tuple[DataFrame, DataFrame]:

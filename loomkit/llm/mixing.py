@@ -3,8 +3,8 @@
 Each source's word stream is packed into blocks of fixed length.  Every output
 shard draws how many blocks it takes from each source, its slots are mapped
 through the source's own pseudorandom permutation of block numbers, and the
-blocks are joined by number.  The draws are multinomial, given the number of
-blocks each source contributes in all, so shards vary while the whole mix
+blocks are joined by number.  The blocks that a source contributes in all are dealt
+to the shards by a multinomial draw, so shards vary, in size too, while the whole mix
 meets its targets."""
 
 from __future__ import annotations
@@ -24,9 +24,6 @@ from loomkit.session import ship_package
 WORD = r"[^\x20\x09-\x0D]+"
 #: Documents whose positions one window task adds up.
 GROUP_DOCS = 50_000
-#: numpy draws a hypergeometric only below this population; larger ones are
-#: split in proportion, where a draw's relative spread is under 1e-4.
-MOST_DRAWN = 500_000_000
 
 
 def targets(sizes: dict, weights: dict, share: float = 1.5, most: float = 2.0) -> dict:
@@ -62,7 +59,8 @@ def mix_sources(docs: DataFrame, weights=cycled_weights, share: float = 1.5, mos
     ``source_size`` and its source's ``target``.  ``pieces`` lists what the mix
     takes: ``shard``, ``slot`` in the shard, ``source``, ``block``, ``pass``
     (0 the first time a block is taken, 1 the second), ``doc_id``,
-    ``first_word`` and ``n_words``.  ``weights`` maps a list of sources to
+    ``first_word`` and ``n_words``.  Both have ``row_no``, a number of the row, and
+    ``text_key``, a hash of its text.  ``weights`` maps a list of sources to
     their weights; the sources of a mix are few enough for the caller to name.
 
     A null source is a source of its own; null and blank texts have no words
@@ -71,6 +69,7 @@ def mix_sources(docs: DataFrame, weights=cycled_weights, share: float = 1.5, mos
     spark = docs.sparkSession
     ship_package(spark)
     counted = saved(docs.select(
+        F.monotonically_increasing_id().alias("row_no"), F.xxhash64(F.col(text_col)).alias("text_key"),
         F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"),
         F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long").alias("size")))
     totals = {r["source"]: (r["words"], r["docs"]) for r in counted.groupBy("source").agg(
@@ -91,8 +90,9 @@ def mix_sources(docs: DataFrame, weights=cycled_weights, share: float = 1.5, mos
     groups = max(1, -(-max((n for _, n in totals.values()), default=1) // GROUP_DOCS))
     packed = _packed(numbered, groups, block_words)
     slots = _slots(spark, blocks, quota, shard_blocks, seed)
-    pieces = slots.join(packed, ["source_no", "block"]).select(
-        "shard", "slot", "source", "block", "pass", "doc_id", "first_word", "n_words")
+    # Spark takes a shard for one small row, so it would send all slots to every worker.
+    pieces = slots.join(packed.hint("merge"), ["source_no", "block"]).select(
+        "shard", "slot", "source", "block", "pass", "row_no", "text_key", "doc_id", "first_word", "n_words")
     return numbered.drop("source_no"), pieces
 
 
@@ -100,8 +100,8 @@ def words_taken(docs: DataFrame, **options) -> DataFrame:
     """Per document: ``doc_id``, ``size``, ``source_size``, ``target`` and
     ``taken``, the words the mix takes from it with repeats counted."""
     sizes, pieces = mix_sources(docs, **options)
-    taken = pieces.groupBy(F.col("doc_id").alias("taken_id")).agg(F.sum("n_words").alias("taken"))
-    return sizes.join(taken, F.col("doc_id").eqNullSafe(F.col("taken_id")), "left").select(
+    taken = pieces.groupBy("row_no").agg(F.sum("n_words").alias("taken"))
+    return sizes.join(taken.hint("merge"), "row_no", "left").select(
         "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
 
 
@@ -111,10 +111,16 @@ def mixed_documents(docs: DataFrame, text_col: str = "text", id_col: str = "doc_
     of its text, white space between them kept, and ``length_col`` recounted.
     Other columns stay as they are."""
     _, pieces = mix_sources(docs, id_col=id_col, text_col=text_col, **options)
-    key, cuts = fresh(docs, "mix_id"), fresh(docs, "mix_cuts")
-    plan = pieces.groupBy(F.col("doc_id").alias(key), "pass").agg(
+    key, cuts, nth = fresh(docs, "mix_key"), fresh(docs, "mix_cuts"), fresh(docs, "mix_nth")
+    plan = saved(pieces.groupBy("doc_id", "text_key", "row_no", "pass").agg(
         F.sort_array(F.collect_list(F.struct("first_word", "n_words"))).alias(cuts))
-    joined = docs.join(plan.drop("pass"), F.col(f"`{id_col}`").eqNullSafe(F.col(key))).drop(key)
+        .select(F.struct("doc_id", "text_key").alias(key), F.struct("row_no", "pass").alias(nth), cuts))
+    keyed = docs.withColumn(key, F.struct(F.col(f"`{id_col}`").alias("doc_id"), F.xxhash64(F.col(f"`{text_col}`")).alias("text_key")))
+    joined = keyed.join(plan.hint("merge"), key)
+    repeated = plan.groupBy(key).agg(F.count_distinct(f"{nth}.row_no").alias("rows")).where("rows > 1").select(key)
+    if not repeated.isEmpty():  # equal rows meet each other's plans; each plan is to be used once
+        joined = joined.dropDuplicates([key, nth])
+    joined = joined.drop(key, nth)
     columns = docs.columns
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -139,9 +145,9 @@ def _packed(numbered: DataFrame, groups: int, block_words: int) -> DataFrame:
     """The piece of every document in every block.  Positions in a source's
     stream are sums within small groups of documents plus the groups' offsets."""
     part = numbered.where("size > 0").select(
-        "source_no", "source", "doc_id", "size",
-        F.pmod(F.xxhash64("doc_id"), F.lit(groups)).alias("part"))
-    inside = Window.partitionBy("source_no", "part").orderBy("doc_id").rowsBetween(
+        "source_no", "source", "row_no", "text_key", "doc_id", "size",
+        F.pmod(F.xxhash64("doc_id", "text_key"), F.lit(groups)).alias("part"))
+    inside = Window.partitionBy("source_no", "part").orderBy("doc_id", "text_key", "row_no").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     before = Window.partitionBy("source_no").orderBy("part").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
@@ -152,10 +158,10 @@ def _packed(numbered: DataFrame, groups: int, block_words: int) -> DataFrame:
               .withColumn("start", F.col("end") - F.col("size")))
     block = F.explode(F.sequence(F.floor(F.col("start") / block_words),
                                  F.floor((F.col("end") - 1) / block_words)))
-    pieces = placed.select("source_no", "source", "doc_id", "start", "end", block.alias("block"))
+    pieces = placed.select("source_no", "source", "row_no", "text_key", "doc_id", "start", "end", block.alias("block"))
     first = F.greatest("start", F.col("block") * block_words)
     last = F.least("end", (F.col("block") + 1) * block_words)
-    return pieces.select("source_no", "source", "block", "doc_id",
+    return pieces.select("source_no", "source", "block", "row_no", "text_key", "doc_id",
                          (first - F.col("start")).alias("first_word"), (last - first).alias("n_words"))
 
 
@@ -165,7 +171,7 @@ def _slots(spark, blocks: np.ndarray, quota: np.ndarray, shard_blocks: int, seed
     def draw(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for shard in frame["id"]:
-                taken, before = shard_counts(quota, shards, int(shard), shard_blocks, seed)
+                taken, before = shard_counts(quota, shards, int(shard), seed)
                 source = np.repeat(np.arange(len(quota)), taken)
                 place = np.concatenate([np.arange(b, b + n) for b, n in zip(before, taken)])
                 slot = np.random.default_rng([seed, shards, int(shard)]).permutation(len(source))
@@ -180,22 +186,16 @@ def _slots(spark, blocks: np.ndarray, quota: np.ndarray, shard_blocks: int, seed
         draw, "shard long, slot long, source_no int, block long, pass long")
 
 
-def shard_counts(quota: np.ndarray, shards: int, shard: int, shard_blocks: int,
-                 seed: int) -> tuple[np.ndarray, np.ndarray]:
+def shard_counts(quota: np.ndarray, shards: int, shard: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """Blocks that ``shard`` takes from each source, and those taken by earlier
-    shards.  Shards are halved again and again; each half's counts are drawn
-    given the whole's, so any shard finds its own draw without the others."""
+    shards.  Shards are halved again and again; of each source's blocks in the whole, a
+    binomial draw goes to the left half, so any shard finds its own draw without the
+    others."""
     low, high = 0, shards
     inside, before = quota.copy(), np.zeros_like(quota)
     while high - low > 1:
         middle = (low + high) // 2
-        size = min((middle - low) * shard_blocks, int(inside.sum()))
-        if inside.sum() < MOST_DRAWN:
-            rng = np.random.default_rng([seed, low, high])
-            left = rng.multivariate_hypergeometric(inside, size, method="marginals")
-        else:
-            left = np.diff(np.floor(np.cumsum(inside) * (size / inside.sum())), prepend=0).astype(np.int64)
-            left = np.minimum(left, inside)
+        left = np.random.default_rng([seed, low, high]).binomial(inside, (middle - low) / (high - low))
         if shard < middle:
             inside, high = left, middle
         else:

@@ -12,19 +12,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loomkit.llm import bloom
-from loomkit.llm.frames import fresh, saved, slices
+from loomkit.llm.frames import slices
 from loomkit.llm.hashing import WordHashes, windows
 from loomkit.session import ship_package
 
 BUCKETS = 100_000
 #: N-grams added to both sides of a bucket's ratio, so that rare ones say little.
 PRIOR = 5
-#: Ids that are sent to every worker at most; more are joined by a shuffle.
-MOST_SHARED = 500_000
 #: Mean log ratio from which a document is kept.
 THRESHOLD = -0.17
 SPACES = " \t\n\v\f\r"
@@ -57,20 +56,6 @@ def surface(text: str, words: list[bytes], hashes: WordHashes) -> tuple[int, int
             len(lines) - len(set(lines)), repeated_words(words, hashes))
 
 
-def marked_texts(docs: DataFrame, trusted: DataFrame) -> DataFrame:
-    """``text`` of every document and whether it is ``trusted``.
-
-    A filter of fixed size finds the trusted documents and a few others.  Only ids
-    are compared to name those others, so that texts need not be shuffled."""
-    ids = trusted.select(F.col("doc_id").cast("long").alias("id")).where("id is not null")
-    blocks = bloom.blocks_for(ids.count())
-    probed = bloom.probe(docs, F.col("doc_id"), bloom.build(ids, F.col("id"), blocks), blocks, "maybe")
-    others = saved(probed.where("maybe").select(F.col("doc_id").alias("id")).join(ids, "id", "left_anti").distinct())
-    small = others.count() <= MOST_SHARED
-    return probed.join(F.broadcast(others) if small else others, F.col("doc_id") == F.col("id"), "left").select(
-        "text", (F.col("maybe") & F.col("id").isNull()).alias("trusted"))
-
-
 def log_ratios(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
     """Log ratio of trusted to raw probability per bucket.  ``docs`` has
     ``doc_id`` (long) and ``text``; ``trusted`` lists the ids of trusted documents."""
@@ -87,7 +72,9 @@ def log_ratios(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
         used = np.flatnonzero(sums[0])
         yield pd.DataFrame({"bucket": used, "raw": sums[0, used], "target": sums[1, used]})
 
-    counts = marked_texts(docs, trusted).mapInPandas(count, "bucket long, raw long, target long").groupBy("bucket").agg(
+    ids = trusted.select(F.col("doc_id").cast("long"))
+    marked = bloom.mark_members(docs, F.col("doc_id"), ids, "trusted").select("text", "trusted")
+    counts = marked.mapInPandas(count, "bucket long, raw long, target long").groupBy("bucket").agg(
         F.sum("raw").alias("raw"), F.sum("target").alias("target")).toPandas()
     raw, target = np.zeros(BUCKETS), np.zeros(BUCKETS)
     raw[counts["bucket"]], target[counts["bucket"]] = counts["raw"], counts["target"]
@@ -105,37 +92,58 @@ def score_quality(docs: DataFrame, trusted: DataFrame, threshold: float = THRESH
     its words lie in repeated three-word windows.  Null and empty texts count
     as zero words and fail.  Without trusted documents every n-gram weighs
     the same and the base rules decide.  Ids are read as integers."""
-    spark = docs.sparkSession
-    ship_package(spark)
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"),
-                        F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    ratios = spark.sparkContext.broadcast(log_ratios(texts, trusted))
+    texts = _texts(docs, id_col, text_col)
+    rate = _rater(texts, trusted)
 
-    def rate(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes, lower, weight = WordHashes(), WordHashes(), ratios.value
-        for frame in frames:
-            rows = []
-            for text in frame["text"]:
-                raw = text.encode()
-                found = ngram_buckets(raw.lower().split(), lower)
-                rows.append((*surface(text, raw.split(), hashes),
-                             float(weight[found].mean()) if len(found) else 0.0))
-            out = pd.DataFrame(rows, columns=["n_words", "word_chars", "n_symbols", "n_dup_lines",
-                                              "n_repeat_words", "score"])
-            out.insert(0, "doc_id", frame["doc_id"].array)
-            yield out
-
-    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return texts.mapInPandas(
-        rate, "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
-        "n_repeat_words long, score double").withColumn("base_failed", failed).withColumn(
+    def table(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rates = pa.RecordBatch.from_pandas(rate(batch.column("text")), preserve_index=False)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *rates.columns], ["doc_id", *rates.schema.names])
+
+    return texts.mapInArrow(
+        table, "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
+        "n_repeat_words long, score double, base_failed boolean").withColumn(
         "kept", ~F.col("base_failed") & (F.col("score") >= threshold))
 
 
 def good_documents(docs: DataFrame, trusted: DataFrame, threshold: float = THRESHOLD,
                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that :func:`score_quality` keeps, all columns as they are."""
-    kept = score_quality(docs, trusted, threshold, id_col, text_col).where("kept")
-    key = fresh(docs, "kept_id")
-    return docs.join(kept.select(F.col("doc_id").alias(key)).distinct(),
-                     F.col(f"`{id_col}`").cast("long") == F.col(key), "left_semi")
+    """The rows of ``docs`` that :func:`score_quality` keeps, all columns as they are.
+    Rows are rated and dropped where they are read; none is shuffled."""
+    rate = _rater(_texts(docs, id_col, text_col), trusted)
+    column = docs.columns.index(text_col)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rates = rate(batch.column(column))
+            yield batch.filter(pa.array(~rates["base_failed"] & (rates["score"] >= threshold), pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
+def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    return docs.select(F.col(id_col).cast("long").alias("doc_id"),
+                       F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+
+
+def _rater(texts: DataFrame, trusted: DataFrame):
+    """A function from a column of texts to their counts, scores and failures."""
+    spark = texts.sparkSession
+    ship_package(spark)
+    ratios = spark.sparkContext.broadcast(log_ratios(texts, trusted))
+    hashes, lower = WordHashes(), WordHashes()
+
+    def rate(column: pa.Array) -> pd.DataFrame:
+        rows, weight = [], ratios.value
+        for text in column.to_pylist():
+            raw = (text or "").encode()
+            found = ngram_buckets(raw.lower().split(), lower)
+            rows.append((*surface(text or "", raw.split(), hashes),
+                         float(weight[found].mean()) if len(found) else 0.0))
+        out = pd.DataFrame(rows, columns=["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "score"])
+        counts = out.columns[:5]
+        out[counts] = out[counts].astype("int64")
+        out["score"] = out["score"].astype("float64")
+        out["base_failed"] = (out["n_words"] < 50) | (100 * out["n_repeat_words"] > 50 * out["n_words"])
+        return out
+    return rate

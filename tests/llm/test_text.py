@@ -8,7 +8,7 @@ import re
 import numpy as np
 import pytest
 
-from loomkit.llm import bpe, chat, html_text, mixing, quality, secret_scan, token_counts, toxicity
+from loomkit.llm import bloom, bpe, chat, html_text, mixing, quality, secret_scan, token_counts, toxicity
 
 TEXTS = [None, "", " \n ", "Hello  World's café <|endoftext|> 12", "ΑΣ a\x1cb 🙂 é́", "ab" * 4000,
          "the " * 30_000, "<|endoftext|>", "don't 'll ½ ²"]
@@ -134,8 +134,8 @@ def test_quality_tells_junk_from_text(spark):
 def test_quality_counts_every_trusted_document(spark, monkeypatch):
     docs = spark.range(60_000).selectExpr("id AS doc_id", "concat('w', id % 7, ' x') AS text")
     assert not quality.log_ratios(docs, docs.select("doc_id")).any()
-    for most in (quality.MOST_SHARED, 0):  # ids sent to every worker, and joined by a shuffle
-        monkeypatch.setattr(quality, "MOST_SHARED", most)
+    for most in (bloom.MOST_SHARED, 0):  # ids sent to every worker, and joined by a shuffle
+        monkeypatch.setattr(bloom, "MOST_SHARED", most)
         some = quality.log_ratios(docs, docs.where("doc_id % 7 < 3").select("doc_id"))
         assert ((some > 0.8).sum(), (some < -6).sum()) == (6, 8)  # words, and their pairs with x
 
@@ -194,6 +194,32 @@ def test_mix_meets_its_targets(spark):
     assert mixing.words_taken(docs.limit(0)).count() == 0
 
 
+def test_mix_takes_repeated_rows_apart(spark):
+    """Rows that share an id, some of them with equal texts, are documents of their own."""
+    rows = [(i // 3, f"w{i % 3 // 2} " * (20 + i // 3), "ab"[i % 2]) for i in range(240)] + [(None, "w " * 30, "a")] * 2
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = mixing.words_taken(docs, block_words=16, shard_blocks=32).toPandas()
+    assert len(got) == len(rows) and (got["taken"] <= 2 * got["size"]).all()
+    for target, part in got.groupby("target"):
+        assert abs(part["taken"].sum() - target) <= 32
+    mixed = mixing.mixed_documents(docs, block_words=16, shard_blocks=32).collect()
+    assert sum(len(r["text"].split()) for r in mixed) == got["taken"].sum()
+
+
+def test_mix_sends_no_slots_to_every_worker(spark):
+    docs = spark.createDataFrame([(1, "w " * 5000, "a")], "doc_id long, text string, source string")
+    _, pieces = mixing.mix_sources(docs, block_words=1, shard_blocks=8)
+    plan = pieces._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan.split("MapInPandas")[0]
+
+
+def test_shards_deal_out_every_block():
+    quota = np.array([0, 7, 40_000, 3_000_000_000_000])
+    dealt = [mixing.shard_counts(quota, 37, i, 5) for i in range(37)]
+    assert (sum(own for own, _ in dealt) == quota).all()
+    assert all((before == sum((own for own, _ in dealt[:i]), 0 * quota)).all() for i, (_, before) in enumerate(dealt))
+
+
 def test_permutation_reaches_every_number_once():
     for n in (1, 2, 7, 1000):
         assert sorted(mixing.permuted(np.arange(n), n, 3)) == list(range(n))
