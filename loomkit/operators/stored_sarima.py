@@ -41,6 +41,30 @@ def replay(y: np.ndarray, parameters: np.ndarray, steps: int = 0) -> tuple[np.nd
     return e[pad:pad + n], values[n:]
 
 
+def forecasts_from(y: np.ndarray, parameters: np.ndarray, known: np.ndarray, steps: int) -> np.ndarray:
+    """For each number of ``known`` leading values of ``y`` (``START`` or more) the next
+    ``steps`` values, as :func:`replay` gives them for that series alone.  One pass over
+    ``y`` yields the model's state at every point; all forecasts then advance together."""
+    ar, (ma_1, ma_2, weekly) = parameters[:4], parameters[4:]
+    ma = np.array([ma_1, ma_2, 0, 0, 0, 0, weekly, weekly * ma_1, weekly * ma_2])
+    e, _ = replay(y, parameters)
+    w = np.zeros(len(y))
+    w[START:] = y[START:] - y[START - 1:-1] - y[START - 7:-7] + y[:-START]
+    back = np.asarray(known, np.int64)[:, None] - np.arange(1, 10)
+
+    def latest(x: np.ndarray) -> np.ndarray:
+        return np.where(back >= 0, x[np.maximum(back, 0)], 0.0)
+
+    values, changes, errors, out = latest(y), latest(w)[:, :4], latest(e), np.empty((len(back), steps))
+    for i in range(steps):
+        change = changes @ ar + errors @ ma
+        out[:, i] = change + values[:, 0] + values[:, 6] - values[:, 7]
+        for held, new in ((values, out[:, i]), (changes, change), (errors, 0.0)):
+            held[:, 1:] = held[:, :-1].copy()
+            held[:, 0] = new
+    return out
+
+
 def stored_forecast(filled: DataFrame, parameters: DataFrame, steps: int = 8) -> DataFrame:
     """``steps`` days after each area's last day, without the first of them."""
     def run(pdf: pd.DataFrame) -> pd.DataFrame:

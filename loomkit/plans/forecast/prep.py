@@ -3,11 +3,13 @@ area temperatures, reserve extracts and forecast documents."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loomkit.functions import parse_any_date, parse_log_date, plain_decimal
+from loomkit.functions import parse_any_date, parse_log_date, parse_roc_month, plain_decimal, row_mean
 from loomkit.operators.cleaning import tag
 
 BLOCK = 24          # hourly lines per station block
@@ -151,14 +153,20 @@ def forecast_daily_mean(flat: DataFrame) -> DataFrame:
         F.avg("temperature").alias("mean_temp"), F.count(F.lit(1)).alias("values"))
 
 
-def roc_monthly_table(wide: DataFrame, period: str, city_cols: list[str],
+CITIES = [f"city_{i}" for i in range(1, 7)]
+
+
+def roc_monthly_table(wide: DataFrame, period: str, city_cols: list[str], keys: Sequence[str] = (),
                       min_roc_year: int = 108) -> DataFrame:
-    """Monthly city temperature table keyed by Minguo month text such as
-    ``109年 1月``: Gregorian year and month, the mean across the city columns
-    (skipping missing values) and only Minguo years from ``min_roc_year``."""
-    from loomkit.functions import parse_roc_month, row_mean
+    """Monthly city temperatures keyed by Minguo month text such as ``109年 1月``:
+    Gregorian year and month, the mean across the city columns with the sum and number
+    of the values behind it, and only Minguo years from ``min_roc_year``.  Rows that name
+    no single month, such as yearly means, are left out; rows equal in keys, month and
+    cities count once."""
     year, month = parse_roc_month(F.col(period))
-    out = wide.select(period, year.alias("year"), month.alias("month"), *city_cols,
-                      row_mean(*city_cols).alias("mean_temp"))
-    return out.where(F.col("year") >= F.lit(min_roc_year + 1911)).withColumn(
-        "month_start", F.make_date("year", "month", F.lit(1)))
+    out = wide.select(*keys, year.alias("year"), month.alias("month"), *city_cols).where(
+        F.col("month").between(1, 12) & (F.col("year") >= min_roc_year + 1911)).distinct()
+    values = F.filter(F.array(*city_cols), lambda x: x.isNotNull() & ~F.isnan(x))
+    return out.withColumns({
+        "mean_temp": row_mean(*city_cols), "month_start": F.make_date("year", "month", F.lit(1)),
+        "city_total": F.aggregate(values, F.lit(0.0), lambda total, x: total + x), "city_values": F.size(values)})

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loomkit.functions import minmax_scale
 from loomkit.operators import sarima, series, stats, stored_sarima
 from loomkit.operators.aggregates import pearson
-from loomkit.plans.forecast import models, prep
+from loomkit.plans.forecast import models, prep, replay
 from loomkit.plans.output import stored, stored_clean
 from loomkit.session import output_dir
 from loomkit.sources import read_table
@@ -253,3 +253,34 @@ def reserve_holdout_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight-day hold-out RMSE of the seasonal forecast and of the blend per area."""
     return models.holdout_backtest(area_temperature(spark, data_dir),
                                    reserve_series(spark, data_dir))
+
+
+def weekly_forecast_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors by day ahead of every past week's reserve forecast, each made from what was
+    known then: temperature regression, seasonal model and their blend."""
+    replayed = replay.replayed_forecasts(
+        stored(spark, area_temperature(spark, data_dir), "replay_temperature"),
+        stored(spark, reserve_series(spark, data_dir), "replay_reserve"),
+        stored(spark, forecast_means(spark, data_dir), "replay_forecasts"), _t(spark, data_dir, "sarima_parameters"))
+    return replay.errors_by_lead(replayed)
+
+
+def roc_monthly_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly city temperatures per area from Minguo month text, from Minguo year 108."""
+    return prep.roc_monthly_table(_t(spark, data_dir, "city_month_temperatures"), "month_text", prep.CITIES, ["grid_id"])
+
+
+def monthly_temperature_reserve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly city temperatures beside monthly mean reserve, on one scale, with their
+    correlation per area: whether temperature drives reserve."""
+    temps = roc_monthly_temperature(spark, data_dir).groupBy("grid_id", F.last_day("month_start").alias("month_end"))
+    temps = temps.agg(F.try_divide(F.sum("city_total"), F.sum("city_values")).alias("mean_temp")).where("mean_temp is not null")
+    both = temps.join(reserve_monthly_mean(spark, data_dir).drop("days"), ["grid_id", "month_end"])
+    area = Window.partitionBy("grid_id")
+
+    def scaled(name: str):
+        return minmax_scale(F.col(name), F.min(name).over(area), F.max(name).over(area))
+
+    drives = both.groupBy("grid_id").agg(pearson("mean_temp", "mean_mw").alias("correlation"))
+    return both.select("grid_id", "month_end", "mean_temp", "mean_mw", scaled("mean_temp").alias("temp_scaled"),
+                       scaled("mean_mw").alias("reserve_scaled")).join(drives, "grid_id")

@@ -153,6 +153,30 @@ SELECT grid_id, last_day(day) AS month_end, avg(reserve_mw) AS mean_mw, count(*)
 FROM reserve GROUP BY ALL
 """
 
+MONTHLY_TEMPERATURE_RESERVE_SQL = f"""
+WITH {RESERVE_CTE},
+months AS (
+  SELECT DISTINCT grid_id, regexp_extract(month_text, '(\\d+)\\s*年', 1) AS y, regexp_extract(month_text, '年\\s*(\\d+)\\s*月', 1) AS m,
+         city_1, city_2, city_3, city_4, city_5, city_6
+  FROM city_month_temperatures),
+cities AS (
+  SELECT grid_id, last_day(make_date(y::INTEGER + 1911, m::INTEGER, 1)) AS month_end,
+         unnest([city_1, city_2, city_3, city_4, city_5, city_6]) AS t
+  FROM months WHERE m <> '' AND y::INTEGER >= 108),
+temps AS (SELECT grid_id, month_end, avg(t) AS mean_temp FROM cities WHERE t IS NOT NULL GROUP BY ALL),
+means AS (SELECT grid_id, last_day(day) AS month_end, avg(reserve_mw) AS mean_mw FROM reserve GROUP BY ALL),
+both_means AS (SELECT * FROM temps JOIN means USING (grid_id, month_end)),
+bounds AS (
+  SELECT grid_id, min(mean_temp) AS t0, max(mean_temp) AS t1, min(mean_mw) AS r0, max(mean_mw) AS r1, count(*) AS n,
+         CASE WHEN count(*) > 1 AND min(mean_temp) < max(mean_temp) AND min(mean_mw) < max(mean_mw)
+              THEN corr(mean_temp, mean_mw) END AS correlation
+  FROM both_means GROUP BY ALL)
+SELECT grid_id, month_end, mean_temp, mean_mw,
+       CASE WHEN t1 > t0 THEN (mean_temp - t0) / (t1 - t0) ELSE 0 END AS temp_scaled,
+       CASE WHEN r1 > r0 THEN (mean_mw - r0) / (r1 - r0) ELSE 0 END AS reserve_scaled, correlation
+FROM both_means JOIN bounds USING (grid_id)
+"""
+
 RESERVE_WEEKDAY_PROFILE_SQL = f"""
 WITH {RESERVE_CTE}
 SELECT grid_id, (isodow(day) - 1)::INTEGER AS weekday, avg(reserve_mw) AS mean_mw, count(*) AS days

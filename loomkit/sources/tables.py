@@ -54,6 +54,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "sarima_parameters": _schema(
         ("grid_id", _L), ("ar_1", _D), ("ar_2", _D), ("ar_3", _D), ("ar_4", _D),
         ("ma_1", _D), ("ma_2", _D), ("seasonal_ma", _D)),
+    "city_month_temperatures": _schema(
+        ("grid_id", _L), ("month_text", _S), *[(f"city_{i}", _D) for i in range(1, 7)]),
 }
 
 

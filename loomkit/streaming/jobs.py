@@ -10,6 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from loomkit.plans.bidding import energy as en
@@ -17,7 +18,7 @@ from loomkit.plans.trading import bars as bx
 from loomkit.sources.tables import SCHEMAS
 from loomkit.streaming.upsert_log import batch_writer, latest_rows
 
-HOURLY_COLUMNS = ["household_id", "reading_time", "consumption", "generation", "net"]
+HOURLY_SCHEMA = "household_id long, reading_time timestamp_ntz, consumption double, generation double, net double"
 
 
 def file_stream(spark: SparkSession, table: str, path: str, files_per_batch: int | None) -> DataFrame:
@@ -60,7 +61,7 @@ def start_meter_balance(spark: SparkSession, source: str, sink: str, checkpoint:
 
 
 def meter_balance_table(spark: SparkSession, sink: str) -> DataFrame:
-    return latest_rows(spark, sink, ["household_id", "reading_time"], HOURLY_COLUMNS)
+    return latest_rows(spark, sink, ["household_id", "reading_time"], HOURLY_SCHEMA)
 
 
 def start_bar_ingest(spark: SparkSession, source: str, sink: str, checkpoint: str,
@@ -84,4 +85,5 @@ def start_bar_ingest(spark: SparkSession, source: str, sink: str, checkpoint: st
 
 
 def bar_table(spark: SparkSession, sink: str) -> DataFrame:
-    return spark.read.parquet(sink).where(F.col("status") == "clean").select(*bx.BAR_COLUMNS)
+    kinds = T.StructType([SCHEMAS["price_bars"][c] for c in bx.BAR_COLUMNS]).add("status", "string")
+    return spark.read.schema(kinds).parquet(sink).where(F.col("status") == "clean").select(*bx.BAR_COLUMNS)

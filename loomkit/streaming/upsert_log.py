@@ -23,10 +23,11 @@ def batch_writer(path: str, partition_cols: Sequence[str] = ()):
 
 
 def latest_rows(spark: SparkSession, path: str, keys: Sequence[str],
-                columns: Sequence[str]) -> DataFrame:
-    """Current table: per key, the row from the highest batch."""
-    log = spark.read.parquet(path)
-    others = [c for c in columns if c not in keys]
+                schema: str) -> DataFrame:
+    """Current table with the columns of ``schema`` (DDL text): per key, the row from the
+    highest batch; no rows while every batch has been empty."""
+    log = spark.read.schema(f"{schema}, batch_id long").parquet(path)
+    others = [c for c in log.columns if c not in keys and c != "batch_id"]
     latest = log.groupBy(*keys).agg(
         F.max_by(F.struct(*others), F.col("batch_id")).alias("_r"))
     return latest.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in others])

@@ -16,7 +16,7 @@ from loomkit.session import build_session
 
 TABLES = ["basket_orders", "prior_lines", "train_lines", "products", "weather_stations",
           "station_log_lines", "reserve_readings", "temp_forecasts", "price_bars",
-          "index_closes", "meter_readings", "bid_results", "documents"]
+          "index_closes", "meter_readings", "bid_results", "documents", "city_month_temperatures"]
 
 
 @pytest.fixture(scope="session")

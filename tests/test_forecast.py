@@ -18,6 +18,7 @@ CASES = [
     ("reserve_differences", sql.RESERVE_DIFFERENCES_SQL),
     ("reserve_series_extent", sql.RESERVE_SERIES_EXTENT_SQL),
     ("reserve_monthly_mean", sql.RESERVE_MONTHLY_MEAN_SQL),
+    ("monthly_temperature_reserve", sql.MONTHLY_TEMPERATURE_RESERVE_SQL),
     ("reserve_weekday_profile", sql.RESERVE_WEEKDAY_PROFILE_SQL),
     ("reserve_minmax_scaling", sql.RESERVE_MINMAX_SCALING_SQL),
     ("temperature_reserve_correlation", sql.TEMPERATURE_RESERVE_CORRELATION_SQL),

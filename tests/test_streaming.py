@@ -121,3 +121,13 @@ def test_reserve_upsert_keeps_each_extract_and_late_older_ones(spark):
     for _ in range(2):  # the older extract arrives late and stays after another restart
         assert values(upsert.merge_extracts(spark, rows, table)) == {
             "2020-01-01": 1.0, "2020-01-02": 3.0, "2020-01-03": 9.0}
+
+
+@pytest.mark.parametrize("table, start, result", [
+    ("meter_readings", jobs.start_meter_balance, jobs.meter_balance_table),
+    ("price_bars", jobs.start_bar_ingest, jobs.bar_table)])
+def test_stream_of_an_empty_table(spark, tmp_path, sf_tiny, table, start, result):
+    read_table(spark, sf_tiny, table).limit(0).write.parquet(f"{tmp_path}/in")
+    start(spark, f"{tmp_path}/in", f"{tmp_path}/out", f"{tmp_path}/state").awaitTermination()
+    got = result(spark, f"{tmp_path}/out")
+    assert got.count() == 0 and len(got.columns) >= 5
