@@ -4,8 +4,8 @@ used inside Spark tasks.
 Logit = first-order term (one weight per category value plus an affine
 function of the dense values) + pairwise term over the categorical
 embeddings, ``0.5 * sum_k((sum_f v_fk)^2 - sum_f v_fk^2)``, + a network on the
-flattened embeddings and dense values (two hidden layers with ReLU and
-dropout, then a linear output).  Every category code known from training has
+flattened embeddings and dense values (two hidden layers with batch norm, ReLU
+and dropout, then a linear output).  Every category code known from training has
 its own row in its field's weight tables; row 0 stands for all others and
 stays zero."""
 
@@ -14,7 +14,8 @@ from __future__ import annotations
 import numpy as np
 
 EMB = 8
-NORM_EPS = 1e-5  # added to a running variance
+NORM_EPS = 1e-5  # added to a variance
+NORM_MOMENTUM = 0.1  # a batch's share in the running mean and variance
 
 
 def init_params(buckets: list[int], n_dense: int, hidden: tuple[int, int] = (64, 64),
@@ -33,6 +34,9 @@ def init_params(buckets: list[int], n_dense: int, hidden: tuple[int, int] = (64,
         lim = np.sqrt(6.0 / (dims[i] + dims[i + 1]))
         p[f"W{i}"] = rng.uniform(-lim, lim, size=(dims[i], dims[i + 1]))
         p[f"b{i}"] = np.zeros(dims[i + 1])
+    for i, size in enumerate(hidden):
+        p |= {f"scale{i}": np.ones(size), f"shift{i}": np.zeros(size),
+              f"mean{i}": np.zeros(size), f"var{i}": np.ones(size)}
     return p
 
 
@@ -55,9 +59,11 @@ def _layers(p: dict) -> int:
 
 
 def forward(p: dict, idx: np.ndarray, dense: np.ndarray, dropout: float = 0.0,
-            rng: np.random.Generator | None = None):
+            rng: np.random.Generator | None = None, training: bool = False):
     """Logits for rows with bucket indices ``idx`` (rows x fields) and dense
-    values; returns the logits and a cache for :func:`backward`."""
+    values; returns the logits and a cache for :func:`backward`.  In training,
+    hidden layers are normalised by the batch's own mean and variance, which
+    also move the running ones in ``p``; otherwise by the running ones."""
     n, nf = idx.shape
     lin = p["bias"][0] + dense @ p["lin_dense"]
     for f in range(nf):
@@ -66,11 +72,21 @@ def forward(p: dict, idx: np.ndarray, dense: np.ndarray, dropout: float = 0.0,
     S = V.sum(axis=1)
     fm = 0.5 * ((S * S).sum(axis=1) - (V * V).sum(axis=(1, 2)))
     h = np.concatenate([V.reshape(n, -1), dense], axis=1)
-    acts, masks = [h], []
+    acts, masks, norms = [h], [], []
     L = _layers(p)
     for i in range(L):
         a = h @ p[f"W{i}"] + p[f"b{i}"]
         if i < L - 1:
+            mean, var = p[f"mean{i}"], p[f"var{i}"]
+            if training:
+                own_mean, own_var = a.mean(axis=0), a.var(axis=0)
+                mean += NORM_MOMENTUM * (own_mean - mean)
+                var += NORM_MOMENTUM * (own_var * n / max(n - 1, 1) - var)
+                mean, var = own_mean, own_var
+            spread = np.sqrt(var + NORM_EPS)
+            normed = (a - mean) / spread
+            norms.append((normed, spread))
+            a = normed * p[f"scale{i}"] + p[f"shift{i}"]
             r = np.maximum(a, 0.0)
             if dropout > 0 and rng is not None:
                 m = (rng.random(r.shape) >= dropout) / (1.0 - dropout)
@@ -82,7 +98,7 @@ def forward(p: dict, idx: np.ndarray, dense: np.ndarray, dropout: float = 0.0,
         else:
             h = a
     z = lin + fm + h[:, 0]
-    return z, (idx, dense, V, S, acts, masks)
+    return z, (idx, dense, V, S, acts, masks, norms, training)
 
 
 def normed_logits(tensors: dict, weights: np.ndarray, dense: np.ndarray) -> np.ndarray:
@@ -113,13 +129,20 @@ def weighted_loss(z: np.ndarray, y: np.ndarray, pos_weight: float) -> np.ndarray
 def backward(p: dict, cache, dz: np.ndarray) -> dict:
     """Gradient sums for every parameter given d(loss)/d(logit) per row;
     tables return ``(rows, grads)`` for the touched rows only."""
-    idx, dense, V, S, acts, masks = cache
+    idx, dense, V, S, acts, masks, norms, training = cache
     n, nf = idx.shape
     k = V.shape[2]
     g: dict = {"bias": np.array([dz.sum()]), "lin_dense": dense.T @ dz}
     L = _layers(p)
     delta = dz[:, None]
     for i in reversed(range(L)):
+        if i < L - 1:
+            normed, spread = norms[i]
+            g[f"scale{i}"], g[f"shift{i}"] = (delta * normed).sum(axis=0), delta.sum(axis=0)
+            delta = delta * p[f"scale{i}"]
+            if training:  # the batch's mean and variance depend on every row
+                delta = delta - delta.mean(axis=0) - normed * (delta * normed).mean(axis=0)
+            delta = delta / spread
         g[f"W{i}"] = acts[i].T @ delta
         g[f"b{i}"] = delta.sum(axis=0)
         if i > 0:

@@ -3,7 +3,8 @@
 Input windows are ``(rows, steps, features)``; the head is linear on the last
 step's output of the top layer; dropout is applied between layers during
 training.  :func:`loss_and_grads` returns gradient sums for the squared
-error, for data-parallel training."""
+error, for data-parallel training.  Work is done in the precision of the
+windows and parameters."""
 
 from __future__ import annotations
 
@@ -47,8 +48,8 @@ def forward(p: dict, X: np.ndarray, dropout: float = 0.0, rng=None):
     caches = []
     for layer in range(L):
         Wx, Wh, b = p[f"Wx{layer}"], p[f"Wh{layer}"], p[f"b{layer}"]
-        h = np.zeros((B, H))
-        c = np.zeros((B, H))
+        h = np.zeros((B, H), X.dtype)
+        c = np.zeros((B, H), X.dtype)
         hs, cache = [], []
         for t in range(T):
             z = inp[:, t, :] @ Wx + h @ Wh + b
@@ -63,7 +64,7 @@ def forward(p: dict, X: np.ndarray, dropout: float = 0.0, rng=None):
         out = np.stack(hs, axis=1)
         mask = None
         if layer < L - 1 and dropout > 0 and rng is not None:
-            mask = (rng.random(out.shape) >= dropout) / (1.0 - dropout)
+            mask = (rng.random(out.shape, X.dtype) >= dropout) / X.dtype.type(1.0 - dropout)
             out = out * mask
         caches.append((cache, mask))
         inp = out
@@ -79,17 +80,17 @@ def backward(p: dict, cache, dy: np.ndarray) -> dict:
     g = {"w_out": last.T @ dy, "b_out": np.array([dy.sum()])}
     B = dy.shape[0]
     T = len(caches[0][0])
-    d_out = np.zeros((B, T, H))
+    d_out = np.zeros((B, T, H), dy.dtype)
     d_out[:, -1, :] = dy[:, None] * p["w_out"][None, :]
     for layer in reversed(range(L)):
         steps, mask = caches[layer]
         if mask is not None:
             d_out = d_out * mask
         Wx, Wh = p[f"Wx{layer}"], p[f"Wh{layer}"]
-        gWx, gWh, gb = np.zeros_like(Wx), np.zeros_like(Wh), np.zeros(4 * H)
-        d_in = np.zeros((B, T, Wx.shape[0]))
-        dh_next = np.zeros((B, H))
-        dc_next = np.zeros((B, H))
+        gWx, gWh, gb = np.zeros_like(Wx), np.zeros_like(Wh), np.zeros(4 * H, dy.dtype)
+        d_in = np.zeros((B, T, Wx.shape[0]), dy.dtype)
+        dh_next = np.zeros((B, H), dy.dtype)
+        dc_next = np.zeros((B, H), dy.dtype)
         for t in reversed(range(T)):
             x, h_prev, c_prev, i, f, gg, o, tc = steps[t]
             dh = d_out[:, t, :] + dh_next

@@ -8,7 +8,6 @@ Scoring is one ``mapInPandas`` pass with broadcast weights."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -20,7 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loomkit.operators import deepfm
-from loomkit.operators.training import assign_batches, fit_data_parallel, grad_rows, training_sample
+from loomkit.operators.training import fit as fit_parameters
+from loomkit.operators.training import training_sample
 from loomkit.plans.basket.features import CATEGORICAL, DENSE
 from loomkit.session import ship_package
 
@@ -58,48 +58,38 @@ def dense_stats(rows: DataFrame) -> tuple[list, list, int]:
     return mean, [s if s > 0 else 1.0 for s in std], int(r["_n"])
 
 
-def _grad_fn(dropout: float, pos_weight: float, known: list):
-    def grad(pdf: pd.DataFrame, p: dict, rng: np.random.Generator):
-        idx = deepfm.table_rows(np.stack(pdf["codes"].to_numpy()), known)
-        dense = np.stack(pdf["dense_z"].to_numpy()).astype(float)
-        y = pdf["label"].to_numpy(dtype=float)
-        z, cache = deepfm.forward(p, idx, dense, dropout=dropout, rng=rng)
-        sig = 1.0 / (1.0 + np.exp(-z))
-        dz = pos_weight * y * (sig - 1.0) + (1.0 - y) * sig
-        g = deepfm.backward(p, cache, dz)
-        rows = []
-        for name, val in g.items():
-            if isinstance(val, tuple):
-                rows += grad_rows(name, val[1], val[0])
-            else:
-                rows += grad_rows(name, np.asarray(val))
-        return rows, float(len(y)), float(deepfm.weighted_loss(z, y, pos_weight).sum())
-    return grad
-
-
-def fit(spark: SparkSession, train_rows: DataFrame, epochs: int = 2, batch_rows: int = 4096,
-        max_rows: int = 65_536, lr: float = 0.01, dropout: float = 0.2,
-        pos_weight: float = POS_WEIGHT, seed: int = 42) -> ReorderModel:
+def fit(train_rows: DataFrame, epochs: int = 2, batch_rows: int = 256, max_rows: int = 65_536,
+        lr: float = 0.005, dropout: float = 0.2, pos_weight: float = POS_WEIGHT, seed: int = 42
+        ) -> ReorderModel:
     """Train on labelled feature rows (the training set), on a sample of about
-    ``max_rows`` of them when there are more.  Batches of about ``batch_rows``
-    are seeded hash groups of (order, product)."""
+    ``max_rows`` of them when there are more."""
     keys = ["order_id", "product_id"]
     mean, std, n = dense_stats(train_rows)
     sample = training_sample(train_rows, n, max_rows, seed, keys)
-    frame = model_frame(sample, mean, std).select(*keys, "codes", "dense_z",
-                                                  F.col("label").cast("double").alias("label"))
-    steps = max(1, math.ceil(min(n, max_rows) / batch_rows))
-    data = assign_batches(frame, steps, seed, keys).persist(StorageLevel.MEMORY_AND_DISK)
-    log: list = []
+    frame = model_frame(sample, mean, std).select(
+        *keys, "codes", "dense_z", F.col("label").cast("double").alias("label")).persist(
+        StorageLevel.MEMORY_AND_DISK)
+
+    def arrays(pdf: pd.DataFrame) -> list[np.ndarray]:
+        return [deepfm.table_rows(np.stack(pdf["codes"].to_numpy()), known),
+                np.stack(pdf["dense_z"].to_numpy()).astype(float), pdf["label"].to_numpy(float)]
+
+    def loss(p: dict, data: list[np.ndarray], rng: np.random.Generator) -> tuple[float, dict]:
+        idx, dense, y = data
+        z, cache = deepfm.forward(p, idx, dense, dropout, rng, training=True)
+        share = np.exp(-deepfm.softplus(-z))
+        grads = deepfm.backward(p, cache, pos_weight * y * (share - 1.0) + (1.0 - y) * share)
+        return float(deepfm.weighted_loss(z, y, pos_weight).sum()), grads
+
     try:
-        sets = data.agg(*[F.sort_array(F.collect_set(F.col("codes")[f])).alias(f"c{f}")
-                          for f in range(len(CATEGORICAL))]).first()
+        sets = frame.agg(*[F.sort_array(F.collect_set(F.col("codes")[f])).alias(f"c{f}")
+                           for f in range(len(CATEGORICAL))]).first()
         known = [np.array(x, np.int64) for x in sets]
         params = deepfm.init_params([len(x) + 1 for x in known], len(DENSE), seed=seed)
-        fit_data_parallel(spark, data, params, _grad_fn(dropout, pos_weight, known), epochs, steps,
-                          lr=lr, seed=seed, log=log)
+        log = fit_parameters(frame, min(n, max_rows), keys, params, arrays, loss, epochs, batch_rows,
+                             lr=lambda epoch: lr, seed=seed)
     finally:
-        data.unpersist()
+        frame.unpersist()
     return ReorderModel(params, mean, std, known, log)
 
 

@@ -134,7 +134,7 @@ def _trained(spark: SparkSession, data_dir: str):
     scoring of it read the same table."""
     from loomkit.plans.basket import model as mdl
     train = stored(spark, training_rows(spark, data_dir), "reorder_training_set")
-    return mdl, mdl.fit(spark, train), train
+    return mdl, mdl.fit(train), train
 
 
 def reorder_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,7 +44,7 @@ def stream_trade_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     trader over the bar table; returns the actions written by the stream."""
     from loomkit.plans.trading import model as mdl
     from loomkit.plans.trading import queries as trading
-    params, _ = mdl.fit(spark, trading.window_samples(spark, data_dir))
+    params, _ = mdl.fit(trading.window_samples(spark, data_dir))
     base = output_dir(spark, "stream_trade_actions")
     bars = jobs.file_stream(spark, "price_bars", table_path(data_dir, "price_bars"), None)
     trader.start(spark, bars, params, f"{base}/table", f"{base}/checkpoint").awaitTermination()

@@ -2,24 +2,21 @@
 
 Training samples are the per-column scaled training windows; inference
 windows scale all four prices by the symbol's training open bounds, as the
-trader does.  Training is data-parallel (one Spark job per step, weights of a
+trader does.  Training uses every sample (one Spark job per epoch, weights of a
 fixed size broadcast); prediction is one ``mapInPandas`` pass."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loomkit.operators import lstm
+from loomkit.operators import lstm, training
 from loomkit.operators.chunked import chunk_window, drop_halo, with_halo
-from loomkit.operators.training import assign_batches, fit_data_parallel, grad_rows, training_sample
 from loomkit.plans.trading import bars as bx
 from loomkit.session import ship_package
 from loomkit.sources.tensors import read_tensors
@@ -30,16 +27,13 @@ LR_CUT_EPOCH = 10   # the learning rate drops tenfold after this many epochs
 DROPOUT = 0.5
 
 
-def _grad_fn(dropout: float):
-    def grad(pdf: pd.DataFrame, p: dict, rng: np.random.Generator):
-        X = np.array([np.stack(w) for w in pdf["window"]], dtype=float)
-        y = pdf["label"].to_numpy(dtype=float)
-        loss, g = lstm.loss_and_grads(p, X, y, dropout, rng)
-        rows = []
-        for name, val in g.items():
-            rows += grad_rows(name, np.asarray(val))
-        return rows, float(len(y)), loss
-    return grad
+def _arrays(pdf: pd.DataFrame) -> list[np.ndarray]:
+    return [np.array([np.stack(w) for w in pdf["window"]], dtype=np.float32),
+            pdf["label"].to_numpy(dtype=np.float32)]
+
+
+def _loss(p: dict, data: list[np.ndarray], rng: np.random.Generator) -> tuple[float, dict]:
+    return lstm.loss_and_grads(p, *data, DROPOUT, rng)
 
 
 def complete_samples(samples: DataFrame) -> DataFrame:
@@ -48,28 +42,14 @@ def complete_samples(samples: DataFrame) -> DataFrame:
     return samples.where(ok & F.col("label").isNotNull())
 
 
-def fit(spark: SparkSession, samples: DataFrame, epochs: int = EPOCHS, batch_rows: int = 4096,
-        max_rows: int = 32_768, hidden: int = 64, seed: int = 42) -> tuple[dict, list]:
-    """Train on the complete samples, on about ``max_rows`` of them when there
-    are more.  Returns the weights and the log of epochs."""
-    keys = ["symbol", "label_seq"]
-    complete = complete_samples(samples).select(*keys, "window", "label")
-    chosen = training_sample(complete, complete.count(), max_rows, seed, keys)
-    # spread samples over every core once (windows often leave few partitions)
-    base = chosen.repartition(
-        spark.sparkContext.defaultParallelism, "symbol", "label_seq").persist(
-        StorageLevel.MEMORY_AND_DISK)
-    n = base.count()
-    steps = max(1, math.ceil(n / batch_rows))
-    data = assign_batches(base, steps, seed, keys)
-    params = lstm.init_params(4, hidden, 2, seed=seed)
-    log: list = []
-    try:
-        fit_data_parallel(spark, data, params, _grad_fn(DROPOUT), epochs, steps, lr=LR,
-                          seed=seed, lr_schedule=lambda e: LR if e < LR_CUT_EPOCH else LR / 10,
-                          log=log)
-    finally:
-        base.unpersist()
+def fit(samples: DataFrame, epochs: int = EPOCHS, hidden: int = 64, seed: int = 42
+        ) -> tuple[dict, list]:
+    """Train on all complete samples.  Returns the weights and the log of
+    epochs."""
+    complete = complete_samples(samples).select("symbol", "label_seq", "window", "label")
+    params = {k: v.astype(np.float32) for k, v in lstm.init_params(4, hidden, 2, seed=seed).items()}
+    log = training.fit(complete, complete.count(), ["symbol", "label_seq"], params, _arrays, _loss,
+                       epochs, lr=lambda e: LR if e < LR_CUT_EPOCH else LR / 10, seed=seed)
     return params, log
 
 

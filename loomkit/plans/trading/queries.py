@@ -147,7 +147,7 @@ def last_window_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _fit_sequence(spark: SparkSession, data_dir: str):
     from loomkit.plans.trading import model as mdl
-    return mdl, *mdl.fit(spark, window_samples(spark, data_dir))
+    return mdl, *mdl.fit(window_samples(spark, data_dir))
 
 
 def sequence_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:

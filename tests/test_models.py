@@ -3,6 +3,7 @@ is learned, and the seasonal model recovers known parameters."""
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from loomkit.operators import deepfm, lstm, sarima, stats
@@ -28,23 +29,26 @@ def _check_grads(loss, params, grads, rng, skip_zero_rows=False):
     return worst
 
 
-def test_deepfm_gradients():
+@pytest.mark.parametrize("training", [False, True])
+def test_deepfm_gradients(training):
     rng = np.random.default_rng(0)
     p = deepfm.init_params([20, 5], 3, (4, 3), k=2, seed=1)
     for k in p:
-        p[k] = p[k] + rng.normal(0, 0.3, size=p[k].shape)
+        p[k] = p[k] + (rng.random if k.startswith("var") else rng.normal)(size=p[k].shape) * 0.3
     idx = np.stack([rng.integers(0, 20, 15), rng.integers(0, 5, 15)], 1)
     x = rng.normal(size=(15, 3))
     y = (rng.random(15) < 0.3).astype(float)
 
     def loss():
-        z, _ = deepfm.forward(p, idx, x)
+        z, _ = deepfm.forward(p, idx, x, training=training)
         return deepfm.weighted_loss(z, y, 9.0).sum()
 
-    z, cache = deepfm.forward(p, idx, x)
+    z, cache = deepfm.forward(p, idx, x, training=training)
     s = 1 / (1 + np.exp(-z))
     g = deepfm.backward(p, cache, 9.0 * y * (s - 1) + (1 - y) * s)
-    assert _check_grads(loss, p, g, rng) < 1e-6
+    learned = {k: v for k, v in p.items() if not k.startswith(("mean", "var"))}
+    assert set(g) == set(learned)
+    assert _check_grads(loss, learned, g, rng) < 1e-6
 
 
 def test_lstm_gradients():
@@ -77,7 +81,7 @@ def test_reorder_model_learns_planted_signal(spark):
         "prior_dspo_mean": rng.random(n), "prior_dspo_var": rng.random(n),
         "user_dep_ratio": rng.random(n), "user_aisle_ratio": rng.random(n), "label": label})
     rows = spark.createDataFrame(pdf)
-    model = mdl.fit(spark, rows, epochs=3, batch_rows=500, lr=0.02)
+    model = mdl.fit(rows, epochs=3, batch_rows=500, lr=0.02)
     assert model.log[-1]["mean_loss"] < model.log[0]["mean_loss"]
     scored = mdl.score(spark, model, rows).join(rows.select("order_id", "product_id", "label"),
                                                 ["order_id", "product_id"])
@@ -137,7 +141,7 @@ def test_reorder_model_round_trip(spark, sf_tiny):
     from loomkit.plans.basket import model as mdl
     from loomkit.plans.basket import queries as bq
     train = bq.training_rows(spark, sf_tiny)
-    model = mdl.fit(spark, train, epochs=1)
+    model = mdl.fit(train, epochs=1)
     path = tempfile.mkdtemp(prefix="loomkit-test-weights-") + "/w"
     mdl.weights_frame(spark, model).write.parquet(path)
     back = mdl.load(spark, path)
@@ -164,19 +168,70 @@ def test_every_known_code_has_its_own_weights():
     assert deepfm.table_rows(np.array([[8]]), [np.array([], np.int64)]).tolist() == [[0]]
 
 
-def test_gradient_rows_do_not_grow_with_batches():
-    from loomkit.operators.training import grad_rows, partition_gradients
+def test_running_norms_approach_those_of_the_batch():
+    rng = np.random.default_rng(8)
+    p = deepfm.init_params([4], 3, seed=1)
+    idx, dense = rng.integers(0, 4, (500, 1)), rng.normal(2, 3, (500, 3))
+    for _ in range(200):
+        batch = deepfm.forward(p, idx, dense, training=True)[0]
+    assert np.allclose(batch, deepfm.forward(p, idx, dense)[0], atol=0.02)
+
+
+def _line(arrays, p, touched):
+    """Squared error of ``w * x + t[touched]`` and its gradients."""
+    x, y = arrays
+    err = p["w"][0] * x + p["t"][touched, 0] - y
+    return float(err @ err), {"w": np.array([2 * err @ x]), "t": (np.array([touched]), np.array([[2 * err.sum()]]))}
+
+
+def _fit_line(rows, n, epochs=3):
+    from loomkit.operators import training
+    p = {"w": np.zeros(1), "t": np.zeros((3, 1))}
+    log = training.fit(rows, n, ["k"], p, lambda pdf: [pdf["x"].to_numpy(), pdf["y"].to_numpy()],
+                       lambda p, arrays, rng: _line(arrays, p, 1), epochs, batch_rows=64, lr=lambda e: 0.05)
+    return p, log
+
+
+def test_training_uses_every_row_whatever_the_partitions(spark):
+    n = 9_000
+    x = F.pmod(F.xxhash64("k"), F.lit(1000)) / 500 - 1
+    rows = spark.range(n).select(F.col("id").alias("k"), x.alias("x"), (3 * x + 2).alias("y"))
+    (p, log), (q, _) = _fit_line(rows.repartition(7), n), _fit_line(rows.coalesce(1), n)
+    assert [e["rows"] for e in log] == [n] * 3
+    assert log[0]["mean_loss"] > 5 * log[-1]["mean_loss"]
+    assert abs(p["w"][0] - 3) < 0.2 and abs(p["t"][1, 0] - 2) < 0.2
+    assert p["t"][0, 0] == p["t"][2, 0] == 0  # rows of a table that no batch touched
+    assert all(np.allclose(p[k], q[k], atol=1e-12) for k in p)
 
-    def grad(pdf, weights, rng):
-        total = np.array([pdf["x"].sum(), 1.0 * len(pdf)])
-        return grad_rows("w", total) + grad_rows("t", total[None, :], np.array([3])), len(pdf), 0.5
 
-    pdf = pd.DataFrame({"x": np.arange(60.0)})
-    one = partition_gradients(iter([pdf]), grad, {}, None)
-    many = partition_gradients((pdf[i:i + 5] for i in range(0, 60, 5)), grad, {}, None)
-    assert len(one) == len(many) == 3
-    assert [g.tolist() for g in one["g"][1:]] == [g.tolist() for g in many["g"][1:]] == [[1770.0, 60.0]] * 2
-    assert many["g"][0].tolist() == [60.0, 6.0]
+def test_an_epoch_of_training_is_one_job(spark):
+    def jobs(n, epochs):
+        rows = spark.range(n).select(F.col("id").alias("k"), F.lit(1.0).alias("x"), F.lit(2.0).alias("y"))
+        group = f"fit-{n}-{epochs}"
+        spark.sparkContext.setJobGroup(group, "count jobs")
+        _fit_line(rows, n, epochs)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert jobs(12_000, 2) == jobs(3_000, 2)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_training_on_no_rows_leaves_parameters(spark):
+    rows = spark.range(0).select(F.col("id").alias("k"), F.lit(1.0).alias("x"), F.lit(2.0).alias("y"))
+    p, log = _fit_line(rows, 0, epochs=1)
+    assert p["w"][0] == 0 and log == [{"epoch": 1, "rows": 0, "mean_loss": None}]
+
+
+def test_sequence_model_learns_the_last_open(spark):
+    from loomkit.plans.trading import model as tm
+    rng = np.random.default_rng(6)
+    windows = rng.random((1500, 10, 4))
+    samples = spark.createDataFrame(
+        [("a", i, w.tolist(), float(w[-1, 0])) for i, w in enumerate(windows)],
+        "symbol string, label_seq long, window array<array<double>>, label double")
+    _, log = tm.fit(samples, epochs=12, hidden=16)
+    assert [e["rows"] for e in log] == [1500] * 12
+    assert log[-1]["mean_loss"] < 0.5 * log[0]["mean_loss"]
 
 
 def test_training_sample_is_bounded_and_repeatable(spark):
