@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -57,3 +57,38 @@ def rmse(actual: Column | str, predicted: Column | str) -> Column:
     a = F.col(actual) if isinstance(actual, str) else actual
     p = F.col(predicted) if isinstance(predicted, str) else predicted
     return F.sqrt(F.avg(F.pow(a - p, 2)))
+
+
+def exact_quantiles(df: DataFrame, keys: list[str], value: str, quantiles: dict[str, float],
+                    buckets: int = 200) -> DataFrame:
+    """Per key, ``n`` and exact quantiles of ``value`` (linear interpolation at
+    0-based position ``p * (n - 1)``); null values and keys are left out.
+
+    No key's values are sorted in one task.  Approximate quantiles cut them into
+    even buckets, counts per bucket tell which ones hold the wanted ranks, and
+    only those are ranked, with repeated values counted once.  The cuts decide
+    how even the buckets are, never the result."""
+    v = F.col(value)
+    df = df.dropna(subset=[*keys, value])
+    cuts = df.groupBy(*keys).agg(F.count(v).alias("n"), F.percentile_approx(
+        v, [b / buckets for b in range(1, buckets)], 10 * buckets).alias("_cuts"))
+    dealt = df.groupBy(*keys, v.alias("_v")).agg(F.count(F.lit(1)).alias("_times")).join(cuts, keys).withColumn(
+        "_bucket", F.size(F.filter("_cuts", lambda cut: cut < F.col("_v")))).drop("_cuts")
+    place = {name: p * (F.col("n") - 1) for name, p in quantiles.items()}
+    ranks = [f(at) for at in place.values() for f in (F.floor, F.ceil)]
+    sizes = dealt.groupBy(*keys, "_bucket", "n").agg(F.sum("_times").alias("_size")).withColumn(
+        "_before", F.sum("_size").over(Window.partitionBy(*keys).orderBy("_bucket")) - F.col("_size"))
+    wanted = sizes.where(F.exists(F.array(*ranks), lambda r: (r >= F.col("_before")) & (
+        r < F.col("_before") + F.col("_size")))).drop("n", "_size")
+    upto = F.col("_before") + F.sum("_times").over(Window.partitionBy(*keys, "_bucket").orderBy("_v"))
+    ranked = dealt.join(wanted, [*keys, "_bucket"]).withColumn("_upto", upto)
+
+    def at_rank(rank: Column) -> Column:
+        return F.max(F.when((rank < F.col("_upto")) & (rank >= F.col("_upto") - F.col("_times")), F.col("_v")))
+
+    found = ranked.groupBy(*keys, "n").agg(*[
+        at_rank(f(at)).alias(f"_{side}_{name}") for name, at in place.items()
+        for side, f in (("lower", F.floor), ("upper", F.ceil))])
+    return found.select(*keys, "n", *[
+        (F.col(f"_lower_{name}") + (F.col(f"_upper_{name}") - F.col(f"_lower_{name}")) * (at - F.floor(at))
+         ).alias(name) for name, at in place.items()])

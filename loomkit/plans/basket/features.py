@@ -100,6 +100,28 @@ def bought_together(lines: DataFrame, partners: int = 10) -> DataFrame:
         (F.col("orders_together") * F.lit(float(n_orders)) / (F.col("n_own") * F.col("n_other"))).alias("lift"))
 
 
+def suggestions(orders: DataFrame, lines: DataFrame, partners: DataFrame, most: int = 10) -> DataFrame:
+    """For each customer, the ``most`` products they never bought with the
+    highest total confidence over the products they did (ties: lower id), and
+    the product that speaks for each most.
+
+    ``partners`` lists a fixed number of products for each product, so rows grow
+    with what customers bought, not with pairs of products.  Bought products are
+    told from new ones by the same grouping that adds up the confidence."""
+    bought = lines.join(orders.select("order_id", "user_id"), "order_id").select(
+        "user_id", "product_id").distinct()
+    offers = bought.join(partners.select("product_id", "partner_id", "confidence"), "product_id").select(
+        "user_id", F.col("partner_id").alias("product_id"), "confidence", F.col("product_id").alias("because_id"))
+    own = bought.select("*", F.lit(None).cast("double").alias("confidence"), F.lit(None).cast("long").alias("because_id"))
+    reason = F.struct("confidence", (-F.col("because_id")).alias("id"))
+    scored = offers.unionByName(own).groupBy("user_id", "product_id").agg(
+        F.count_if(F.col("confidence").isNull()).alias("_bought"), F.round(F.sum("confidence"), 9).alias("score"),
+        (-F.max(F.when(F.col("confidence").isNotNull(), reason))["id"]).alias("because_id"))
+    order = Window.partitionBy("user_id").orderBy(F.col("score").desc(), "product_id")
+    return scored.where(F.col("_bought") == 0).withColumn("rank", F.row_number().over(order)).where(
+        F.col("rank") <= most).select("user_id", "product_id", "rank", "score", "because_id")
+
+
 def _history(orders: DataFrame, prior_lines: DataFrame, train_lines: DataFrame | None,
              products: DataFrame) -> DataFrame:
     """Distinct known-product lines joined to their (clean) orders, keeping

@@ -204,3 +204,19 @@ def score_with_stored_model(spark: SparkSession, data_dir: str, weights_path: st
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each product, the ten products most often in the same orders."""
     return fx.bought_together(ingest_order_lines(spark, data_dir))
+
+
+def customer_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to ten products for each customer that they never bought, from what
+    is often bought together with their own."""
+    lines = stored(spark, ingest_order_lines(spark, data_dir), "suggestion_lines")
+    (orders,) = _inputs(spark, data_dir, "basket_orders")
+    return fx.suggestions(fx.clean_orders(orders), lines, fx.bought_together(lines))
+
+
+def reorder_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the reorder model ranks products of customers that it never
+    learned from, beside the plain purchase count."""
+    from loomkit.plans.basket import validation
+    return validation.cross_validate(
+        spark, stored(spark, training_rows(spark, data_dir), "reorder_training_set"))

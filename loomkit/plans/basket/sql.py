@@ -222,3 +222,19 @@ SELECT r.product_id, r.partner_id, r.rank::INTEGER AS rank, r.together AS orders
 FROM ranked r JOIN holding a ON a.product_id = r.product_id JOIN holding b ON b.product_id = r.partner_id
 WHERE r.rank <= 10
 """
+
+CUSTOMER_SUGGESTIONS_SQL = f"""
+WITH partners AS ({PRODUCTS_BOUGHT_TOGETHER_SQL}), lines AS ({INGEST_ORDER_LINES_SQL}),
+orders AS ({INGEST_BASKET_ORDERS_SQL}),
+bought AS (SELECT DISTINCT user_id, product_id FROM lines JOIN orders USING (order_id)),
+scored AS (
+  SELECT b.user_id, p.partner_id AS product_id, round(sum(p.confidence), 9) AS score,
+         first(b.product_id ORDER BY p.confidence DESC, b.product_id) AS because_id
+  FROM bought b JOIN partners p USING (product_id)
+  WHERE NOT EXISTS (FROM bought o WHERE o.user_id = b.user_id AND o.product_id = p.partner_id)
+  GROUP BY ALL)
+SELECT user_id, product_id,
+       row_number() OVER (PARTITION BY user_id ORDER BY score DESC, product_id)::INTEGER AS rank,
+       score, because_id
+FROM scored QUALIFY rank <= 10
+"""

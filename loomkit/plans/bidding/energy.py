@@ -105,6 +105,37 @@ def load_profile(hourly: DataFrame, slots: DataFrame, days: int = PROFILE_DAYS)
                       F.coalesce("generation_n", F.lit(0)).cast("long").alias("generation_n"))
 
 
+def profile_errors(hourly: DataFrame, days: int = PROFILE_DAYS) -> DataFrame:
+    """How well :func:`load_profile` would have foreseen each past day from the
+    readings up to the day before: per household and hour of day, the forecasts,
+    the root mean square error of the net load, and how many forecasts had the
+    wrong sign, so that a bid plan would have bought instead of sold.
+
+    A household's hour has one row a day, so its window stays short.  Days need
+    a reading on the day before and ``days`` days of history."""
+    household, day = Window.partitionBy("household_id", "hour"), F.to_date("reading_time")
+    past = household.orderBy("day_no").rangeBetween(-days, -1)
+    dates = hourly.groupBy("household_id", day.alias("issued")).agg(F.lit(1))
+    first = dates.groupBy("household_id").agg(F.min("issued").alias("first"))
+    issued = dates.join(first, "household_id").where(
+        F.datediff("issued", "first") >= days - 1).select(
+        "household_id", (F.datediff("issued", F.lit("1970-01-01")) + 1).alias("day_no"))
+    slots = energy_balance(hourly).withColumn("hour", F.hour("reading_time").cast("int")).withColumn(
+        "day_no", F.datediff(day, F.lit("1970-01-01"))).withColumn(
+        "foreseen", F.avg(GENERATION).over(past) - F.avg(CONSUMPTION).over(past))
+    on_the_hour = F.col("reading_time") == F.date_trunc("hour", "reading_time")
+    judged = slots.where(on_the_hour).join(issued, ["household_id", "day_no"], "left_semi").dropna(
+        subset=["foreseen", "net"])
+
+    def side(net: str):
+        return F.when(F.abs(net) > 1e-6, F.signum(net)).otherwise(F.lit(0.0))
+
+    return judged.groupBy("household_id", "hour").agg(
+        F.count(F.lit(1)).alias("forecasts"),
+        F.sqrt(F.avg(F.pow(F.col("foreseen") - F.col("net"), F.lit(2)))).alias("net_rmse"),
+        F.count_if(side("foreseen") * side("net") < 0).alias("wrong_side"))
+
+
 def outcome_daily(bids: DataFrame) -> DataFrame:
     traded = F.col("fill_state").isin("filled", "partial")
     vol = F.when(traded, F.col("trade_volume"))

@@ -49,6 +49,11 @@ def next_day_load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return en.load_profile(en.hourly_meter(readings), en.next_day_slots(readings))
 
 
+def load_profile_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of the load profile over every past day, as a bid plan would have used it."""
+    return en.profile_errors(en.hourly_meter(_t(spark, data_dir, "meter_readings")))
+
+
 def bid_outcome_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per household and day: counts by fill state, volumes bought and sold, traded price."""
     return en.outcome_daily(en.bid_results_clean(_t(spark, data_dir, "bid_results")))

@@ -100,3 +100,28 @@ SELECT v.household_id, v.day, count(*) AS hours, sum(greatest(net, 0) * price) A
 FROM valued v LEFT JOIN own o ON o.household_id = v.household_id AND o.day = v.day
 GROUP BY v.household_id, v.day
 """
+
+LOAD_PROFILE_REPLAY_SQL = f"""
+WITH {HOURLY_CTE},
+days AS (SELECT DISTINCT household_id, reading_time::DATE AS d FROM hourly),
+issued AS (
+  SELECT household_id, d FROM days
+  QUALIFY d >= min(d) OVER (PARTITION BY household_id) + 6),
+slots AS (
+  SELECT i.household_id, i.d, a.reading_time, a.generation - a.consumption AS net
+  FROM issued i JOIN hourly a
+    ON a.household_id = i.household_id AND a.reading_time::DATE = i.d + 1
+       AND a.reading_time = date_trunc('hour', a.reading_time)),
+judged AS (
+  SELECT s.household_id, s.reading_time, any_value(s.net) AS net,
+         avg(h.generation) - avg(h.consumption) AS foreseen
+  FROM slots s JOIN hourly h
+    ON h.household_id = s.household_id AND hour(h.reading_time) = hour(s.reading_time)
+       AND h.reading_time::DATE BETWEEN s.d - 6 AND s.d
+  GROUP BY ALL)
+SELECT household_id, hour(reading_time)::INTEGER AS hour, count(*) AS forecasts,
+       sqrt(avg((foreseen - net) ** 2)) AS net_rmse,
+       count(*) FILTER (WHERE (foreseen > 1e-6 AND net < -1e-6) OR (foreseen < -1e-6 AND net > 1e-6))
+         AS wrong_side
+FROM judged WHERE foreseen IS NOT NULL AND net IS NOT NULL GROUP BY ALL
+"""

@@ -99,6 +99,33 @@ def predict(spark: SparkSession, params: dict, windows: DataFrame,
     return windows.select("symbol", "seq", *keep, "window").mapInPandas(run, schema)
 
 
+def next_open_errors(scaled: DataFrame, params: dict) -> DataFrame:
+    """Per symbol, how well the model foresees the open of testing bars that
+    follow ``WINDOW`` bars without a missing price: root mean square errors in
+    price units, for the model and for the preceding open, and how often both
+    the forecast and the actual open lie on the same side of the preceding one.
+    Symbols whose training opens are all equal have no scale and no row."""
+    h = with_halo(scaled.where("o_max > o_min"), "seq", bx.WINDOW)
+    before = chunk_window(["symbol"], "seq").rowsBetween(-bx.WINDOW, -1)
+    rows = drop_halo(h.withColumn("window", F.collect_list(
+        F.array(*[f"{p}_s" for p in bx.PRICES])).over(before)))
+    ready = rows.where((F.col("dataset") != bx.TRAINING) & (F.size("window") == bx.WINDOW)
+                       & F.forall(F.flatten("window"), lambda x: x.isNotNull()))
+    last = F.element_at(F.element_at("window", -1), 1)
+    preds = predict(scaled.sparkSession, params,
+                    ready.withColumn("last", last).withColumn("width", F.col("o_max") - F.col("o_min")),
+                    keep=("open_s", "last", "width"))
+    rise, foreseen = F.col("open_s") - F.col("last"), F.col("prediction") - F.col("last")
+
+    def rmse(forecast: str):
+        return F.sqrt(F.avg(F.pow((F.col(forecast) - F.col("open_s")) * F.col("width"), F.lit(2))))
+
+    return preds.groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("forecasts"), rmse("prediction").alias("model_rmse"),
+        rmse("last").alias("naive_rmse"),
+        F.count_if(F.signum(rise) * F.signum(foreseen) > 0).alias("direction_hits"))
+
+
 def decision_rows(bars: DataFrame) -> DataFrame:
     """Rows the trader acts on: the last training bar and every testing bar
     of symbols with more than ``WINDOW`` training bars and a testing bar

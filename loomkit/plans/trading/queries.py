@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomkit.operators import windows
+from loomkit.operators.aggregates import exact_quantiles
 from loomkit.operators.chunked import chunk_window, drop_halo, with_halo
 from loomkit.operators.ordering import tail_rows
 from loomkit.plans.output import stored, stored_clean
@@ -72,11 +73,8 @@ def _training_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def return_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact 30% and 70% quantiles (linear interpolation) of training returns."""
-    r = _training_returns(spark, data_dir)
-    return r.groupBy("symbol").agg(
-        F.count(F.lit(1)).alias("n_returns"),
-        F.percentile("r", 0.3).alias("q30"), F.percentile("r", 0.7).alias("q70")
-    ).where(F.col("n_returns") >= 2)
+    found = exact_quantiles(_training_returns(spark, data_dir), ["symbol"], "r", {"q30": 0.3, "q70": 0.7})
+    return found.withColumnRenamed("n", "n_returns").where(F.col("n_returns") >= 2)
 
 
 def return_thresholds_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,6 +172,14 @@ def sequence_model_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
                         (F.col("prediction") - F.col("next_open_s")).alias("error"))
 
 
+def next_open_model_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of the stored next-open model over every symbol's testing bars,
+    beside those of expecting the preceding open again."""
+    from loomkit.plans.trading import model as mdl
+    params = mdl.stored_params(read_table(spark, data_dir, "model_weights"))
+    return mdl.next_open_errors(bx.scale_by_open_bounds(_bars(spark, data_dir)), params)
+
+
 def actions_with_model(spark: SparkSession, bars: DataFrame, params: dict) -> DataFrame:
     """Actions of the trader for distinct bars and given model weights."""
     from loomkit.plans.trading import model as mdl

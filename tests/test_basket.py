@@ -22,6 +22,7 @@ CASES = [
     ("product_reorder_rates", sql.PRODUCT_REORDER_RATES_SQL),
     ("orders_since_last_purchase", sql.ORDERS_SINCE_LAST_PURCHASE_SQL),
     ("products_bought_together", sql.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    ("customer_suggestions", sql.CUSTOMER_SUGGESTIONS_SQL),
 ]
 
 

@@ -18,6 +18,7 @@ CASES = [
     ("bid_outcome_daily", sql.BID_OUTCOME_DAILY_SQL),
     ("bid_fill_rates", sql.BID_FILL_RATES_SQL),
     ("energy_market_value", sql.ENERGY_MARKET_VALUE_SQL),
+    ("load_profile_replay", sql.LOAD_PROFILE_REPLAY_SQL),
 ]
 
 

@@ -274,3 +274,22 @@ def test_stored_sarima_recovers_innovations_and_continues_the_series(spark):
     assert d.n == 40 and abs(d["mean"] - r.mean()) < 1e-9
     assert abs(d.variance_ratio - (r[-13:] ** 2).sum() / (r[:13] ** 2).sum()) < 1e-9
     assert abs(d.durbin_watson - (np.diff(r) ** 2).sum() / (r ** 2).sum()) < 1e-9
+
+
+def test_pair_share_equals_counting_pairs(spark):
+    from loomkit.plans.basket.validation import pair_share
+    rng = np.random.default_rng(9)
+    score, label = rng.integers(0, 12, 300), rng.integers(0, 2, 300)
+    rows = spark.createDataFrame(pd.DataFrame({"s": score, "label": label})).repartition(5)
+    pos, neg = score[label == 1][:, None], score[label == 0][None, :]
+    assert np.isclose(pair_share(rows, "s"), (pos > neg).mean() + 0.5 * (pos == neg).mean())
+
+
+def test_cross_validation_scores_every_customer_once(spark, sf_tiny):
+    from loomkit.plans.basket import queries as bq
+    train = bq.training_rows(spark, sf_tiny)
+    rows = {r["fold"]: r for r in bq.reorder_cross_validation(spark, sf_tiny).collect()}
+    want = train.groupBy(F.pmod("user_id", F.lit(3)).alias("fold")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("label").alias("positives")).collect()
+    assert {(k, r["candidates"], r["positives"]) for k, r in rows.items()} == {tuple(r) for r in want}
+    assert all(0 <= r[c] <= 1 for r in rows.values() for c in ("auc", "count_auc", "mean_f1"))

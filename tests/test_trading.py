@@ -145,3 +145,49 @@ def test_chunked_rsi_and_macd_equal_sequential(spark):
         got = m[m.symbol == sym].sort_values("seq")
         for col, want in zip(("macd", "signal", "hist"), want_m):
             assert np.allclose(got[col].to_numpy(dtype=float), want, equal_nan=True)
+
+
+@pytest.mark.parametrize("values", [[1.0], [2.0, 1.0], [5.0] * 40 + [1.0, 9.0], np.random.default_rng(1).normal(size=3000).tolist(),
+                                    [float(v % 7) for v in range(500)]])
+def test_exact_quantiles_equal_a_full_sort(spark, values):
+    from loomkit.operators.aggregates import exact_quantiles
+    rows = [("a", v) for v in values] + [("a", None), ("empty", None), (None, 1.0)]
+    df = spark.createDataFrame(rows, "k string, v double")
+    want = {"q0": 0.0, "q3": 0.3, "q7": 0.7, "q10": 1.0}
+    (got,) = exact_quantiles(df, ["k"], "v", want, buckets=20).collect()
+    assert got["n"] == len(values)
+    assert np.allclose([got[c] for c in want], np.quantile(values, list(want.values())), rtol=0, atol=1e-12)
+
+
+def test_next_open_errors_against_a_loop(spark):
+    from loomkit.operators import lstm
+    from loomkit.plans.trading import bars as bx
+    from loomkit.plans.trading import model as tm
+    rng = np.random.default_rng(4)
+    params = lstm.init_params(4, 6, 2, seed=4)
+    rows = []
+    for symbol, n in (("a", 40), ("short", 9), ("flat", 30)):
+        for seq in range(n):
+            p = [50.0] * 4 if symbol == "flat" else [float(x) for x in rng.normal(50, 5, 4)]
+            if symbol == "a" and seq == 25:
+                p[1] = None  # no forecast may see this bar
+            rows.append((symbol, seq, *p, "training" if seq < 20 and symbol != "short" else "testing"))
+    bars = spark.createDataFrame(rows, "symbol string, seq long, open double, high double, low double, "
+                                       "close double, dataset string")
+    (got,) = tm.next_open_errors(bx.scale_by_open_bounds(bars), params).collect()
+    own = [r for r in rows if r[0] == "a"]
+    low, high = min(r[2] for r in own[:20]), max(r[2] for r in own[:20])
+    errors, naive, hits = [], [], 0
+    for t in range(20, 40):
+        window = [r[2:6] for r in own[t - 10:t]]
+        if all(x is not None for bar in window for x in bar):
+            scaled = (np.array([window]) - low) / (high - low)
+            forecast = lstm.forward(params, scaled)[0][0] * (high - low) + low
+            last, actual = window[-1][0], own[t][2]
+            errors.append(forecast - actual)
+            naive.append(last - actual)
+            hits += (forecast - last) * (actual - last) > 0
+    assert got["symbol"] == "a" and got["forecasts"] == len(errors) == 10
+    assert np.isclose(got["model_rmse"], np.sqrt(np.mean(np.square(errors))))
+    assert np.isclose(got["naive_rmse"], np.sqrt(np.mean(np.square(naive))))
+    assert got["direction_hits"] == hits
