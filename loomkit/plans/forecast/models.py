@@ -123,19 +123,20 @@ def hybrid_forecast(temps: DataFrame, reserve: DataFrame, forecasts: DataFrame,
 
 def holdout_backtest(temps: DataFrame, reserve: DataFrame, test_days: int = 8,
                      weight: float = 0.5) -> DataFrame:
-    """RMSE of the seasonal forecast and of the blend over the last
-    ``test_days`` days of each grid's reserve."""
-    filled = filled_reserve(reserve)
-    ends = filled.groupBy("grid_id").agg(F.max("day").alias("_end")).select(
-        "grid_id", F.date_sub("_end", test_days).alias("train_end"), F.lit(test_days).alias("steps"))
-    seasonal = sarima.forecast_by_key(filled, ["grid_id"], "day", "reserve_mw", ends=ends, skip=0)
+    """RMSE of the seasonal forecast, the regression and their blend, all over
+    each grid's last ``test_days`` days with both a temperature and a reserve.
+    Neither model learns from these days or later ones."""
     reg = regression_holdout(temps, reserve, test_days=test_days)
-    actual = reserve.select("grid_id", "day", F.col("reserve_mw").alias("actual"))
-    joined = seasonal.select("grid_id", "day", "forecast").join(actual, ["grid_id", "day"]).join(
-        reg.select("grid_id", "day", "predicted"), ["grid_id", "day"], "left")
+    ends = reg.groupBy("grid_id").agg(F.date_sub(F.min("day"), 1).alias("train_end"),
+                                      F.max("day").alias("_last")).select(
+        "grid_id", "train_end", F.datediff("_last", "train_end").cast("int").alias("steps"))
+    seasonal = sarima.forecast_by_key(filled_reserve(reserve), ["grid_id"], "day", "reserve_mw",
+                                      ends=ends, skip=0)
+    joined = seasonal.select("grid_id", "day", "forecast").join(
+        reg.select("grid_id", "day", "actual", "predicted"), ["grid_id", "day"])
     blend = F.lit(weight) * F.col("predicted") + F.lit(1.0 - weight) * F.col("forecast")
     return joined.groupBy("grid_id").agg(
         F.count(F.lit(1)).alias("test_days"),
         rmse("actual", "forecast").alias("sarima_rmse"),
-        rmse("actual", F.when(F.col("predicted").isNotNull(), blend)).alias("blend_rmse"),
+        rmse("actual", blend).alias("blend_rmse"),
         rmse("actual", "predicted").alias("regression_rmse"))
