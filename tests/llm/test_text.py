@@ -228,3 +228,19 @@ def test_permutation_reaches_every_number_once():
 def test_targets_share_what_capped_sources_leave():
     got = mixing.targets({"a": 100, "b": 1000, "c": 1000}, {"a": 5, "b": 2, "c": 1})
     assert got == pytest.approx({"a": 200, "b": 2950 * 2 / 3, "c": 2950 / 3})
+
+
+def test_unclosed_elements_take_linear_time():
+    import time
+
+    from loomkit.llm.html_text import text_blocks
+
+    def seconds(n):
+        page = "<article><ul>" + "<li><b>word</b><p>text</p></td>" * n + "</ul>end</article>"
+        start = time.process_time()
+        main, rest = text_blocks(page)
+        assert len(main) == 2 * n + 1 and main[-1] == "end" and not rest
+        return time.process_time() - start
+
+    seconds(1_000)
+    assert seconds(80_000) < 30 * seconds(8_000)
