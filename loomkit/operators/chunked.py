@@ -4,15 +4,19 @@ A series ordered by a dense 0-based position (``seq``) is cut into chunks
 of ``chunk_rows`` positions.  Bounded-frame windows (looking back at most
 ``halo`` rows) are computed per (key, chunk) after copying each chunk's last
 ``halo`` rows into the next chunk; results of the copies are dropped, so
-the output is exact.  Running "latest non-null" scans use per-chunk carries
-from a small table of one row per chunk."""
+the output is exact.  Running scans (the latest non-null value, recursive
+averages) use per-chunk carries from a small table of one row per chunk."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from loomkit.session import ship_package
 
@@ -60,81 +64,80 @@ def latest_non_null(df: DataFrame, keys: Sequence[str], order: str, value: str,
         "_local", "_in", "_chunk")
 
 
-def affine_scan(df: DataFrame, keys: Sequence[str], order: str, a: str, b: str, out: str,
-                chunk_rows: int = CHUNK_ROWS) -> DataFrame:
-    """``out_t = a_t * out_{t-1} + b_t`` along each series, exactly, without
-    holding a series in one task.
-
-    A row with ``a`` or ``b`` null has a null result and the recursion is
-    null until a row with ``a = 0`` (a seed) restarts it.  Each chunk is
-    scanned in one grouped Arrow batch as a map of the value entering the
-    chunk (``out = P * carry + Q``); the carries are chained over a table of
-    one row per chunk and joined back."""
+@dataclass(frozen=True)
+class Phase:
+    """From position ``start`` on, a series' state follows
+    ``state = step @ previous state + gain @ inputs``."""
+    start: int
+    step: np.ndarray
+    gain: np.ndarray
+
+
+def scan_states(positions: np.ndarray, inputs: np.ndarray, phases: Sequence[Phase],
+                state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """State after each row, given the ``state`` before the first, and the matrix
+    that carries this first state to the last row.  Each pass doubles the number
+    of earlier rows that a row has taken in, so there is no step per row."""
+    found = np.empty((len(positions), len(state)))
+    through = np.eye(len(state))
+    cuts = [*np.searchsorted(positions, [p.start for p in phases]), len(positions)]
+    for phase, begin, end in zip(phases, cuts, cuts[1:]):
+        if begin == end:
+            continue
+        rows = inputs[begin:end] @ phase.gain.T
+        rows[0] += phase.step @ state
+        reach, power = 1, phase.step
+        while reach < len(rows):
+            rows[reach:] += rows[:-reach] @ power.T
+            reach, power = 2 * reach, power @ power
+        found[begin:end], state = rows, rows[-1]
+        through = np.linalg.matrix_power(phase.step, int(end - begin)) @ through
+    return found, through
+
+
+def linear_scan(df: DataFrame, keys: Sequence[str], order: str, inputs: Sequence[str],
+                phases: Sequence[Phase], outs: Sequence[str]) -> DataFrame:
+    """Keys, ``order`` and the state of a linear recurrence (columns ``outs``) at every
+    row.  The state starts from zeros and the first phase at position 0; a null
+    input makes it null from there on.
+
+    Rows carry their chunk in ``_chunk``, so no series has to fit in one task:
+    chunks are first summed up as maps from the state before them to the state
+    after them, these maps are chained over one row per chunk, and each chunk
+    is then scanned from its true first state."""
     ship_package(df.sparkSession)
-    import numpy as np
-    import pandas as pd
-    from pyspark.sql import types as T
-
-    key_fields = [f for f in df.schema.fields if f.name in keys]
-    order_field = [f for f in df.schema.fields if f.name == order][0]
-    local_schema = T.StructType([*key_fields, order_field,
-                                 T.StructField("_chunk", T.LongType()),
-                                 T.StructField("_P", T.DoubleType()),
-                                 T.StructField("_Q", T.DoubleType()),
-                                 T.StructField("_dep", T.BooleanType()),
-                                 T.StructField("_null", T.BooleanType())])
-    names = [f.name for f in local_schema.fields]
-
-    def local(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order)
-        av = pdf[a].to_numpy(dtype=float, na_value=np.nan)
-        bv = pdf[b].to_numpy(dtype=float, na_value=np.nan)
-        n = len(pdf)
-        P, Q = np.empty(n), np.empty(n)
-        dep, nul = np.empty(n, dtype=bool), np.empty(n, dtype=bool)
-        p, q, d, z = 1.0, 0.0, True, False
-        for i in range(n):
-            ai, bi = av[i], bv[i]
-            if np.isnan(ai) or np.isnan(bi):
-                p, q, d, z = 0.0, 0.0, False, True
-            elif ai == 0.0:
-                p, q, d, z = 0.0, bi, False, False
-            else:
-                p, q = ai * p, ai * q + bi
-            P[i], Q[i], dep[i], nul[i] = p, q, d, z
-        out = pdf[[*keys, order, "_chunk"]].copy()
-        out["_P"], out["_Q"], out["_dep"], out["_null"] = P, Q, dep, nul
-        return out[names]
+    fields = {f.name: f for f in df.schema.fields}
+    chunk_key = [*keys, "_chunk"]
+    key_fields = [fields[k] for k in chunk_key]
+    inputs, size = list(inputs), len(outs)
+    vector = T.ArrayType(T.DoubleType())
 
-    chunked = df.withColumn("_chunk", F.floor(F.col(order) / chunk_rows).cast("long"))
-    scanned = chunked.select(*keys, order, "_chunk", a, b).groupBy(*keys, "_chunk") \
-        .applyInPandas(local, local_schema)
-    ends = scanned.groupBy(*keys, "_chunk").agg(F.max_by(
-        F.struct("_P", "_Q", "_dep", "_null"), order).alias("_e")).select(
-        *keys, "_chunk", F.col("_e._P").alias("end_p"), F.col("_e._Q").alias("end_q"),
-        F.col("_e._dep").alias("end_dep"), F.col("_e._null").alias("end_null"))
-    carry_schema = T.StructType([*key_fields, T.StructField("_chunk", T.LongType()),
-                                 T.StructField("_carry", T.DoubleType())])
-
-    def chain(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_chunk")
-        carry, rows = None, []
-        for p, q, dep, nul in zip(pdf["end_p"], pdf["end_q"], pdf["end_dep"], pdf["end_null"]):
-            rows.append(carry)
-            if nul:
-                carry = None
-            elif not dep:
-                carry = q
-            else:
-                carry = None if carry is None else p * carry + q
-        out = pdf[[*keys, "_chunk"]].copy()
-        out["_carry"] = pd.Series(rows, dtype="float64").to_numpy()
-        return out[[f.name for f in carry_schema.fields]]
-
-    carries = ends.groupBy(*keys).applyInPandas(chain, carry_schema)
-    joined = scanned.join(carries, [*keys, "_chunk"], "left")
-    value = (F.when(F.col("_null"), F.lit(None))
-             .when(~F.col("_dep"), F.col("_Q"))
-             .when(F.col("_carry").isNull(), F.lit(None))
-             .otherwise(F.col("_P") * F.col("_carry") + F.col("_Q")))
-    return joined.select(*keys, order, value.cast("double").alias(out))
+    def scanned(pdf: pd.DataFrame, state: np.ndarray) -> tuple[pd.DataFrame, np.ndarray, np.ndarray]:
+        pdf = pdf.sort_values(order)
+        return pdf, *scan_states(pdf[order].to_numpy(), pdf[inputs].to_numpy(float), phases, state)
+
+    def summed_up(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf, states, through = scanned(pdf, np.zeros(size))
+        return pdf[chunk_key].iloc[:1].assign(_through=[through.ravel()], _added=[states[-1]])
+
+    def chained(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf, state, before = pdf.sort_values("_chunk"), np.zeros(size), []
+        for through, added in zip(pdf["_through"], pdf["_added"]):
+            before.append(state)
+            state = np.reshape(through, (size, size)) @ state + added
+        return pdf[chunk_key].assign(_before=before)
+
+    def finished(rows: pd.DataFrame, first: pd.DataFrame) -> pd.DataFrame:
+        rows, states, _ = scanned(rows, np.asarray(first["_before"].iloc[0], float))
+        out = rows[[*keys, order]].copy()
+        out[list(outs)] = states
+        return out
+
+    rows = df.select(*chunk_key, order, *inputs)
+    maps = rows.groupBy(*chunk_key).applyInPandas(summed_up, T.StructType(
+        [*key_fields, T.StructField("_through", vector), T.StructField("_added", vector)]))
+    before = maps.groupBy(*keys).applyInPandas(chained, T.StructType(
+        [*key_fields, T.StructField("_before", vector)]))
+    return rows.groupBy(*chunk_key).cogroup(before.groupBy(*chunk_key)).applyInPandas(
+        finished, T.StructType([*key_fields[:-1], fields[order],
+                                *[T.StructField(o, T.DoubleType()) for o in outs]]))

@@ -2,22 +2,19 @@
 sliding samples, relative change, long-only position actions and the
 technical indicators.
 
-Framed windows stay in the JVM; the two recursive averages (Wilder RSI and
-the MACD exponential averages) run once per series in grouped Arrow batches,
-since each value depends on the previous one."""
+Framed windows stay in the JVM; the recursive averages behind RSI and MACD
+are one scan per indicator over chunks of the series."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from loomkit.operators.chunked import (CHUNK_ROWS, affine_scan, chunk_window, drop_halo,
-                                      latest_non_null, with_halo)
+from loomkit.operators.chunked import (CHUNK_ROWS, Phase, chunk_window, drop_halo,
+                                      latest_non_null, linear_scan, with_halo)
 
 
 def _w(keys: Sequence[str], order: str) -> Window:
@@ -110,102 +107,54 @@ def stochastic(df: DataFrame, keys: Sequence[str], order: str, k: int = 9, smoot
     return drop_halo(out)
 
 
-def _key_fields(df: DataFrame, keys: Sequence[str]) -> list[T.StructField]:
-    return [f for f in df.schema.fields if f.name in keys]
-
-
-def rsi_values(close: np.ndarray, n: int = 14) -> np.ndarray:
-    """Wilder RSI: seeded by the mean gain and loss of the first ``n``
-    changes, then ``avg = ((n - 1) * avg + value) / n``."""
-    out = np.full(len(close), np.nan)
-    if len(close) <= n:
-        return out
-    d = np.diff(close)
-    gain, loss = np.maximum(d, 0.0), np.maximum(-d, 0.0)
-    ag, al = gain[:n].mean(), loss[:n].mean()
-    for t in range(n, len(close)):
-        if t > n:
-            ag = ((n - 1) * ag + gain[t - 1]) / n
-            al = ((n - 1) * al + loss[t - 1]) / n
-        out[t] = 0.0 if ag + al == 0 else 100.0 * ag / (ag + al)
-    return out
-
-
-def macd_values(close: np.ndarray, fast: int = 12, slow: int = 26, signal: int = 9):
-    """MACD line, signal and histogram.  The slow average starts at
-    ``t = slow - 1`` from the mean of the first ``slow`` closes, the fast one
-    at the same bar from the mean of the ``fast`` closes ending there; the
-    signal starts ``signal - 1`` bars later from the mean MACD."""
-    m = len(close)
-    macd = np.full(m, np.nan)
-    sig = np.full(m, np.nan)
-    start = slow - 1
-    if m > start:
-        es = close[:slow].mean()
-        ef = close[start - fast + 1:start + 1].mean()
-        af, as_ = 2.0 / (fast + 1), 2.0 / (slow + 1)
-        macd[start] = ef - es
-        for t in range(start + 1, m):
-            ef += af * (close[t] - ef)
-            es += as_ * (close[t] - es)
-            macd[t] = ef - es
-        s0 = start + signal - 1
-        if m > s0:
-            e = macd[start:s0 + 1].mean()
-            sig[s0] = e
-            a = 2.0 / (signal + 1)
-            for t in range(s0 + 1, m):
-                e += a * (macd[t] - e)
-                sig[t] = e
-    return macd, sig, macd - sig
-
-
-def _smoothed(df: DataFrame, keys: Sequence[str], order: str, value: str, start: int,
-              seed_rows: int, alpha: float, out: str, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
-    """Exponential smoothing ``e_t = e_{t-1} + alpha * (x_t - e_{t-1})`` that
-    starts at position ``start`` from the mean of the ``seed_rows`` values
-    ending there (``order`` is the dense 0-based position)."""
-    h = with_halo(df, order, seed_rows - 1, chunk_rows)
-    seed = F.avg(value).over(chunk_window(keys, order).rowsBetween(-(seed_rows - 1), 0))
-    t = F.col(order)
-    a = F.when(t == start, F.lit(0.0)).when(t > start, F.lit(1.0 - alpha))
-    b = F.when(t == start, seed).when(t > start, F.lit(alpha) * F.col(value))
-    coeffs = drop_halo(h.select(*keys, order, a.alias("_a"), b.alias("_b"), "_halo", "_chunk"))
-    return affine_scan(coeffs, keys, order, "_a", "_b", out, chunk_rows)
-
-
 def rsi(df: DataFrame, keys: Sequence[str], order: str, value: str = "close", n: int = 14,
         chunk_rows: int = CHUNK_ROWS) -> DataFrame:
-    """Wilder RSI: average gain and loss seeded by the means of the first
+    """Wilder RSI: average gain and loss start as the means of the first
     ``n`` changes, then ``avg = ((n - 1) * avg + change) / n``; 0 when both
-    averages are 0.  Chunked scans, so a long series is never one task."""
+    averages are 0, null before position ``n``."""
     h = with_halo(df.select(*keys, order, value), order, 1, chunk_rows)
     d = F.col(value) - F.lag(value, 1).over(chunk_window(keys, order))
-    moves = drop_halo(h.select(*keys, order, "_halo", "_chunk",
-                               F.greatest(d, F.lit(0.0)).alias("_gain"),
-                               F.greatest(-d, F.lit(0.0)).alias("_loss")))
-    gain = _smoothed(moves, keys, order, "_gain", n, n, 1.0 / n, "_ag", chunk_rows)
-    loss = _smoothed(moves, keys, order, "_loss", n, n, 1.0 / n, "_al", chunk_rows)
-    both = gain.join(loss, [*keys, order])
-    total = F.col("_ag") + F.col("_al")
-    value_col = F.when(total == 0, F.lit(0.0)).otherwise(F.lit(100.0) * F.col("_ag") / total)
-    return df.select(*keys, order).join(both.select(*keys, order, value_col.alias(f"rsi_{n}")),
-                                        [*keys, order], "left")
+    moves = h.select(*keys, order, "_chunk", "_halo", F.greatest(d, F.lit(0.0)).alias("_gain"),
+                     F.greatest(-d, F.lit(0.0)).alias("_loss")).where(~F.col("_halo"))
+    both = np.eye(2)
+    phases = [Phase(0, both, both / n), Phase(n + 1, both * (n - 1) / n, both / n)]
+    averages = linear_scan(moves, keys, order, ["_gain", "_loss"], phases, ["_up", "_down"])
+    total = F.col("_up") + F.col("_down")
+    index = F.when(total == 0, F.lit(0.0)).otherwise(F.lit(100.0) * F.col("_up") / total)
+    return averages.select(*keys, order, F.when(F.col(order) >= n, index).alias(f"rsi_{n}"))
+
+
+def _macd_phases(fast: int, slow: int, signal: int) -> list[Phase]:
+    """Recurrence of the fast average, the slow one and the signal.  Each starts as a
+    plain mean, summed up row by row, and then decays exponentially."""
+    first_signal = slow + signal - 2
+
+    def phase(t: int) -> Phase:
+        def average(n: int) -> tuple[float, float]:
+            if t < slow:
+                return 1.0, 1.0 / n if t >= slow - n else 0.0
+            return 1.0 - 2.0 / (n + 1), 2.0 / (n + 1)
+
+        (keep_fast, add_fast), (keep_slow, add_slow) = average(fast), average(slow)
+        keep, add = (1.0, 1.0 / signal) if t <= first_signal else (1.0 - 2.0 / (signal + 1), 2.0 / (signal + 1))
+        if t < slow - 1:
+            add = 0.0
+        step = [[keep_fast, 0.0, 0.0], [0.0, keep_slow, 0.0], [add * keep_fast, -add * keep_slow, keep]]
+        return Phase(t, np.array(step), np.array([[add_fast], [add_slow], [add * (add_fast - add_slow)]]))
+
+    return [phase(t) for t in sorted({0, slow - fast, slow - 1, slow, first_signal + 1})]
 
 
 def macd(df: DataFrame, keys: Sequence[str], order: str, value: str = "close",
          fast: int = 12, slow: int = 26, signal: int = 9, chunk_rows: int = CHUNK_ROWS
          ) -> DataFrame:
     """MACD line (fast minus slow average, from position ``slow - 1``), its
-    signal (from ``slow + signal - 2``, seeded by the mean MACD) and the
-    histogram.  Chunked scans, so a long series is never one task."""
-    start = slow - 1
-    base = df.select(*keys, order, value)
-    f = _smoothed(base, keys, order, value, start, fast, 2.0 / (fast + 1), "_fast", chunk_rows)
-    s = _smoothed(base, keys, order, value, start, slow, 2.0 / (slow + 1), "_slow", chunk_rows)
-    line = f.join(s, [*keys, order]).select(*keys, order, (F.col("_fast") - F.col("_slow"))
-                                            .alias("macd"))
-    sig = _smoothed(line, keys, order, "macd", start + signal - 1, signal, 2.0 / (signal + 1),
-                    "signal", chunk_rows)
-    out = line.join(sig, [*keys, order]).withColumn("hist", F.col("macd") - F.col("signal"))
-    return df.select(*keys, order).join(out, [*keys, order], "left")
+    signal (from ``slow + signal - 2``, starting as the mean MACD so far) and the
+    histogram.  ``fast`` may not exceed ``slow``."""
+    chunked = df.select(*keys, order, value, F.floor(F.col(order) / chunk_rows).cast("long").alias("_chunk"))
+    averages = linear_scan(chunked, keys, order, [value], _macd_phases(fast, slow, signal),
+                           ["_fast", "_slow", "_signal"])
+    line = F.when(F.col(order) >= slow - 1, F.col("_fast") - F.col("_slow"))
+    smooth = F.when(F.col(order) >= slow + signal - 2, F.col("_signal"))
+    return averages.select(*keys, order, line.alias("macd"), smooth.alias("signal"),
+                           (line - smooth).alias("hist"))

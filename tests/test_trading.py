@@ -128,23 +128,72 @@ def test_chunked_helpers_are_exact(spark):
     assert sorted(map(tuple, got_last.collect())) == sorted(map(tuple, want_last.collect()))
 
 
+def rsi_values(close: np.ndarray, n: int = 14) -> np.ndarray:
+    """Wilder RSI: seeded by the mean gain and loss of the first ``n``
+    changes, then ``avg = ((n - 1) * avg + value) / n``."""
+    out = np.full(len(close), np.nan)
+    if len(close) <= n:
+        return out
+    d = np.diff(close)
+    gain, loss = np.maximum(d, 0.0), np.maximum(-d, 0.0)
+    ag, al = gain[:n].mean(), loss[:n].mean()
+    for t in range(n, len(close)):
+        if t > n:
+            ag = ((n - 1) * ag + gain[t - 1]) / n
+            al = ((n - 1) * al + loss[t - 1]) / n
+        out[t] = 0.0 if ag + al == 0 else 100.0 * ag / (ag + al)
+    return out
+
+
+def macd_values(close: np.ndarray, fast: int = 12, slow: int = 26, signal: int = 9):
+    """MACD line, signal and histogram.  The slow average starts at
+    ``t = slow - 1`` from the mean of the first ``slow`` closes, the fast one
+    at the same bar from the mean of the ``fast`` closes ending there; the
+    signal starts ``signal - 1`` bars later from the mean MACD."""
+    m = len(close)
+    macd = np.full(m, np.nan)
+    sig = np.full(m, np.nan)
+    start = slow - 1
+    if m > start:
+        es = close[:slow].mean()
+        ef = close[start - fast + 1:start + 1].mean()
+        af, as_ = 2.0 / (fast + 1), 2.0 / (slow + 1)
+        macd[start] = ef - es
+        for t in range(start + 1, m):
+            ef += af * (close[t] - ef)
+            es += as_ * (close[t] - es)
+            macd[t] = ef - es
+        s0 = start + signal - 1
+        if m > s0:
+            e = macd[start:s0 + 1].mean()
+            sig[s0] = e
+            a = 2.0 / (signal + 1)
+            for t in range(s0 + 1, m):
+                e += a * (macd[t] - e)
+                sig[t] = e
+    return macd, sig, macd - sig
+
+
 def test_chunked_rsi_and_macd_equal_sequential(spark):
     rng = np.random.default_rng(11)
     rows = []
     for sym, n in (("A", 130), ("B", 20), ("C", 61)):
         close = 50 + np.cumsum(rng.normal(size=n))
         rows += [(sym, i, float(c)) for i, c in enumerate(close)]
-    df = spark.createDataFrame(rows, "symbol string, seq long, close double")
+    df = spark.createDataFrame(rows + [("gap", i, None if i == 40 else 1.0 + i) for i in range(45)],
+                               "symbol string, seq long, close double")
     r = windows.rsi(df, ["symbol"], "seq", chunk_rows=7).toPandas()
     m = windows.macd(df, ["symbol"], "seq", chunk_rows=5).toPandas()
     for sym in ("A", "B", "C"):
         close = np.array([x[2] for x in rows if x[0] == sym])
         got_r = r[r.symbol == sym].sort_values("seq")["rsi_14"].to_numpy(dtype=float)
-        assert np.allclose(got_r, windows.rsi_values(close), equal_nan=True)
-        want_m = windows.macd_values(close)
+        assert np.allclose(got_r, rsi_values(close), equal_nan=True)
+        want_m = macd_values(close)
         got = m[m.symbol == sym].sort_values("seq")
         for col, want in zip(("macd", "signal", "hist"), want_m):
             assert np.allclose(got[col].to_numpy(dtype=float), want, equal_nan=True)
+    gap = m[m.symbol == "gap"].sort_values("seq")["macd"].notna()  # unknown from the missing close on
+    assert gap.tolist() == [25 <= i < 40 for i in range(45)]
 
 
 @pytest.mark.parametrize("values", [[1.0], [2.0, 1.0], [5.0] * 40 + [1.0, 9.0], np.random.default_rng(1).normal(size=3000).tolist(),
