@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from loomkit.functions import minmax_scale, trade_signal
 from loomkit.operators.cleaning import one_version_per_key
-from loomkit.operators.windows import position_actions, relative_change
+from loomkit.operators.windows import (macd, moving_average, position_actions, relative_change, rsi,
+                                       stochastic)
 
 BAR_COLUMNS = ["symbol", "seq", "bar_date", "open", "high", "low", "close", "dataset"]
 PRICES = ["open", "high", "low", "close"]
@@ -74,3 +75,42 @@ def momentum_actions(scaled: DataFrame, pred: str = "open_s") -> DataFrame:
     sig = ch.withColumn("_signal", trade_signal("change", SELL_AT, BUY_AT))
     return position_actions(sig, ["symbol"], "seq", "_signal").select(
         "symbol", "seq", "change", "action", "position")
+
+
+def complete_index_closes(index_closes: DataFrame) -> DataFrame:
+    """Per date on which every index has a close, all closes (``index_closes``) in
+    order of the index codes.  A date holds one entry per index."""
+    codes = index_closes.agg(F.count_distinct("index_code").alias("_codes")).withColumn("_k", F.lit(1))
+    closes = index_closes.where(F.col("close").isNotNull()).groupBy(F.col("trade_date").alias("bar_date")).agg(
+        F.sort_array(F.collect_set(F.struct("index_code", "close"))).alias("_closes")).withColumn("_k", F.lit(1))
+    return closes.join(F.broadcast(codes), "_k").where(F.size("_closes") == F.col("_codes")).select(
+        "bar_date", F.col("_closes.close").alias("index_closes"))
+
+
+def indicator_features(bars: DataFrame, index_closes: DataFrame) -> DataFrame:
+    """Training bars with all ``features`` known: prices, moving average, RSI, MACD
+    histogram, stochastics and the close of every index on that date.  Indicators see
+    every bar, also those that are left out afterwards."""
+    key = ["symbol", "seq"]
+    framed = stochastic(moving_average(bars, ["symbol"], "seq", "close", 10), ["symbol"], "seq", 9, 3)
+    training = framed.where(F.col("dataset") == TRAINING)
+    if index_closes.isEmpty():
+        training = training.withColumn("index_closes", F.array().cast("array<double>"))
+    else:
+        training = training.join(complete_index_closes(index_closes), "bar_date")
+    known = training.join(rsi(bars, ["symbol"], "seq"), key).join(macd(bars, ["symbol"], "seq"), key)
+    own = F.array("open", "high", "low", "close", "sma_10", "rsi_14", "hist", "slow_k", "slow_d")
+    return known.select(*key, F.concat(own, "index_closes").alias("features")).where(
+        F.forall("features", lambda x: x.isNotNull()))
+
+
+def scale_features(rows: DataFrame) -> DataFrame:
+    """Every feature scaled by its own bounds over the symbol's rows, with the bounds
+    of the open, which is the first feature, to turn forecasts back into prices."""
+    bounds = rows.select("symbol", F.posexplode("features")).groupBy("symbol", "pos").agg(
+        F.min("col").alias("lo"), F.max("col").alias("hi"))
+    bounds = bounds.groupBy("symbol").agg(F.sort_array(F.collect_list(F.struct("pos", "lo", "hi"))).alias("_b"))
+    scaled = F.zip_with("features", "_b", lambda x, b: minmax_scale(x, b["lo"], b["hi"]))
+    return rows.join(bounds, "symbol").select("symbol", "seq", scaled.alias("features"),
+                                              F.col("_b")[0]["lo"].alias("open_min"),
+                                              F.col("_b")[0]["hi"].alias("open_max"))

@@ -127,6 +127,14 @@ def bars_with_index_closes(spark: SparkSession, data_dir: str) -> DataFrame:
         "symbol", "seq", "bar_date", "close", "index_code", "index_close")
 
 
+def indicator_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scaled model features of every complete training bar: prices, indicators and
+    market indexes, written as Parquet."""
+    known = stored(spark, bx.indicator_features(_bars(spark, data_dir), read_table(spark, data_dir, "index_closes")),
+                   "indicator_features")
+    return stored(spark, bx.scale_features(known), "indicator_training_table")
+
+
 def last_window_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten newest training bars per symbol.  The newest training seq per
     symbol is a partial aggregate; with dense positions the ten newest are a

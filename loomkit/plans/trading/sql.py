@@ -130,3 +130,64 @@ SELECT symbol, count(*) AS bars, count(*) FILTER (WHERE action <> 0) AS trades,
        exp(sum(ln(next_open / open))) - 1 AS buy_hold_return
 FROM steps GROUP BY symbol
 """
+
+# Recursive averages step by step: each row continues from the row before it.
+AVERAGES_CTE = BARS_CTE + """,
+moves AS (
+  SELECT symbol, seq, close, close - lag(close) OVER (PARTITION BY symbol ORDER BY seq) AS d FROM bars),
+steps AS (
+  SELECT symbol, seq, close, greatest(d, 0) AS gain, greatest(-d, 0) AS loss,
+         avg(greatest(d, 0)) OVER w14 AS gain_14, avg(greatest(-d, 0)) OVER w14 AS loss_14,
+         avg(close) OVER w12 AS close_12, avg(close) OVER w26 AS close_26
+  FROM moves
+  WINDOW w12 AS (PARTITION BY symbol ORDER BY seq ROWS BETWEEN 11 PRECEDING AND CURRENT ROW),
+         w14 AS (PARTITION BY symbol ORDER BY seq ROWS BETWEEN 13 PRECEDING AND CURRENT ROW),
+         w26 AS (PARTITION BY symbol ORDER BY seq ROWS BETWEEN 25 PRECEDING AND CURRENT ROW)),
+averages AS (
+  SELECT symbol, seq, NULL::DOUBLE AS up, NULL::DOUBLE AS down, NULL::DOUBLE AS fast, NULL::DOUBLE AS slow
+  FROM steps WHERE seq = 0
+  UNION ALL
+  SELECT s.symbol, s.seq,
+         CASE WHEN s.seq = 14 THEN gain_14 ELSE (13 * up + gain) / 14 END,
+         CASE WHEN s.seq = 14 THEN loss_14 ELSE (13 * down + loss) / 14 END,
+         CASE WHEN s.seq = 25 THEN close_12 ELSE fast + (close - fast) * 2 / 13 END,
+         CASE WHEN s.seq = 25 THEN close_26 ELSE slow + (close - slow) * 2 / 27 END
+  FROM averages a JOIN steps s ON s.symbol = a.symbol AND s.seq = a.seq + 1),
+lines AS (
+  SELECT symbol, seq, fast - slow AS macd, avg(fast - slow) OVER (
+    PARTITION BY symbol ORDER BY seq ROWS BETWEEN 8 PRECEDING AND CURRENT ROW) AS macd_9
+  FROM averages),
+signals AS (
+  SELECT symbol, seq, macd, macd_9 AS signal FROM lines WHERE seq = 33
+  UNION ALL
+  SELECT l.symbol, l.seq, l.macd, signal + (l.macd - signal) * 2 / 10
+  FROM signals s JOIN lines l ON l.symbol = s.symbol AND l.seq = s.seq + 1)
+"""
+
+RSI_CLOSE_SQL = f"""
+WITH RECURSIVE {AVERAGES_CTE}
+SELECT symbol, seq, CASE WHEN up + down = 0 THEN 0 ELSE 100 * up / (up + down) END AS rsi_14 FROM averages
+"""
+
+MACD_HISTOGRAM_SQL = f"""
+WITH RECURSIVE {AVERAGES_CTE}
+SELECT symbol, seq, l.macd, signal, l.macd - signal AS hist FROM lines l LEFT JOIN signals USING (symbol, seq)
+"""
+
+INDICATOR_TRAINING_TABLE_SQL = f"""
+WITH raw AS (
+  SELECT b.symbol, b.seq, unnest(list_concat(
+           [b.open, b.high, b.low, b.close, sma_10, rsi_14, hist, slow_k, slow_d], closes)) AS x,
+         generate_subscripts(list_concat([0, 0, 0, 0, 0, 0, 0, 0, 0], closes), 1) AS i
+  FROM (SELECT DISTINCT * EXCLUDE received_at FROM price_bars) b
+  JOIN ({SMA_CLOSE_SQL}) USING (symbol, seq) JOIN ({RSI_CLOSE_SQL}) USING (symbol, seq)
+  JOIN ({MACD_HISTOGRAM_SQL}) USING (symbol, seq) JOIN ({STOCHASTIC_OSCILLATOR_SQL}) USING (symbol, seq)
+  JOIN (SELECT symbol, seq, list(index_close ORDER BY index_code) AS closes
+        FROM ({BARS_WITH_INDEX_CLOSES_SQL}) GROUP BY ALL) USING (symbol, seq)
+  WHERE dataset = 'training'),
+kept AS (SELECT * FROM raw WHERE (symbol, seq) NOT IN (SELECT (symbol, seq) FROM raw WHERE x IS NULL)),
+bounds AS (SELECT symbol, i, min(x) AS lo, max(x) AS hi FROM kept GROUP BY ALL)
+SELECT symbol, seq, list(CASE WHEN hi = lo THEN 0 ELSE (x - lo) / (hi - lo) END ORDER BY i) AS features,
+       min(lo) FILTER (i = 1) AS open_min, min(hi) FILTER (i = 1) AS open_max
+FROM kept JOIN bounds USING (symbol, i) GROUP BY symbol, seq
+"""

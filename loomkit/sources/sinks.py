@@ -6,10 +6,11 @@ input and a reader of the clean rows prunes the other partition."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CLEAN, QUARANTINE = "clean", "quarantine"
+PRICE_FOLDER = "prices"
 
 
 def write_checked(df: DataFrame, path: str, partition_by: list[str] | None = None,
@@ -62,6 +63,23 @@ def write_actions_csv(df: DataFrame, path: str, key_col: str = "symbol",
        .partitionBy(key_col).csv(path))
 
 
+def write_price_files(bars: DataFrame, path: str) -> None:
+    """One headerless ``open,high,low,close`` file per symbol and data set, in series
+    order; a null price is an empty field.  Each file has its own folder named after
+    both texts, percent-encoded with ``~`` for the percent sign, which file systems
+    and paths take as it is."""
+    def plain(name: str) -> Column:
+        return F.replace(F.replace(F.url_encode(name), F.lit("*"), F.lit("%2A")), F.lit("%"), F.lit("~"))
+
+    prices = [F.coalesce(F.col(p).cast("string"), F.lit("")) for p in ("open", "high", "low", "close")]
+    (bars.select(F.concat_ws(",", plain("symbol"), plain("dataset")).alias(PRICE_FOLDER), "seq",
+                 F.concat_ws(",", *prices).alias("line"))
+         .repartition(F.col(PRICE_FOLDER))
+         .sortWithinPartitions(PRICE_FOLDER, "seq")
+         .drop("seq")
+         .write.mode("errorifexists").partitionBy(PRICE_FOLDER).text(path))
+
+
 def write_bids_csv(df: DataFrame, path: str, key_col: str = "household_id") -> None:
     """Bid files with header ``household_id,time,action,target_price,target_volume``,
     sorted by household and time; their number does not grow with the households."""

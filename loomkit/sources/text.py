@@ -3,23 +3,39 @@ Big5-encoded dated series, headerless price bars and forecast JSON files."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from loomkit.session import shared_dir
+from loomkit.sources.sinks import PRICE_FOLDER
+
+
+def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``(file_path, file_name, line_no, line)`` of every text file below ``path``.
+
+    A long file is divided among many tasks.  Each block's rows get rising numbers as
+    they are read; a checkpoint in the shared folder fixes these, and the lines of a
+    file's earlier blocks are then counted from one small row per block."""
+    shared_dir(spark)
+    text = spark.read.option("lineSep", "\n").option("recursiveFileLookup", True).text(path)
+    read = text.select(
+        F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_block"), F.monotonically_increasing_id().alias("_row"),
+        F.regexp_replace("value", r"\r$", "").alias("line")).checkpoint()
+    blocks = read.groupBy("file_path", "_block").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    earlier = Window.partitionBy("file_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = blocks.select("file_path", "_block", (F.coalesce(F.sum("_lines").over(earlier), F.lit(0))
+                                                   - F.col("_first")).alias("_shift"))
+    return read.join(starts, ["file_path", "_block"]).select(
+        "file_path", "file_name", (F.col("_row") + F.col("_shift")).alias("line_no"), "line")
+
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per line of every text file under ``path``:
-    ``(file_name, line_no, line)`` with 0-based ``line_no``.
-
-    Each file is read whole so line positions are exact (never a generated id);
-    a trailing newline does not produce an extra empty line.  Files must fit in
-    one task's memory, which holds for per-area daily logs."""
-    raw = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_name").alias("file_name"), F.col("value"))
-    body = F.regexp_replace("value", r"\r?\n$", "")
-    return raw.select(
-        "file_name", F.posexplode(F.split(body, r"\r?\n")).alias("line_no", "line"))
+    ``(file_name, line_no, line)`` with 0-based ``line_no``.  A trailing newline
+    does not produce an extra empty line; an empty file has no lines."""
+    return _numbered_lines(spark, path).drop("file_path")
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType,
@@ -62,6 +78,20 @@ def read_price_bar_files(spark: SparkSession, path: str) -> DataFrame:
           for i, c in enumerate(["open", "high", "low", "close"])])
 
 
+def read_price_files(spark: SparkSession, path: str) -> DataFrame:
+    """Files written by :func:`loomkit.sources.sinks.write_price_files`, one row per
+    line: symbol and data set from the file's folder, ``line_no`` from 0 within the
+    file, and the four prices, null where a field is empty."""
+    def part(i: int) -> Column:
+        name = F.regexp_extract("file_path", f"/{PRICE_FOLDER}=([^/,]*),([^/,]*)/[^/]*$", i)
+        return F.url_decode(F.replace(name, F.lit("~"), F.lit("%")))
+
+    prices = F.from_csv("line", F.lit("open double, high double, low double, close double"))
+    return _numbered_lines(spark, path).select(
+        part(1).alias("symbol"), part(2).alias("dataset"), "line_no", prices.alias("_p")).select(
+        "symbol", "dataset", "line_no", "_p.*")
+
+
 def read_json_documents(spark: SparkSession, path: str) -> DataFrame:
     """Whole JSON documents as text, one row per file: ``(file_name, body)``."""
     return spark.read.text(path, wholetext=True).select(

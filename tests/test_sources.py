@@ -32,6 +32,38 @@ def test_numbered_lines_and_blocks(spark):
     assert blocks[1]["station"] == "Stn1" and blocks[0]["temp_text"] == "20.0"
 
 
+def test_one_file_read_by_many_tasks_keeps_its_line_numbers(spark):
+    d = _tmp()
+    for name, lines in (("a/log.txt", 5000), ("b/log.txt", 700), ("empty.txt", 0)):
+        os.makedirs(os.path.dirname(os.path.join(d, name)), exist_ok=True)
+        with open(os.path.join(d, name), "w", newline="") as fh:
+            fh.writelines(f"{name} {i}" + "x" * (i % 50) + ("\r\n" if i % 3 else "\n") for i in range(lines))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        numbered = text.read_numbered_lines(spark, d)
+        rows = numbered.collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert len(rows) == 5700 and not any(r["line"].endswith("\r") for r in rows)
+    assert all(int(r["line"].split(" ")[1].rstrip("x")) == r["line_no"] for r in rows)
+
+
+def test_price_files_keep_names_and_values(spark):
+    d = _tmp() + "/files"
+    # Made-up symbols that file names can't hold as they are.
+    names = ["", " a", "a ", "A", "a", "007", "x/y=1,2", "~%7E*+.", "股票", "..", "null"]
+    rows = [(s, "training", i, 0.1 + i, None if i == 1 else 1e-17, -0.0, 1e22 / 3) for s in names for i in range(3)]
+    rows.append(("a", "", 9, None, None, None, None))
+    kinds = "symbol string, dataset string, seq long, open double, high double, low double, close double"
+    sinks.write_price_files(spark.createDataFrame(rows, kinds), d)
+    back = text.read_price_files(spark, d).collect()
+    want = [(*r[:2], 0 if r[2] == 9 else r[2], *r[3:]) for r in rows]
+    assert sorted(map(repr, map(tuple, back))) == sorted(map(repr, want))
+    sinks.write_price_files(spark.createDataFrame([], kinds), d + "-none")
+    assert text.read_price_files(spark, d + "-none").count() == 0
+
+
 def test_csv_table_and_big5_series(spark):
     d = _tmp()
     path = os.path.join(d, "orders.csv")

@@ -18,6 +18,9 @@ CASES = [
     ("momentum_trade_actions", sql.MOMENTUM_TRADE_ACTIONS_SQL),
     ("return_thresholds", sql.RETURN_THRESHOLDS_SQL),
     ("sma_close", sql.SMA_CLOSE_SQL),
+    ("rsi_close", sql.RSI_CLOSE_SQL),
+    ("macd_histogram", sql.MACD_HISTOGRAM_SQL),
+    ("indicator_training_table", sql.INDICATOR_TRAINING_TABLE_SQL),
     ("stochastic_oscillator", sql.STOCHASTIC_OSCILLATOR_SQL),
     ("bars_with_index_closes", sql.BARS_WITH_INDEX_CLOSES_SQL),
     ("last_window_bars", sql.LAST_WINDOW_BARS_SQL),
