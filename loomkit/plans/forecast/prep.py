@@ -62,7 +62,10 @@ def usable_readings(readings: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def daily_area_temperature(readings: DataFrame, stations: DataFrame) -> DataFrame:
-    usable = usable_readings(readings, stations)
+    return daily_observed_mean(usable_readings(readings, stations))
+
+
+def daily_observed_mean(usable: DataFrame) -> DataFrame:
     return usable.groupBy("grid_id", "obs_date").agg(
         F.avg("temperature").alias("mean_temp"), F.count(F.lit(1)).alias("readings"))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loomkit.functions import minmax_scale
-from loomkit.operators import sarima, series, stats, stored_sarima
+from loomkit.operators import order_selection, sarima, series, stats, stored_sarima
 from loomkit.operators.aggregates import pearson
 from loomkit.plans.forecast import models, prep, replay
 from loomkit.plans.output import stored, stored_clean
@@ -284,3 +284,8 @@ def monthly_temperature_reserve(spark: SparkSession, data_dir: str) -> DataFrame
     drives = both.groupBy("grid_id").agg(pearson("mean_temp", "mean_mw").alias("correlation"))
     return both.select("grid_id", "month_end", "mean_temp", "mean_mw", scaled("mean_temp").alias("temp_scaled"),
                        scaled("mean_mw").alias("reserve_scaled")).join(drives, "grid_id")
+
+
+def reserve_order_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """AIC of every seasonal ARIMA order up to (5,1,2)x(0,1,1,7) per area, the best one chosen."""
+    return order_selection.select_order(reserve_forward_fill(spark, data_dir))

@@ -312,3 +312,11 @@ RESERVE_SERIES_UPSERT_SQL = RESERVE_CTE.replace(
     "reserve AS (\n  SELECT grid_id, day, reserve_mw FROM (",
     "reserve AS (\n  SELECT grid_id, day, reserve_mw, loaded_at FROM (").join(
     ["WITH ", " SELECT * FROM reserve"])
+
+TEMPERATURE_ACCURACY_SQL = f"""
+SELECT f.grid_id, issued_at, forecast_date, date_diff('day', issued_at::DATE, forecast_date) AS lead,
+       f.mean_temp AS forecast_temp, o.mean_temp AS observed_temp,
+       round(f.mean_temp - o.mean_temp, 6) AS error
+FROM ({FORECAST_DAILY_TEMPERATURE_SQL}) f
+JOIN ({DAILY_STATION_TEMPERATURE_SQL}) o ON o.grid_id = f.grid_id AND o.obs_date = f.forecast_date
+"""

@@ -12,7 +12,7 @@ from loomkit.plans.forecast import upsert
 from loomkit.session import output_dir
 from loomkit.sources import read_table
 from loomkit.sources.tables import table_path
-from loomkit.streaming import jobs, trader
+from loomkit.streaming import forecast_accuracy, jobs, trader
 
 
 def stream_meter_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +33,17 @@ def stream_bar_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.bar_table(spark, f"{base}/table")
 
 
+def stream_temperature_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of temperature forecasts per area, issue and day, kept up to date by a
+    stream of forecasts and station logs."""
+    base = output_dir(spark, "stream_temperature_accuracy")
+    q = forecast_accuracy.start_forecast_accuracy(
+        spark, table_path(data_dir, "temp_forecasts"), table_path(data_dir, "station_log_lines"),
+        read_table(spark, data_dir, "weather_stations"), f"{base}/table", f"{base}/checkpoint")
+    q.awaitTermination()
+    return forecast_accuracy.accuracy_table(spark, f"{base}/table")
+
+
 def reserve_series_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reserve extracts merged one at a time into a kept daily table, newest winning."""
     base = output_dir(spark, "reserve_series_upsert")

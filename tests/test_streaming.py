@@ -131,3 +131,34 @@ def test_stream_of_an_empty_table(spark, tmp_path, sf_tiny, table, start, result
     start(spark, f"{tmp_path}/in", f"{tmp_path}/out", f"{tmp_path}/state").awaitTermination()
     got = result(spark, f"{tmp_path}/out")
     assert got.count() == 0 and len(got.columns) >= 5
+
+
+def _accuracy_stream(spark, work, data_dir, files_per_batch=None):
+    from loomkit.streaming import forecast_accuracy
+    forecast_accuracy.start_forecast_accuracy(
+        spark, f"{work}/temp_forecasts", f"{work}/station_log_lines", read_table(spark, data_dir, "weather_stations"),
+        f"{work}/table", f"{work}/state", files_per_batch).awaitTermination()
+    return forecast_accuracy.accuracy_table(spark, f"{work}/table")
+
+
+def test_forecast_accuracy_stream_takes_any_order_and_repeats(spark, tmp_path, sf_tiny):
+    from loomkit.plans.forecast import sql
+    from tests.conftest import assert_same
+    tables = {"temp_forecasts": "hash(issued_at, grid_id)", "station_log_lines": "hash(line_no, file_name)"}
+    files = {t: _stage_chunks(sf_tiny, t, 4, order) for t, order in tables.items()}
+    for part in ([0, 1], [2, 3]):
+        for table, chunks in files.items():
+            os.makedirs(tmp_path / table, exist_ok=True)
+            for i in part:
+                os.link(chunks[i], tmp_path / table / f"{i}.parquet")
+            if part == [2, 3]:  # the first file is sent again
+                os.link(chunks[0], tmp_path / table / "again.parquet")
+        got = _accuracy_stream(spark, tmp_path, sf_tiny, files_per_batch=2)
+    assert_same(got, sf_tiny, sql.TEMPERATURE_ACCURACY_SQL)
+    assert got.count() > 0
+
+
+def test_forecast_accuracy_stream_of_empty_tables(spark, tmp_path, sf_tiny):
+    for table in ("temp_forecasts", "station_log_lines"):
+        read_table(spark, sf_tiny, table).limit(0).write.parquet(f"{tmp_path}/{table}")
+    assert _accuracy_stream(spark, tmp_path, sf_tiny).count() == 0
