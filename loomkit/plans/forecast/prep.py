@@ -103,7 +103,11 @@ def latest_per_day(rows: DataFrame) -> DataFrame:
 
 
 def daily_reserve(readings: DataFrame) -> DataFrame:
-    clean = tag_reserve(readings).where(F.col("status") == "clean")
+    return daily_from_tagged(tag_reserve(readings))
+
+
+def daily_from_tagged(tagged: DataFrame) -> DataFrame:
+    clean = tagged.where(F.col("status") == "clean")
     return latest_per_day(clean).select("grid_id", "day", "reserve_mw")
 
 
@@ -135,7 +139,12 @@ def tag_forecasts(docs: DataFrame) -> DataFrame:
 
 def flatten_forecasts(docs: DataFrame) -> DataFrame:
     """One temperature per (area, issue, location, element, day), distinct."""
-    ok = tag_forecasts(docs).where(F.col("status") == "clean")
+    return flatten_parsed(tag_forecasts(docs))
+
+
+def flatten_parsed(tagged: DataFrame) -> DataFrame:
+    """The same from documents that :func:`tag_forecasts` has parsed."""
+    ok = tagged.where(F.col("status") == "clean")
     loc = ok.select("grid_id", "issued_at", F.explode(f"doc.{LOCATION_PATH}").alias("loc"))
     elements = F.array(
         F.struct(F.lit("MaxT").alias("element"), F.col("loc.weatherElements.MaxT.daily").alias("daily")),

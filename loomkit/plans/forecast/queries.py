@@ -9,7 +9,7 @@ from loomkit.functions import minmax_scale
 from loomkit.operators import order_selection, sarima, series, stats, stored_sarima
 from loomkit.operators.aggregates import pearson
 from loomkit.plans.forecast import models, prep, replay
-from loomkit.plans.output import stored, stored_clean
+from loomkit.plans.output import stored
 from loomkit.session import output_dir
 from loomkit.sources import read_table
 from loomkit.sources.sinks import CLEAN, write_series_csv
@@ -53,16 +53,14 @@ def ingest_station_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_station_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean observed temperature per area and day; readings that are missing
-    or unreadable are written to a quarantine beside the daily table."""
-    readings = station_readings(spark, data_dir)
-    status = prep.reading_status(F.col("temp_text"))
-    bad = readings.where(status != "usable").withColumn("reason", status)
-    out = output_dir(spark, "daily_station_temperature")
-    bad.write.mode("errorifexists").parquet(f"{out}/quarantine")
-    daily = area_temperature(spark, data_dir)
-    daily.write.mode("errorifexists").parquet(f"{out}/daily")
-    return spark.read.parquet(f"{out}/daily").select(*daily.columns)
+    """Mean observed temperature per area and day.  The logs are read once: readings
+    are written by status, which sets the missing and unreadable ones apart, and
+    the daily table is built from the usable part."""
+    readings = station_readings(spark, data_dir).withColumn("status", prep.reading_status(F.col("temp_text")))
+    usable = stored(spark, readings, "station_readings_by_status", partition_by=["status"]).where(
+        F.col("status") == "usable")
+    return stored(spark, prep.daily_area_temperature(usable, _t(spark, data_dir, "weather_stations")),
+                  "daily_station_temperature")
 
 
 def station_reading_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,26 +72,17 @@ def station_reading_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_reserve_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """One reserve value per area and day in MW, latest extract winning;
     unparseable dates quarantined."""
-    tagged = prep.tag_reserve(_t(spark, data_dir, "reserve_readings"))
-    clean = prep.latest_per_day(tagged.where(F.col("status") == CLEAN)).select(
-        "grid_id", "day", "reserve_mw", F.lit(None).cast("string").alias("day_text"),
-        F.lit(None).cast("string").alias("reason"), F.lit(CLEAN).alias("status"))
-    bad = tagged.where(F.col("status") != CLEAN).select(
-        "grid_id", "day", "reserve_mw", "day_text", "reason", "status")
-    return stored_clean(spark, clean.unionByName(bad), "reserve_series",
-                        ["grid_id", "day", "reserve_mw"])
+    tagged = stored(spark, prep.tag_reserve(_t(spark, data_dir, "reserve_readings")), "reserve_readings_by_status",
+                    partition_by=["status"])
+    return stored(spark, prep.daily_from_tagged(tagged), "reserve_series")
 
 
 def flatten_temperature_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flat forecast temperatures; malformed documents quarantined."""
-    docs = _t(spark, data_dir, "temp_forecasts")
-    tagged = prep.tag_forecasts(docs)
-    out = output_dir(spark, "forecast_temperatures")
-    tagged.where(F.col("status") != CLEAN).select("grid_id", "issued_at", "body", "reason") \
-        .write.mode("errorifexists").parquet(f"{out}/quarantine")
-    flat = prep.flatten_forecasts(docs)
-    flat.write.mode("errorifexists").parquet(f"{out}/flat")
-    return spark.read.parquet(f"{out}/flat").select(*flat.columns)
+    tagged = prep.tag_forecasts(_t(spark, data_dir, "temp_forecasts")).withColumn(
+        "body", F.when(F.col("status") != CLEAN, F.col("body")))  # parsed ones are kept as such
+    parsed = stored(spark, tagged, "forecast_documents_by_status", partition_by=["status"])
+    return stored(spark, prep.flatten_parsed(parsed), "forecast_temperatures")
 
 
 def forecast_daily_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
