@@ -6,7 +6,7 @@ folders resumes from the checkpoint without loss or repeats."""
 
 from __future__ import annotations
 
-import os
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,9 +27,10 @@ def file_stream(spark: SparkSession, table: str, path: str, files_per_batch: int
     reader = spark.readStream.schema(SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    local = path[5:] if path.startswith("file:") else path
-    if "://" not in path and os.path.isfile(local):
-        folder, name = os.path.split(local.rstrip("/"))
+    path = path.rstrip("/")
+    files = spark.read.schema(SCHEMAS[table]).parquet(path).inputFiles()  # Spark also reaches remote stores
+    if len(files) == 1 and unquote(files[0]).endswith("/".join(path.split("/")[-2:])):
+        folder, name = path.rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
