@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import numpy as np
 
+PREDICT_ROWS = 256  # windows predicted at once; each takes some 80 KB on the way
+
 
 def init_params(n_in: int = 4, hidden: int = 64, layers: int = 2, seed: int = 42) -> dict:
     rng = np.random.default_rng(seed)
@@ -73,6 +75,11 @@ def forward(p: dict, X: np.ndarray, dropout: float = 0.0, rng=None):
     return y, (caches, last)
 
 
+def predict(p: dict, X: np.ndarray) -> np.ndarray:
+    """Predictions for any number of windows, in memory that doesn't grow with it."""
+    return np.concatenate([forward(p, X[i:i + PREDICT_ROWS])[0] for i in range(0, max(len(X), 1), PREDICT_ROWS)])
+
+
 def backward(p: dict, cache, dy: np.ndarray) -> dict:
     caches, last = cache
     L = _n_layers(p)

@@ -91,9 +91,8 @@ def predict(spark: SparkSession, params: dict, windows: DataFrame,
             if len(pdf) == 0:
                 continue
             X = np.array([np.stack(w) for w in pdf["window"]], dtype=float)
-            y, _ = lstm.forward(p, X)
             out = pdf[["symbol", "seq", *keep]].copy()
-            out["prediction"] = y
+            out["prediction"] = lstm.predict(p, X)
             yield out
 
     return windows.select("symbol", "seq", *keep, "window").mapInPandas(run, schema)

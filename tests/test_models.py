@@ -65,6 +65,18 @@ def test_lstm_gradients():
     assert _check_grads(loss, p, g, rng) < 1e-6
 
 
+def test_lstm_predicts_many_windows_in_little_memory():
+    import tracemalloc
+    p, X = lstm.init_params(4, 64, 2, seed=2), np.random.default_rng(1).normal(size=(5000, 10, 4))
+    want = np.concatenate([lstm.forward(p, X[i:i + 1000])[0] for i in range(0, 5000, 1000)])
+    tracemalloc.start()
+    found = lstm.predict(p, X)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.allclose(found, want, rtol=1e-12) and peak < 100e6
+    assert len(lstm.predict(p, X[:0])) == 0
+
+
 def test_reorder_model_learns_planted_signal(spark):
     from loomkit.plans.basket import model as mdl
     rng = np.random.default_rng(5)
