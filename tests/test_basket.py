@@ -1,11 +1,15 @@
 """Basket jobs against their reference SQL, at a small scale and on the
 odd-rows tables (nulls, copies and repeated keys)."""
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
+from loomkit.plans.basket import features as fx
 from loomkit.plans.basket import queries as q
 from loomkit.plans.basket import sql
+from loomkit.sources import read_table
 from tests.conftest import assert_same
 
 CASES = [
@@ -98,3 +102,12 @@ def test_quarantine_keeps_rejected_orders(spark):
     reasons = sorted((r["order_id"], r["reason"]) for r in bad.collect())
     assert reasons == [(2, "unknown_eval_set"), (3, "conflicting_order_rows"),
                        (3, "conflicting_order_rows")]
+
+
+def test_tasks_grow_with_lines_and_customers_are_dealt_once(spark, sf_tiny, monkeypatch):
+    monkeypatch.setattr(fx, "LINES_A_TASK", 100)
+    orders, lines, products = (read_table(spark, sf_tiny, t) for t in ("basket_orders", "prior_lines", "products"))
+    assert fx._history(orders, lines, None, products).rdd.getNumPartitions() == max(
+        spark.sparkContext.defaultParallelism, math.ceil(lines.count() / 100))
+    stats = fx.candidate_stats(orders, lines, None, products)
+    assert stats._jdf.queryExecution().executedPlan().toString().count("hashpartitioning(user_id") == 1
