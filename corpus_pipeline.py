@@ -10,7 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loomkit.llm import bpe, exact_dedup, mixing, near_dedup, quality
 from loomkit.llm.queries import trusted_documents
-from loomkit.session import output_dir
+from loomkit.session import arrow_batches, output_dir
+
+#: Documents handed to a Python worker at once.  Whole texts are large rows: Spark's
+#: usual 10,000 of them take every worker some 100 MB.
+BATCH_ROWS = 1000
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -50,8 +54,9 @@ STAGES = [
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply every stage to the documents table and return the last one's rows."""
     docs = spark.read.parquet(f"{data_dir.rstrip('/')}/documents.parquet")
-    for name, stage in STAGES:
-        path = output_dir(spark, "corpus-" + name.replace(" ", "-"))
-        stage(spark, docs, data_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+    with arrow_batches(spark, BATCH_ROWS):
+        for name, stage in STAGES:
+            path = output_dir(spark, "corpus-" + name.replace(" ", "-"))
+            stage(spark, docs, data_dir).write.parquet(path)
+            docs = spark.read.parquet(path)
     return docs

@@ -44,6 +44,16 @@ def test_bpe_decodes_to_readable_text(tokenizer_file):
     assert "".join(own.decode(own.encode("Crème 🙂 brûlée<|endoftext|>"))) == "crème 🙂 brûlée <|endoftext|>"
 
 
+def test_remembered_words_share_their_ids(tokenizer_file):
+    own = bpe.WordBpe(tokenizer_file)
+    texts = ["strawberries", "Strawberries", "blackberries strawberries,"]
+    for text in texts:
+        list(own.encode(text))
+    remembered = [i for ids in [*own.words.values(), *own.parts.values()] for i in ids]
+    assert len({id(i) for i in remembered}) == len(set(remembered))
+    assert own.words["strawberries"] is own.words["Strawberries"]
+
+
 def test_token_counts_equal_a_unigram_model(spark, tokenizer_file):
     from tokenizers import Tokenizer, models
 
