@@ -4,6 +4,7 @@ texts made up for the tests; credentials and chat turns are invented."""
 import os
 import random
 import re
+import sys
 
 import numpy as np
 import pytest
@@ -54,6 +55,13 @@ def test_remembered_words_share_their_ids(tokenizer_file):
     assert own.words["strawberries"] is own.words["Strawberries"]
 
 
+def test_remembered_words_are_packed(tokenizer_file):
+    own = bpe.WordBpe(tokenizer_file)
+    ids = own.encode("strawberries, strawberries blackberries")
+    assert b"".join(own.words[w] for w in ("strawberries,", "strawberries", "blackberries")) == ids.tobytes()
+    assert sum(map(sys.getsizeof, own.words.values())) <= 4 * len(ids) + 40 * len(own.words)
+
+
 def test_token_counts_equal_a_unigram_model(spark, tokenizer_file):
     from tokenizers import Tokenizer, models
 
