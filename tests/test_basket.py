@@ -111,3 +111,9 @@ def test_tasks_grow_with_lines_and_customers_are_dealt_once(spark, sf_tiny, monk
         spark.sparkContext.defaultParallelism, math.ceil(lines.count() / 100))
     stats = fx.candidate_stats(orders, lines, None, products)
     assert stats._jdf.queryExecution().executedPlan().toString().count("hashpartitioning(user_id") == 1
+
+
+def test_model_inputs_read_the_lines_once(spark, sf_tiny):
+    tables = [read_table(spark, sf_tiny, t) for t in ("basket_orders", "prior_lines", "train_lines", "products")]
+    plan = fx.model_inputs(*tables)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Generate explode") <= 2 and plan.count("prior AS source") == 1
