@@ -117,3 +117,25 @@ def test_model_inputs_read_the_lines_once(spark, sf_tiny):
     tables = [read_table(spark, sf_tiny, t) for t in ("basket_orders", "prior_lines", "train_lines", "products")]
     plan = fx.model_inputs(*tables)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Generate explode") <= 2 and plan.count("prior AS source") == 1
+
+
+def test_history_is_grouped_without_sets(spark, sf_tiny):
+    tables = [read_table(spark, sf_tiny, t) for t in ("basket_orders", "prior_lines", "train_lines", "products")]
+    plan = fx.training_set(*tables)._jdf.queryExecution().executedPlan().toString()
+    grouped = [line for line in plan.splitlines() if "Aggregate(keys=[user_id" in line and "product_id" in line]
+    assert grouped and not any("ObjectHash" in line for line in grouped)
+
+
+def test_label_is_of_the_target_order(spark):
+    # Made-up orders: product 1 is in both train orders of customer 9, reordered in one of them.
+    orders = spark.createDataFrame(
+        [(1, 9, "prior", 1, 0, 9, None), (2, 9, "train", 2, 1, 9, 3.0), (3, 9, "train", 3, 1, 9, 3.0)],
+        "order_id long, user_id long, eval_set string, order_number int, order_dow int, "
+        "order_hour_of_day int, days_since_prior_order double")
+    kind = "order_id long, product_id long, add_to_cart_order int, reordered int"
+    prior = spark.createDataFrame([(1, 1, 1, 0), (1, 2, 2, 0)], kind)
+    train = spark.createDataFrame([(2, 1, 1, 1), (2, 1, 2, 0), (3, 1, 1, 0), (3, None, 2, 1), (None, 2, 1, 1)], kind)
+    products = spark.createDataFrame([(1, "a", 1, 1), (2, "b", 1, 1)],
+                                     "product_id long, product_name string, aisle_id int, department_id int")
+    rows = fx.training_set(orders, prior, train, products).select("order_id", "product_id", "label").collect()
+    assert sorted(map(tuple, rows)) == [(2, 1, 1), (2, 2, 0), (3, 1, 0), (3, 2, 0)]
