@@ -139,3 +139,11 @@ def test_label_is_of_the_target_order(spark):
                                      "product_id long, product_name string, aisle_id int, department_id int")
     rows = fx.training_set(orders, prior, train, products).select("order_id", "product_id", "label").collect()
     assert sorted(map(tuple, rows)) == [(2, 1, 1), (2, 2, 0), (3, 1, 0), (3, 2, 0)]
+
+
+def test_suggestions_deal_offers_once(spark, sf_tiny):
+    lines = q.ingest_order_lines(spark, sf_tiny)
+    orders = fx.clean_orders(read_table(spark, sf_tiny, "basket_orders"))
+    partners = spark.createDataFrame([(1, 2, 0.5)], "product_id long, partner_id long, confidence double")
+    plan = fx.suggestions(orders, lines, partners)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("hashpartitioning(user_id") <= 3  # bought products, named twice, and offers
